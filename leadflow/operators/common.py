@@ -17,10 +17,21 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether a lookup table is proven small: counts at most ``max_rows + 1`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def lookup_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` when it is proven small (a counted, bounded rule table)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row DataFrame (e.g. a rule map) to every row, by broadcast.
+
+    Only for rows whose size is bounded by a checked rule table."""
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(row.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],

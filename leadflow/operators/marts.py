@@ -16,11 +16,13 @@ from leadflow.functions.dates import lit_date
 from leadflow.operators.ranking import global_rank
 from leadflow.settings import DEFAULT_SETTINGS, FUNNEL_STAGES, KPI_TOTAL_SCOPE, Settings
 
-ZERO = F.lit(0).cast("bigint")
+
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def _sum_long(c: str):
-    return F.coalesce(F.sum(c), ZERO).cast("bigint")
+    return F.coalesce(F.sum(c), _zero()).cast("bigint")
 
 
 def paying_lines(lines: DataFrame) -> DataFrame:
@@ -87,11 +89,11 @@ def entry_offer_funnel(lines: DataFrame, s: Settings = DEFAULT_SETTINGS) -> Data
     return out.select(
         "phone", "offer_date", "offer_item", "offer_revenue",
         F.coalesce("cross_sell", false).alias("cross_sell"),
-        F.coalesce(F.col("cross_sell_revenue"), ZERO).cast("bigint").alias("cross_sell_revenue"),
+        F.coalesce(F.col("cross_sell_revenue"), _zero()).cast("bigint").alias("cross_sell_revenue"),
         F.coalesce("upsell_30d", false).alias("upsell_30d"),
         F.coalesce("upsell_60d", false).alias("upsell_60d"),
         F.coalesce("upsell_90d", false).alias("upsell_90d"),
-        F.coalesce(F.col("upsell_revenue"), ZERO).cast("bigint").alias("upsell_revenue"),
+        F.coalesce(F.col("upsell_revenue"), _zero()).cast("bigint").alias("upsell_revenue"),
         F.col("_u._gap").cast("int").alias("days_to_upsell"),
         F.col("_u.item_name").alias("first_upsell_item"),
     )
@@ -107,7 +109,7 @@ def daily_channel_facts(master: DataFrame) -> DataFrame:
         F.col("invoice_date").alias("day"), "channel").agg(
         _sum_long("revenue").alias("revenue"), F.countDistinct("invoice_id").alias("invoices"))
     out = lead_side.join(inv_side, ["day", "channel"], "full")
-    return out.select("day", "channel", *[F.coalesce(F.col(c), ZERO).alias(c) for c in
+    return out.select("day", "channel", *[F.coalesce(F.col(c), _zero()).alias(c) for c in
                                           ("leads", "with_phone", "booked", "buyers", "revenue", "invoices")])
 
 
@@ -144,7 +146,7 @@ def channel_performance(master: DataFrame, spend: DataFrame, customers: DataFram
     sp = spend_by_month_channel(spend)
     out = lead_side.withColumn("_ckey", label_key(F.col("channel"))).join(sp, ["month", "_ckey"], "left").join(
         _channel_clv(customers), "channel", "left")
-    spend_col = F.coalesce(F.col("spend"), ZERO)
+    spend_col = F.coalesce(F.col("spend"), _zero())
     has_spend = spend_col > 0
     cac = safe_ratio(spend_col, F.col("buyers"), 0, has_spend)
     return out.select(
@@ -168,7 +170,7 @@ def kpi_scorecard(master: DataFrame, spend: DataFrame, customers: DataFrame, off
 
     def counts(cond):
         pick = (lambda c: F.when(cond, F.col(c))) if cond is not None else F.col
-        return [F.coalesce(F.sum(pick(c)), ZERO).cast("bigint").alias(n) for n, c in
+        return [F.coalesce(F.sum(pick(c)), _zero()).cast("bigint").alias(n) for n, c in
                 (("leads", "f1_inbox"), ("with_phone", "f2_phone"), ("booked", "f3_booked"),
                  ("buyers", "f4_ordered"), ("attributed_revenue", "revenue"))]
 
@@ -192,7 +194,7 @@ def kpi_scorecard(master: DataFrame, spend: DataFrame, customers: DataFrame, off
         .join(ch_spend, "_ckey", "left")
         .join(ch_cust, "channel", "left")
         .select(F.col("channel").alias("scope"), "leads", "with_phone", "booked", "buyers", "attributed_revenue",
-                F.coalesce(F.col("spend"), ZERO).alias("spend"), "_clv", "_rep", F.lit(0).alias("_g"))
+                F.coalesce(F.col("spend"), _zero()).alias("spend"), "_clv", "_rep", F.lit(0).alias("_g"))
     )
     out = total.unionByName(channels, allowMissingColumns=True)
     leads = F.col("leads")
@@ -292,7 +294,7 @@ def cohort_summary(customers: DataFrame, offers: DataFrame, s: Settings = DEFAUL
     out = c.join(o, "month", "full")
     first_day = F.to_date(F.concat(F.col("month"), F.lit("-01")))
     return out.select(
-        "month", *[F.coalesce(F.col(x), ZERO).alias(x) for x in ("customers", "revenue", "repeat_customers",
+        "month", *[F.coalesce(F.col(x), _zero()).alias(x) for x in ("customers", "revenue", "repeat_customers",
                                                                "offer_buyers", "upsells_90d")],
         safe_ratio(F.col("upsells_90d") * 100, F.col("offer_buyers"), 1).alias("upsell_90d_pct"),
         (F.datediff(lit_date(s.as_of), first_day) < s.cohort_mature_days).alias("immature"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadflow.functions import amount, appointment_date, label_key, parse_date, parse_month, with_phone
 from leadflow.functions.dates import lit_date
 from leadflow.functions.text import blank
-from leadflow.operators.common import lookup_side
+from leadflow.operators.common import attach_row, is_small
 from leadflow.settings import DEFAULT_SETTINGS, LEAD_FIELDS, Settings
 
 
@@ -52,8 +52,17 @@ def alias_table(aliases: DataFrame) -> DataFrame:
 
 def normalize_labels(df: DataFrame, aliases: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Replace each ``columns`` input (value: source column) through the alias table into the
-    output column (key). Unknown values are kept as typed; null stays null."""
-    table = lookup_side(alias_table(aliases))
+    output column (key). Unknown values are kept as typed; null stays null.
+
+    A bounded alias table travels as one broadcast map; a large one is joined per column."""
+    table = alias_table(aliases)
+    if is_small(aliases):
+        amap = table.agg(F.map_from_entries(F.collect_list(F.struct("wrong", "right"))).alias("_amap"))
+        df = attach_row(df, amap)
+        for out_col, in_col in columns.items():
+            df = df.withColumn(out_col, F.coalesce(F.try_element_at(F.col("_amap"), label_key(F.col(in_col))),
+                                                   F.col(in_col)))
+        return df.drop("_amap")
     for out_col, in_col in columns.items():
         t = table.select(F.col("wrong").alias(f"_w_{out_col}"), F.col("right").alias(f"_r_{out_col}"))
         df = (

@@ -51,7 +51,7 @@ class Workspace:
 
     @cached_property
     def staged_leads(self) -> DataFrame:
-        return ST.stage_leads(self.raw("lead_rows"), self.raw("label_aliases"), self.s)
+        return self._shared(ST.stage_leads(self.raw("lead_rows"), self.raw("label_aliases"), self.s), "staged_leads")
 
     @cached_property
     def ad_spend(self) -> DataFrame:
