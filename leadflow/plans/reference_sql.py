@@ -1,4 +1,294 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state, over the raw tables
-registered as views under their names. Tests compare each query with its SQL."""
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
 
-REFERENCE_SQL: dict[str, str] = {}
+The raw tables are registered as views under their names. Each statement restates a query's rules
+independently of the Spark code, so tests can compare the two. Shared steps are CTE texts composed
+below (phone key, date parsing, the invoice store, revenue lines, staged leads, the master).
+"""
+
+from __future__ import annotations
+
+_WS = r"[\s\pZ]"
+_VN = "0[35789][0-9]{8}|02[0-9]{8,9}"
+
+
+def _trim(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _date(x: str) -> str:
+    """Standard date forms: yyyy-m-d, d/m/yyyy or d-m-yyyy, optional time after white space."""
+    t = _trim(x)
+    iso = r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(\s+.*)?"
+    dmy_s = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(\s+.*)?"
+    dmy_d = r"([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})(\s+.*)?"
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '{iso}') THEN try_strptime(regexp_extract({t}, '^{iso}', 1) || '-' || "
+        f"regexp_extract({t}, '^{iso}', 2) || '-' || regexp_extract({t}, '^{iso}', 3), '%Y-%m-%d')::DATE "
+        f"WHEN regexp_full_match({t}, '{dmy_s}') THEN try_strptime(regexp_extract({t}, '^{dmy_s}', 3) || '-' || "
+        f"regexp_extract({t}, '^{dmy_s}', 2) || '-' || regexp_extract({t}, '^{dmy_s}', 1), '%Y-%m-%d')::DATE "
+        f"WHEN regexp_full_match({t}, '{dmy_d}') THEN try_strptime(regexp_extract({t}, '^{dmy_d}', 3) || '-' || "
+        f"regexp_extract({t}, '^{dmy_d}', 2) || '-' || regexp_extract({t}, '^{dmy_d}', 1), '%Y-%m-%d')::DATE END)"
+    )
+
+
+def _amount(x: str) -> str:
+    s = _trim(f"replace(replace({x}, '.', ''), ',', '')")
+    return f"coalesce(CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS BIGINT) END, 0)"
+
+
+def _key(x: str) -> str:
+    return f"upper(trim(regexp_replace(coalesce({x}, ''), '{_WS}+', ' ', 'g')))"
+
+
+def _phone_map(name: str, raws: str) -> str:
+    """CTE ``name``(phone_raw, phone, phone_kind) over the distinct raw values of ``raws``."""
+    return f"""{name} AS (
+  SELECT phone_raw,
+         CASE WHEN coalesce(digits, '') = '' THEN NULL ELSE coalesce(vn, CASE WHEN length(d) BETWEEN 10 AND 15 THEN '+' || d END) END AS phone,
+         CASE WHEN coalesce(digits, '') = '' THEN 'empty' WHEN vn IS NOT NULL THEN 'vn'
+              WHEN length(d) BETWEEN 10 AND 15 THEN 'intl' ELSE 'invalid' END AS phone_kind
+  FROM (SELECT *, coalesce(CASE WHEN regexp_full_match(c1, '{_VN}') THEN c1 END,
+                          CASE WHEN regexp_full_match(c2, '{_VN}') THEN c2 END,
+                          CASE WHEN regexp_full_match(c3, '{_VN}') THEN c3 END) AS vn
+        FROM (SELECT *, CASE WHEN length(d) = 11 AND starts_with(d, '84') THEN '0' || substr(d, 3) END AS c1,
+                        CASE WHEN starts_with(d, '0') THEN d END AS c2,
+                        CASE WHEN length(d) = 9 THEN '0' || d END AS c3
+              FROM (SELECT *, CASE WHEN starts_with(digits, '00') THEN substr(digits, 3) ELSE digits END AS d
+                    FROM (SELECT phone_raw, regexp_replace(split_part(phone_raw, '.', 1), '[^0-9]', '', 'g') AS digits
+                          FROM (SELECT DISTINCT CAST(phone_raw AS VARCHAR) AS phone_raw FROM ({raws}))))))
+)"""
+
+
+_POS = "invoice_id, invoice_time_raw, customer_id, customer_name, phone_raw, seller, invoice_total_raw, item_code, item_name, quantity"
+_HEADERS = ["Mã hóa đơn", "Thời gian", "Mã khách hàng", "Tên khách hàng", "Điện thoại", "Người bán", "Khách cần trả",
+            "Mã hàng", "Tên hàng", "Số lượng"]
+_HDR_LIST = ", ".join(f"'{h}'" for h in _HEADERS)
+
+# Drops, their content fingerprint and triage.
+TRIAGE_CTES = f"""
+content AS (SELECT DISTINCT file_name, line_no, {_POS} FROM invoice_lines),
+prof AS (
+  SELECT file_name, count(*) AS lines,
+         md5(string_agg(concat_ws(chr(30), line_no::VARCHAR, {", ".join(f"coalesce({c}, chr(0))" for c in _POS.split(", "))}), chr(29)
+             ORDER BY concat_ws(chr(30), line_no::VARCHAR, {", ".join(f"coalesce({c}, chr(0))" for c in _POS.split(", "))}))) AS h,
+         bool_or({_trim("coalesce(invoice_id, '')")} <> '') AS has_id,
+         bool_or({_date("invoice_time_raw")} IS NOT NULL) AS has_date
+  FROM content GROUP BY file_name),
+drops AS (SELECT DISTINCT ON (dropped_at, file_name) * FROM drop_files),
+d0 AS (
+  SELECT d.file_name, d.dropped_at, coalesce(p.lines, 0) AS lines, p.h, coalesce(p.has_id, false) AS has_id,
+         coalesce(p.has_date, false) AS has_date,
+         starts_with(d.file_name, '~') AS temp, NOT ends_with(lower(d.file_name), '.csv') AS not_csv,
+         (d.header_line IS NULL OR len(list_filter([{_HDR_LIST}], lambda x: NOT list_contains(
+             list_transform(string_split(d.header_line, ','), lambda y: trim(y)), x))) > 0) AS missing_header
+  FROM drops d LEFT JOIN prof p USING (file_name)),
+first_loaded AS (
+  SELECT h, min((dropped_at, file_name)) AS fl FROM d0
+  WHERE NOT temp AND NOT not_csv AND lines > 0 AND NOT missing_header AND has_id AND has_date GROUP BY h),
+triage AS (
+  SELECT d0.file_name, d0.dropped_at, d0.lines,
+         CASE WHEN temp THEN 'skipped' WHEN not_csv THEN 'error'
+              WHEN fl IS NOT NULL AND (d0.dropped_at, d0.file_name) > fl THEN 'duplicate'
+              WHEN lines = 0 OR missing_header OR NOT has_id OR NOT has_date THEN 'error' ELSE 'loaded' END AS status,
+         CASE WHEN temp THEN 'temp_file' WHEN not_csv THEN 'not_csv'
+              WHEN fl IS NOT NULL AND (d0.dropped_at, d0.file_name) > fl THEN 'duplicate'
+              WHEN lines = 0 THEN 'empty' WHEN missing_header THEN 'missing_header'
+              WHEN NOT has_id THEN 'no_invoice_id' WHEN NOT has_date THEN 'no_readable_date' END AS reason
+  FROM d0 LEFT JOIN first_loaded USING (h)),
+loaded AS (
+  SELECT c.*, t.dropped_at, {_trim("c.invoice_id")} AS k_inv, coalesce({_trim("c.item_code")}, '') AS k_item,
+         CAST(t.dropped_at + INTERVAL 7 HOUR AS DATE) AS loaded_on
+  FROM content c JOIN triage t ON c.file_name = t.file_name AND t.status = 'loaded'),
+store AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY k_inv, k_item ORDER BY dropped_at, file_name, line_no) AS rn
+    FROM loaded WHERE coalesce(k_inv, '') <> '') WHERE rn = 1)"""
+
+REVENUE_CTES = TRIAGE_CTES + f""",
+{_phone_map("line_phones", "SELECT phone_raw FROM store")},
+dated_store AS (
+  SELECT s.*, {_date("s.invoice_time_raw")} AS invoice_date, lp.phone FROM store s
+  LEFT JOIN line_phones lp ON s.phone_raw IS NOT DISTINCT FROM lp.phone_raw),
+lines AS (
+  SELECT k_inv AS invoice_id, k_item AS item_code, phone, customer_id, invoice_date, item_name,
+         CASE WHEN row_number() OVER (PARTITION BY k_inv ORDER BY (k_item = ''), k_item) = 1
+              THEN {_amount("invoice_total_raw")} ELSE 0 END AS revenue
+  FROM dated_store WHERE invoice_date >= DATE '2025-07-01')"""
+
+_LEAD_FIELDS = ["lead_date_raw", "customer_name", "phone_raw", "no_phone_reason", "message_type", "product_group_raw",
+                "chat_page", "source", "ad_id", "interest", "interaction_status", "status", "agent", "customer_info",
+                "appointment_time", "appointment_date_raw", "notes"]
+_ANY_FILLED = " OR ".join(f"{_trim(f'coalesce(l.{c}, chr(32))')} <> ''" for c in _LEAD_FIELDS)
+
+STAGED_CTES = f"""
+aliases AS (SELECT wrong, min("right") AS "right" FROM label_aliases GROUP BY wrong),
+{_phone_map("lead_phones", "SELECT phone_raw FROM lead_rows")},
+staged AS (
+  SELECT l.*, lp.phone, lp.phone_kind,
+         CASE WHEN {_trim("coalesce(l.lead_date_raw, '')")} = '' THEN DATE '2026-01-01' ELSE {_date("l.lead_date_raw")} END AS lead_date,
+         coalesce(a1."right", l.source) AS source_n, coalesce(a2."right", l.product_group_raw) AS product_group
+  FROM lead_rows l
+  LEFT JOIN lead_phones lp ON l.phone_raw IS NOT DISTINCT FROM lp.phone_raw
+  LEFT JOIN aliases a1 ON a1.wrong = {_key("l.source")}
+  LEFT JOIN aliases a2 ON a2.wrong = {_key("l.product_group_raw")}
+  WHERE {_ANY_FILLED})"""
+
+_CHANNEL = """CASE
+  WHEN txt LIKE '%TIKTOK%' THEN 'Tiktok'
+  WHEN txt LIKE '%FANPAGE%' OR txt LIKE '%FACEBOOK%' OR txt LIKE '%FB CÔ LAN%' THEN 'Facebook'
+  WHEN txt LIKE '%INSTGRAM%' OR txt LIKE '%INSTAGRAM%' THEN 'Instagram'
+  WHEN txt LIKE '%HOTLINE%' OR txt LIKE '%ZALO%' THEN 'Hotline/Zalo'
+  WHEN txt LIKE '%KHÁCH CŨ%' OR txt LIKE '%DATA CŨ%' OR txt LIKE '%FILE CŨ%' THEN 'Khách cũ'
+  WHEN txt LIKE '%GIỚI THIỆU%' THEN 'Giới thiệu' ELSE 'Khác' END"""
+
+_DM = "([0-9]{1,2})/([0-9]{1,2})"
+
+MASTER_CTES = REVENUE_CTES + "," + STAGED_CTES + f""",
+ft AS (
+  SELECT * FROM (SELECT phone, row_id, lead_date, source_n, chat_page, interest, product_group,
+                        row_number() OVER (PARTITION BY phone ORDER BY lead_date, row_id) AS rn
+                 FROM staged WHERE phone IS NOT NULL AND lead_date >= DATE '2026-01-01') WHERE rn = 1),
+{_phone_map("booking_phones", "SELECT phone_raw FROM bookings")},
+appt_src AS (
+  SELECT phone, CASE
+      WHEN regexp_full_match({_trim("appointment_date_raw")}, '{_DM}') THEN (CASE
+        WHEN lead_date IS NULL THEN NULL
+        WHEN try_strptime(year(lead_date)::VARCHAR || '-' || regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 2) || '-' ||
+             regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 1), '%Y-%m-%d') IS NULL THEN NULL
+        WHEN try_strptime(year(lead_date)::VARCHAR || '-' || regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 2) || '-' ||
+             regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 1), '%Y-%m-%d')::DATE < lead_date
+          THEN try_strptime((year(lead_date) + 1)::VARCHAR || '-' || regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 2) || '-' ||
+             regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 1), '%Y-%m-%d')::DATE
+        ELSE try_strptime(year(lead_date)::VARCHAR || '-' || regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 2) || '-' ||
+             regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 1), '%Y-%m-%d')::DATE END)
+      ELSE {_date("appointment_date_raw")} END AS appointment_date
+  FROM staged WHERE phone IS NOT NULL AND {_trim("coalesce(appointment_date_raw, '')")} <> ''
+  UNION ALL
+  SELECT bp.phone, {_date("b.appointment_date_raw")} FROM bookings b
+  JOIN booking_phones bp ON b.phone_raw IS NOT DISTINCT FROM bp.phone_raw WHERE bp.phone IS NOT NULL),
+appts AS (SELECT phone, min(appointment_date) AS appointment_date FROM appt_src GROUP BY phone),
+phones AS (
+  SELECT coalesce(ft.phone, appts.phone) AS phone, ft.row_id AS lead_row_id, ft.lead_date, ft.source_n, ft.chat_page,
+         ft.interest, ft.product_group, appts.appointment_date, ft.phone IS NOT NULL AS has_lead,
+         appts.phone IS NOT NULL AS has_appointment
+  FROM ft FULL OUTER JOIN appts ON ft.phone = appts.phone),
+win_lines AS (SELECT * FROM lines WHERE invoice_date >= DATE '2026-01-01'),
+journeys AS (
+  SELECT l.phone, p.lead_row_id, p.lead_date, p.appointment_date, l.invoice_id, l.item_code, l.invoice_date, l.revenue,
+         l.item_name, p.source_n, p.chat_page, p.interest, p.product_group,
+         coalesce(p.has_lead, false) AS has_lead, coalesce(p.has_appointment, false) AS has_appointment, true AS has_invoice
+  FROM win_lines l LEFT JOIN phones p ON l.phone = p.phone WHERE l.phone IS NOT NULL
+  UNION ALL
+  SELECT p.phone, p.lead_row_id, p.lead_date, p.appointment_date, NULL, NULL, NULL, NULL, NULL, p.source_n, p.chat_page,
+         p.interest, p.product_group, p.has_lead, p.has_appointment, false
+  FROM phones p WHERE p.phone NOT IN (SELECT phone FROM win_lines WHERE phone IS NOT NULL)),
+m0 AS (
+  SELECT phone, CASE WHEN starts_with(phone, '+') THEN 'intl' ELSE 'vn' END AS phone_kind, lead_row_id, lead_date,
+         appointment_date, invoice_id, item_code, invoice_date, coalesce(revenue, 0) AS revenue, item_name, source_n,
+         chat_page, interest, product_group, has_lead, has_appointment, has_invoice, false AS lead_row
+  FROM journeys
+  UNION ALL
+  SELECT NULL, phone_kind, row_id, lead_date, NULL, NULL, NULL, NULL, 0, NULL, source_n, chat_page, interest,
+         product_group, true, false, false, true
+  FROM staged WHERE phone IS NULL AND lead_date >= DATE '2026-01-01'
+  UNION ALL
+  SELECT NULL, 'empty', NULL, NULL, NULL, invoice_id, item_code, invoice_date, revenue, item_name, NULL, NULL, NULL,
+         NULL, false, false, invoice_id IS NOT NULL, false
+  FROM win_lines WHERE phone IS NULL),
+prior AS (SELECT DISTINCT phone FROM lines WHERE invoice_date < DATE '2026-01-01' AND phone IS NOT NULL),
+m1 AS (
+  SELECT m0.*,
+         CASE WHEN phone IS NOT NULL THEN row_number() OVER (PARTITION BY phone ORDER BY invoice_date NULLS FIRST, invoice_id NULLS FIRST, item_code NULLS FIRST) = 1 ELSE false END AS is_first,
+         CASE WHEN phone IS NULL AND NOT lead_row AND invoice_id IS NOT NULL THEN
+              row_number() OVER (PARTITION BY CASE WHEN phone IS NULL AND NOT lead_row THEN invoice_id END ORDER BY (item_code = ''), item_code) = 1
+              ELSE false END AS inv_first,
+         upper(coalesce(chat_page, '')) || ' | ' || upper(coalesce(source_n, '')) AS txt,
+         upper(coalesce(item_name, interest)) AS ptxt
+  FROM m0),
+master AS (
+  SELECT phone, phone_kind, lead_row_id, lead_date, appointment_date, invoice_id, item_code, invoice_date, revenue,
+    CASE WHEN phone IS NULL AND lead_row THEN 0 WHEN phone IS NULL THEN 1
+         WHEN has_lead AND has_appointment AND has_invoice THEN 5 WHEN has_lead AND has_appointment THEN 4
+         WHEN has_lead AND has_invoice THEN 3 WHEN has_lead THEN 2 WHEN has_appointment THEN 6
+         WHEN has_invoice THEN 1 ELSE -1 END AS segment,
+    CASE WHEN has_lead THEN {_CHANNEL}
+         WHEN phone IS NULL OR (NOT has_lead AND NOT has_appointment AND has_invoice) THEN 'Vãng lai (không rõ nguồn)'
+         ELSE 'Khác' END AS channel,
+    CASE WHEN ptxt IS NULL OR ptxt = '' OR ptxt = 'NAN' THEN 'Chưa rõ'
+         WHEN ptxt LIKE '%XOÁ%' OR ptxt LIKE '%XÓA%' THEN 'Xóa Laser'
+         WHEN ptxt LIKE '%MÀY%' OR ptxt LIKE '%TẠO SỢI%' OR ptxt LIKE '%ĐIÊU KHẮC%' THEN 'Làm Mày'
+         WHEN ptxt LIKE '%MÔI%' THEN 'Làm Môi'
+         WHEN ptxt LIKE '%CO2%' OR ptxt LIKE '%BÓC TÁCH%' THEN 'CO2 / Cắt đáy sẹo'
+         WHEN ptxt LIKE '%MÍ%' OR ptxt LIKE '%EYELINER%' THEN 'Làm Mí'
+         WHEN ptxt LIKE '%PLASMA%' AND ptxt LIKE '%KHÓA%' THEN 'Khóa học' ELSE 'Dịch vụ/SP khác' END AS product,
+    CASE WHEN product_group IS NOT NULL THEN {_key("product_group")}
+         WHEN upper(coalesce(item_name, '')) LIKE '%KHÓA HỌC%' OR upper(coalesce(item_name, '')) LIKE '%ĐÀO TẠO%'
+              OR upper(coalesce(item_name, '')) LIKE '%PLASMA ONLINE%' THEN 'ĐÀO TẠO' ELSE 'DỊCH VỤ' END AS product_group,
+    coalesce(regexp_matches(item_name, '(?i)GÓI TIẾT KIỆM|Xóa lần 01|CO2 Fractional'), false) AS is_entry_offer,
+    CASE WHEN invoice_date IS NOT NULL AND lead_date IS NOT NULL THEN greatest(date_diff('day', lead_date, invoice_date), 0)::DOUBLE END AS days_to_order,
+    phone IS NOT NULL AND phone IN (SELECT phone FROM prior) AS bought_before_window,
+    CASE WHEN (is_first AND has_lead) OR lead_row THEN 1 ELSE 0 END AS f1_inbox,
+    CASE WHEN is_first AND has_lead THEN 1 ELSE 0 END AS f2_phone,
+    CASE WHEN is_first AND has_lead AND has_appointment THEN 1 ELSE 0 END AS f3_booked,
+    CASE WHEN is_first AND has_lead AND has_invoice THEN 1 ELSE 0 END AS f4_ordered,
+    CASE WHEN (is_first AND has_invoice AND NOT has_lead) OR inv_first THEN 1 ELSE 0 END AS walkin_order,
+    CASE WHEN is_first OR lead_row THEN 1 ELSE 0 END AS lead_count,
+    is_first, has_lead, source_n, item_name
+  FROM m1)"""
+
+
+def _with(ctes: str, select: str) -> str:
+    return f"WITH {ctes.strip()}\n{select}"
+
+
+REFERENCE_SQL: dict[str, str] = {
+    "standardize_phones": "WITH " + _phone_map(
+        "p", "SELECT phone_raw FROM lead_rows UNION ALL SELECT phone_raw FROM invoice_lines UNION ALL "
+             "SELECT phone_raw FROM bookings UNION ALL SELECT phone_raw FROM chat_contacts") + " SELECT * FROM p",
+    "standardize_amounts": f"""SELECT raw, {_amount("raw")} AS amount FROM (
+        SELECT DISTINCT invoice_total_raw AS raw FROM invoice_lines UNION SELECT DISTINCT spend_raw FROM ad_spend_raw)""",
+    "standardize_dates": f"""SELECT row_id,
+        CASE WHEN {_trim("coalesce(lead_date_raw, '')")} = '' THEN DATE '2026-01-01' ELSE {_date("lead_date_raw")} END AS lead_date,
+        CASE WHEN {_trim("coalesce(lead_date_raw, '')")} = '' THEN 'blank' WHEN {_date("lead_date_raw")} IS NULL THEN 'unreadable'
+             WHEN {_date("lead_date_raw")} NOT BETWEEN DATE '2025-01-01' AND DATE '2027-12-31' THEN 'out_of_range'
+             ELSE 'ok' END AS date_status FROM lead_rows""",
+    "triage_drop_files": _with(TRIAGE_CTES, "SELECT file_name, dropped_at, status, reason, lines FROM triage"),
+    "invoice_drop_ingest": _with(TRIAGE_CTES, """SELECT k_inv AS invoice_id, k_item AS item_code, file_name, line_no,
+        invoice_time_raw, customer_id, customer_name, phone_raw, seller, invoice_total_raw, item_name, quantity, loaded_on
+        FROM store"""),
+    "append_invoice_lines": _with(TRIAGE_CTES, """SELECT t.file_name, t.dropped_at,
+        (SELECT count(*) FROM store s WHERE s.file_name = t.file_name AND s.dropped_at = t.dropped_at) AS added,
+        (SELECT count(*) FROM loaded l WHERE l.file_name = t.file_name AND l.dropped_at = t.dropped_at AND coalesce(l.k_inv, '') <> '')
+        - (SELECT count(*) FROM store s WHERE s.file_name = t.file_name AND s.dropped_at = t.dropped_at) AS skipped
+        FROM triage t WHERE t.status = 'loaded'"""),
+    "allocate_invoice_revenue": _with(REVENUE_CTES, "SELECT * FROM lines"),
+    "build_master": _with(MASTER_CTES, """SELECT phone, phone_kind, lead_row_id, lead_date, appointment_date, invoice_id,
+        item_code, invoice_date, revenue, segment, channel, product, product_group, is_entry_offer, days_to_order,
+        bought_before_window, f1_inbox, f2_phone, f3_booked, f4_ordered, walkin_order, lead_count FROM master"""),
+    "funnel_conversion": _with(MASTER_CTES, """, t AS (SELECT sum(f1_inbox) s1, sum(f2_phone) s2, sum(f3_booked) s3,
+        sum(f4_ordered) s4, sum(revenue) rev, count(DISTINCT invoice_id) inv FROM master)
+        SELECT o AS stage_order, stage, people,
+          CASE WHEN prev > 0 THEN round_even(100.0 * people / prev, 1) END AS pct_of_previous,
+          CASE WHEN s1 > 0 THEN round_even(100.0 * s4 / s1, 1) END AS close_rate, rev AS revenue, inv AS invoices
+        FROM t, (VALUES (1, 'Có Inbox'), (2, 'Có SĐT'), (3, 'Có Đặt Lịch'), (4, 'Có Ra Đơn')) v(o, stage),
+        LATERAL (SELECT CASE o WHEN 1 THEN s1 WHEN 2 THEN s2 WHEN 3 THEN s3 ELSE s4 END AS people,
+                        CASE o WHEN 2 THEN s1 WHEN 3 THEN s2 WHEN 4 THEN s3 END AS prev)"""),
+    "revenue_attribution": _with(MASTER_CTES, """, tot AS (SELECT sum(revenue) AS t FROM master)
+        SELECT 'channel' AS dimension, channel AS value, sum(revenue) AS revenue,
+               CASE WHEN (SELECT t FROM tot) > 0 THEN round_even(100.0 * sum(revenue) / (SELECT t FROM tot), 2) END AS share_pct
+        FROM master GROUP BY channel
+        UNION ALL
+        SELECT 'segment', segment::VARCHAR, sum(revenue),
+               CASE WHEN (SELECT t FROM tot) > 0 THEN round_even(100.0 * sum(revenue) / (SELECT t FROM tot), 2) END
+        FROM master GROUP BY segment"""),
+    "product_demand": _with(MASTER_CTES, """SELECT product, sum(f1_inbox) AS leads, sum(f4_ordered) AS buyers,
+        sum(revenue) AS revenue FROM master GROUP BY product"""),
+    "daily_channel_facts": _with(MASTER_CTES, """, a AS (SELECT lead_date AS day, channel, sum(f1_inbox) leads,
+          sum(f2_phone) with_phone, sum(f3_booked) booked, sum(f4_ordered) buyers FROM master WHERE lead_date IS NOT NULL GROUP BY 1, 2),
+        b AS (SELECT invoice_date AS day, channel, sum(revenue) revenue, count(DISTINCT invoice_id) invoices
+          FROM master WHERE invoice_date IS NOT NULL GROUP BY 1, 2)
+        SELECT coalesce(a.day, b.day) AS day, coalesce(a.channel, b.channel) AS channel, coalesce(leads, 0) leads,
+          coalesce(with_phone, 0) with_phone, coalesce(booked, 0) booked, coalesce(buyers, 0) buyers,
+          coalesce(revenue, 0) revenue, coalesce(invoices, 0) invoices
+        FROM a FULL OUTER JOIN b ON a.day = b.day AND a.channel = b.channel"""),
+}
