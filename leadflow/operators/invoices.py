@@ -62,9 +62,13 @@ def file_profiles(contents: DataFrame) -> DataFrame:
     ).drop("_h1", "_h2")
 
 
-def triage_drop_files(drops: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per drop: status loaded / duplicate / skipped / error, a reason, and content lines."""
-    d = unique_drops(drops).join(file_profiles(file_contents(lines)), "file_name", "left")
+def triage_drop_files(drops: DataFrame, lines: DataFrame, seen_hashes: DataFrame | None = None) -> DataFrame:
+    """One row per drop: status loaded / duplicate / skipped / error, a reason, and content lines.
+
+    ``seen_hashes`` (column ``content_hash``) lists contents loaded by earlier runs; a drop with such
+    content is a duplicate, which makes incremental runs agree with one run over all drops."""
+    profiles = file_profiles(file_contents(lines.join(drops.select("file_name").distinct(), "file_name", "left_semi")))
+    d = unique_drops(drops).join(profiles, "file_name", "left")
     d = d.withColumn("lines", F.coalesce(F.col("lines"), F.lit(0).cast("bigint")))
     headers = F.transform(F.split(F.coalesce(F.col("header_line"), F.lit("")), ","), lambda x: F.trim(x))
     wanted = F.array(*[F.lit(h) for h, _ in POS_HEADERS])
@@ -85,6 +89,10 @@ def triage_drop_files(drops: DataFrame, lines: DataFrame) -> DataFrame:
     )
     d = d.join(first_loaded, "content_hash", "left")
     dup = F.col("_name_ok") & F.col("_first_loaded").isNotNull() & (F.col("_order") > F.col("_first_loaded"))
+    if seen_hashes is not None:
+        seen = seen_hashes.select("content_hash").distinct().withColumn("_seen", F.lit(True))
+        d = d.join(seen, "content_hash", "left")
+        dup = dup | (F.col("_name_ok") & F.coalesce(F.col("_seen"), F.lit(False)) & (F.col("lines") > 0))
     status = (
         F.when(temp, F.struct(F.lit("skipped").alias("s"), F.lit("temp_file").alias("r")))
         .when(not_csv, F.struct(F.lit("error").alias("s"), F.lit("not_csv").alias("r")))
