@@ -37,8 +37,11 @@ def unique_drops(drops: DataFrame) -> DataFrame:
 
 
 def file_contents(lines: DataFrame) -> DataFrame:
-    """A file's content: its distinct (line_no, ten POS columns) rows; re-drops of a name share it."""
-    return lines.select("file_name", "line_no", *POS_COLS).distinct()
+    """A file's content: its distinct (line_no, ten POS columns) rows; re-drops of a name share it.
+
+    The invoice date is parsed here once for every later step."""
+    return lines.select("file_name", "line_no", *POS_COLS).distinct().withColumn(
+        "invoice_date", parse_date(F.col("invoice_time_raw")))
 
 
 def _fingerprint_parts() -> list:
@@ -54,7 +57,7 @@ def file_profiles(contents: DataFrame) -> DataFrame:
         F.sum(h1).alias("_h1"),
         F.sum(h2).alias("_h2"),
         F.bool_or(utrim(F.coalesce(F.col("invoice_id"), F.lit(""))) != F.lit("")).alias("has_invoice_id"),
-        F.bool_or(parse_date(F.col("invoice_time_raw")).isNotNull()).alias("has_readable_date"),
+        F.bool_or(F.col("invoice_date").isNotNull()).alias("has_readable_date"),
     )
     return prof.withColumn(
         "content_hash", F.concat_ws(":", F.col("lines").cast("string"), F.col("_h1").cast("string"),
@@ -62,13 +65,13 @@ def file_profiles(contents: DataFrame) -> DataFrame:
     ).drop("_h1", "_h2")
 
 
-def triage_drop_files(drops: DataFrame, lines: DataFrame, seen_hashes: DataFrame | None = None) -> DataFrame:
+def triage_drop_files(drops: DataFrame, contents: DataFrame, seen_hashes: DataFrame | None = None) -> DataFrame:
     """One row per drop: status loaded / duplicate / skipped / error, a reason, and content lines.
 
-    ``seen_hashes`` (column ``content_hash``) lists contents loaded by earlier runs; a drop with such
-    content is a duplicate, which makes incremental runs agree with one run over all drops."""
-    profiles = file_profiles(file_contents(lines.join(drops.select("file_name").distinct(), "file_name", "left_semi")))
-    d = unique_drops(drops).join(profiles, "file_name", "left")
+    ``contents`` is ``file_contents`` of the invoice lines. ``seen_hashes`` (column
+    ``content_hash``) lists contents loaded by earlier runs; a drop with such content is a
+    duplicate, which makes incremental runs agree with one run over all drops."""
+    d = unique_drops(drops).join(file_profiles(contents), "file_name", "left")
     d = d.withColumn("lines", F.coalesce(F.col("lines"), F.lit(0).cast("bigint")))
     headers = F.transform(F.split(F.coalesce(F.col("header_line"), F.lit("")), ","), lambda x: F.trim(x))
     wanted = F.array(*[F.lit(h) for h, _ in POS_HEADERS])
@@ -111,10 +114,10 @@ def triage_drop_files(drops: DataFrame, lines: DataFrame, seen_hashes: DataFrame
     )
 
 
-def loaded_lines(triage: DataFrame, lines: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def loaded_lines(triage: DataFrame, contents: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Content lines of loaded drops with their drop, trimmed key and local load date."""
     loaded = triage.filter(F.col("status") == "loaded").select(*DROP_KEY)
-    df = file_contents(lines).join(loaded, "file_name")
+    df = contents.join(loaded, "file_name")
     return (
         df.withColumn("_inv", utrim(F.col("invoice_id")))
         .withColumn("_item", F.coalesce(utrim(F.col("item_code")), F.lit("")))
@@ -128,7 +131,8 @@ def _keyed(loaded: DataFrame) -> DataFrame:
 
 def invoice_store(loaded: DataFrame) -> DataFrame:
     """The append-only store: per trimmed (invoice_id, item_code), the first line in drop order."""
-    payload = ["file_name", "dropped_at", "line_no"] + [c for c in POS_COLS if c not in ("invoice_id", "item_code")] + ["loaded_on"]
+    payload = (["file_name", "dropped_at", "line_no"] + [c for c in POS_COLS if c not in ("invoice_id", "item_code")]
+               + ["loaded_on", "invoice_date"])
     first = first_by(_keyed(loaded), ["_inv", "_item"], ["dropped_at", "file_name", "line_no"], payload)
     return first.withColumnRenamed("_inv", "invoice_id").withColumnRenamed("_item", "item_code")
 
@@ -148,8 +152,7 @@ def append_report(triage: DataFrame, loaded: DataFrame, store: DataFrame) -> Dat
 
 
 def dated_lines(loaded: DataFrame) -> DataFrame:
-    d = parse_date(F.col("invoice_time_raw"))
-    return loaded.withColumn("invoice_date", d).filter(F.col("invoice_date").isNotNull()).withColumn(
+    return loaded.filter(F.col("invoice_date").isNotNull()).withColumn(
         "month", month_text(F.col("invoice_date")))
 
 
@@ -265,10 +268,9 @@ def volume_drop_alert(loaded: DataFrame, month_totals: DataFrame, s: Settings =
 def allocate_invoice_revenue(store: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Clean stored lines (phone, date) from the history start on, and put each invoice's total on
     its first line by item code ('' last), 0 on the others, so sums are right."""
-    df = with_phone(
-        store.withColumn("invoice_date", parse_date(F.col("invoice_time_raw")))
-        .filter(F.col("invoice_date") >= lit_date(s.history_start)), kind="_kind"
-    ).drop("_kind")
+    if "invoice_date" not in store.columns:
+        store = store.withColumn("invoice_date", parse_date(F.col("invoice_time_raw")))
+    df = with_phone(store.filter(F.col("invoice_date") >= lit_date(s.history_start)), kind="_kind").drop("_kind")
     firsts = df.groupBy("invoice_id").agg(
         F.min(F.struct(empty_last(F.col("item_code")).alias("e"), F.col("item_code").alias("c"))).alias("_f")
     ).select("invoice_id", F.col("_f.c").alias("item_code"), F.lit(True).alias("_is_first"))

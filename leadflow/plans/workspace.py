@@ -58,13 +58,19 @@ class Workspace:
         return ST.normalize_ad_spend(self.raw("ad_spend_raw"))
 
     # ---- invoice ingest ----
+    @cached_property
+    def contents(self) -> DataFrame:
+        """Distinct content rows of the dropped files; one DataFrame shared by triage and loading
+        so both read the same exchange."""
+        return I.file_contents(self.raw("invoice_lines"))
+
     @cached_property
     def triage(self) -> DataFrame:
-        return I.triage_drop_files(self.raw("drop_files"), self.raw("invoice_lines"))
+        return I.triage_drop_files(self.raw("drop_files"), self.contents)
 
     @cached_property
     def loaded_lines(self) -> DataFrame:
-        return I.loaded_lines(self.triage, self.raw("invoice_lines"), self.s)
+        return I.loaded_lines(self.triage, self.contents, self.s)
 
     @cached_property
     def invoice_store(self) -> DataFrame:

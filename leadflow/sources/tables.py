@@ -89,8 +89,26 @@ def conform(df: DataFrame, contract: TableContract) -> DataFrame:
     return df
 
 
+# Tables that grow with the data; the fixed rule tables stay as read.
+GROWING = ("lead_rows", "invoice_lines", "drop_files", "bookings", "ad_spend_raw", "chat_contacts",
+           "lead_submissions", "lead_commands")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A table stored as one small file is read by one task, which would then run all per-row parsing
+    alone. Large inputs already span many files and are left untouched (the check is planning only).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw Parquet table of a data folder under its header contract."""
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     contract = CONTRACTS.get(name)
-    return conform(df, contract) if contract else df
+    df = conform(df, contract) if contract else df
+    return spread(df) if name in GROWING else df

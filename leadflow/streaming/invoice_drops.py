@@ -43,10 +43,11 @@ def process_drop_batch(drops: DataFrame, batch_id: int, lines: DataFrame, state_
     root = state_root.rstrip("/")
     seen = _earlier(spark, f"{root}/manifest", batch_id, "content_hash string, status string").filter(
         F.col("status") == "loaded")
-    triage = I.triage_drop_files(drops, lines, seen_hashes=seen)
+    contents = I.file_contents(lines.join(drops.select("file_name").distinct(), "file_name", "left_semi"))
+    triage = I.triage_drop_files(drops, contents, seen_hashes=seen)
     triage.write.mode("overwrite").parquet(f"{root}/manifest/batch_id={batch_id}")
     triage = spark.read.parquet(f"{root}/manifest/batch_id={batch_id}")
-    loaded = I.loaded_lines(triage, lines, s)
+    loaded = I.loaded_lines(triage, contents, s)
     stored_keys = _earlier(spark, f"{root}/store", batch_id, "invoice_id string, item_code string").select(
         "invoice_id", "item_code")
     new = I.invoice_store(loaded).join(stored_keys, ["invoice_id", "item_code"], "left_anti")
