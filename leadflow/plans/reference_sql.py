@@ -292,3 +292,126 @@ REFERENCE_SQL: dict[str, str] = {
           coalesce(revenue, 0) revenue, coalesce(invoices, 0) invoices
         FROM a FULL OUTER JOIN b ON a.day = b.day AND a.channel = b.channel"""),
 }
+
+_OFFER = "coalesce(regexp_matches(item_name, '(?i)GÓI TIẾT KIỆM|Xóa lần 01|CO2 Fractional'), false)"
+
+CUSTOMER_CTES = MASTER_CTES + f""",
+pay AS (SELECT * FROM lines WHERE phone IS NOT NULL AND revenue > 0),
+firstline AS (
+  SELECT phone, item_name AS first_item FROM (
+    SELECT phone, item_name, row_number() OVER (PARTITION BY phone ORDER BY invoice_date, invoice_id, item_code) AS rn
+    FROM pay) WHERE rn = 1),
+cagg AS (
+  SELECT phone, sum(revenue) AS revenue, count(DISTINCT invoice_id) AS invoices, min(invoice_date) AS first_purchase,
+         max(invoice_date) AS last_purchase FROM pay GROUP BY phone),
+mfirst AS (SELECT phone, channel, segment, CASE WHEN has_lead THEN source_n END AS source FROM master
+           WHERE phone IS NOT NULL AND is_first),
+customers AS (
+  SELECT c.phone, c.revenue, c.invoices, c.first_purchase, c.last_purchase,
+         date_diff('day', c.first_purchase, c.last_purchase) AS tenure_days, c.invoices > 1 AS is_repeat,
+         c.first_purchase < DATE '2026-01-01' AS bought_before_window, strftime(c.first_purchase, '%Y-%m') AS cohort_month,
+         round_even(c.revenue / c.invoices, 0)::BIGINT AS avg_order, f.first_item,
+         coalesce(regexp_matches(f.first_item, '(?i)GÓI TIẾT KIỆM|Xóa lần 01|CO2 Fractional'), false) AS entered_by_offer,
+         m.channel, m.segment, m.source,
+         row_number() OVER (ORDER BY c.revenue, c.phone) AS r, count(*) OVER () AS n
+  FROM cagg c JOIN firstline f USING (phone) LEFT JOIN mfirst m USING (phone)),
+offer_lines AS (SELECT *, {_OFFER} AS is_offer FROM pay),
+anchors AS (
+  SELECT phone, invoice_date AS offer_date, item_name AS offer_item, revenue AS offer_revenue FROM (
+    SELECT *, row_number() OVER (PARTITION BY phone ORDER BY invoice_date, invoice_id, item_code) AS rn
+    FROM offer_lines WHERE is_offer) WHERE rn = 1),
+follow AS (
+  SELECT o.*, a.offer_date, date_diff('day', a.offer_date, o.invoice_date) AS gap
+  FROM offer_lines o JOIN anchors a USING (phone) WHERE NOT o.is_offer AND o.invoice_date >= a.offer_date),
+first_up AS (
+  SELECT phone, gap AS days_to_upsell, item_name AS first_upsell_item FROM (
+    SELECT *, row_number() OVER (PARTITION BY phone ORDER BY invoice_date, invoice_id, item_code) AS rn
+    FROM follow WHERE gap >= 1) WHERE rn = 1),
+offers AS (
+  SELECT a.phone, a.offer_date, a.offer_item, a.offer_revenue,
+         coalesce(bool_or(f.gap = 0), false) AS cross_sell,
+         coalesce(sum(CASE WHEN f.gap = 0 THEN f.revenue END), 0) AS cross_sell_revenue,
+         coalesce(bool_or(f.gap BETWEEN 1 AND 30), false) AS upsell_30d,
+         coalesce(bool_or(f.gap BETWEEN 1 AND 60), false) AS upsell_60d,
+         coalesce(bool_or(f.gap BETWEEN 1 AND 90), false) AS upsell_90d,
+         coalesce(sum(CASE WHEN f.gap >= 1 THEN f.revenue END), 0) AS upsell_revenue,
+         any_value(u.days_to_upsell) AS days_to_upsell, any_value(u.first_upsell_item) AS first_upsell_item
+  FROM anchors a LEFT JOIN follow f USING (phone) LEFT JOIN first_up u USING (phone)
+  GROUP BY a.phone, a.offer_date, a.offer_item, a.offer_revenue),
+spend AS (
+  SELECT row_id, m AS month, trim(channel) AS channel, coalesce(trim(ad_id), '') AS ad_id, {_amount("spend_raw")} AS spend
+  FROM (SELECT *, CASE
+      WHEN regexp_full_match(t, '[0-9]{{4}}[-/][0-9]{{1,2}}') THEN CASE WHEN regexp_extract(t, '[-/]([0-9]{{1,2}})$', 1)::INT BETWEEN 1 AND 12
+        THEN regexp_extract(t, '^([0-9]{{4}})', 1) || '-' || lpad(regexp_extract(t, '[-/]([0-9]{{1,2}})$', 1)::INT::VARCHAR, 2, '0') END
+      WHEN regexp_full_match(t, '[0-9]{{1,2}}[-/][0-9]{{4}}') THEN CASE WHEN regexp_extract(t, '^([0-9]{{1,2}})', 1)::INT BETWEEN 1 AND 12
+        THEN regexp_extract(t, '([0-9]{{4}})$', 1) || '-' || lpad(regexp_extract(t, '^([0-9]{{1,2}})', 1)::INT::VARCHAR, 2, '0') END
+      ELSE strftime({_date("t")}, '%Y-%m') END AS m
+    FROM (SELECT *, trim(regexp_replace(coalesce(month_raw, ''), '{_WS}+', ' ', 'g')) AS t FROM ad_spend_raw))
+  WHERE m IS NOT NULL AND coalesce(trim(channel), '') <> '' AND {_amount("spend_raw")} > 0)"""
+
+
+def _ratio(num: str, den: str, digits: int, guard: str = "true") -> str:
+    return f"(CASE WHEN ({den}) > 0 AND ({guard}) THEN round_even(({num})::DOUBLE / ({den}), {digits}) END)"
+
+
+REFERENCE_SQL.update({
+    "customer_lifetime_value": _with(CUSTOMER_CTES, """SELECT * EXCLUDE (r, n),
+        CASE WHEN 3 * r <= n THEN 'low' WHEN 3 * r <= 2 * n THEN 'mid' ELSE 'high' END AS clv_tier FROM customers"""),
+    "entry_offer_funnel": _with(CUSTOMER_CTES, "SELECT * FROM offers"),
+    "normalize_ad_spend": _with(CUSTOMER_CTES, "SELECT * FROM spend"),
+    "clv_by_channel": _with(CUSTOMER_CTES, """SELECT channel, count(*) AS customers, sum(revenue) AS revenue,
+        avg(revenue) AS mean_clv FROM customers WHERE channel IS NOT NULL GROUP BY channel"""),
+    "entry_offer_by_service": _with(CUSTOMER_CTES, f"""SELECT offer_item, count(*) AS buyers,
+        count(*) FILTER (WHERE cross_sell) AS cross_sells, count(*) FILTER (WHERE upsell_90d) AS upsells_90d,
+        {_ratio("100.0 * count(*) FILTER (WHERE upsell_90d)", "count(*)", 1)} AS upsell_90d_pct,
+        avg(days_to_upsell) AS mean_days_to_upsell, count(*) >= 20 AS rankable FROM offers GROUP BY offer_item"""),
+    "revenue_scopes": _with(CUSTOMER_CTES, """SELECT 'in_window' AS scope, sum(revenue) AS revenue FROM master
+        UNION ALL SELECT 'attributed', coalesce(sum(revenue), 0) FROM master WHERE lead_date IS NOT NULL
+        UNION ALL SELECT 'customer_lifetime', coalesce(sum(revenue), 0) FROM customers
+        UNION ALL SELECT 'closed_months', coalesce(sum(revenue), 0) FROM lines
+          WHERE invoice_date >= DATE '2026-01-01' AND invoice_date < DATE '2026-07-01'"""),
+    "cohort_summary": _with(CUSTOMER_CTES, f""", c AS (SELECT cohort_month AS month, count(*) customers,
+          sum(revenue) revenue, count(*) FILTER (WHERE is_repeat) repeat_customers FROM customers GROUP BY 1),
+        o AS (SELECT strftime(offer_date, '%Y-%m') AS month, count(*) offer_buyers,
+          count(*) FILTER (WHERE upsell_90d) upsells_90d FROM offers GROUP BY 1)
+        SELECT coalesce(c.month, o.month) AS month, coalesce(customers, 0) customers, coalesce(revenue, 0) revenue,
+          coalesce(repeat_customers, 0) repeat_customers, coalesce(offer_buyers, 0) offer_buyers,
+          coalesce(upsells_90d, 0) upsells_90d,
+          {_ratio("100.0 * coalesce(upsells_90d, 0)", "coalesce(offer_buyers, 0)", 1)} AS upsell_90d_pct,
+          date_diff('day', strptime(coalesce(c.month, o.month) || '-01', '%Y-%m-%d')::DATE, DATE '2026-07-31') < 90 AS immature
+        FROM c FULL OUTER JOIN o ON c.month = o.month"""),
+    "channel_performance": _with(CUSTOMER_CTES, f""", ls AS (
+          SELECT strftime(lead_date, '%Y-%m') AS month, channel, sum(f1_inbox) leads, sum(f2_phone) with_phone,
+                 sum(f3_booked) booked, sum(f4_ordered) buyers, sum(revenue) revenue
+          FROM master WHERE lead_date IS NOT NULL GROUP BY 1, 2),
+        sp AS (SELECT month, {_key("channel")} AS ck, sum(spend) AS spend FROM spend GROUP BY 1, 2),
+        cc AS (SELECT channel, round_even(avg(revenue), 0) AS channel_clv FROM customers WHERE channel IS NOT NULL GROUP BY 1),
+        j AS (SELECT ls.*, coalesce(sp.spend, 0) AS spend, cc.channel_clv FROM ls
+              LEFT JOIN sp ON sp.month = ls.month AND sp.ck = {_key("ls.channel")} LEFT JOIN cc ON cc.channel = ls.channel)
+        SELECT month, channel, leads, with_phone, booked, buyers, revenue, spend,
+          {_ratio("spend", "leads", 0, "spend > 0")} AS cpl, {_ratio("spend", "buyers", 0, "spend > 0")} AS cac,
+          {_ratio("revenue", "spend", 2, "spend > 0")} AS roas, {_ratio("100.0 * buyers", "leads", 2)} AS close_pct,
+          channel_clv::DOUBLE AS channel_clv,
+          {_ratio("channel_clv", _ratio("spend", "buyers", 0, "spend > 0"), 2, "spend > 0")} AS clv_to_cac FROM j"""),
+    "kpi_scorecard": _with(CUSTOMER_CTES, f""", ls AS (SELECT * FROM master WHERE lead_date IS NOT NULL),
+        t AS (SELECT 'TỔNG' AS scope, (SELECT sum(f1_inbox) FROM ls) leads, (SELECT sum(f2_phone) FROM ls) with_phone,
+                (SELECT sum(f3_booked) FROM ls) booked, (SELECT sum(f4_ordered) FROM ls) buyers,
+                (SELECT coalesce(sum(revenue), 0) FROM ls) attributed_revenue, (SELECT sum(revenue) FROM master) total_revenue,
+                (SELECT coalesce(sum(spend), 0) FROM spend) spend, (SELECT avg(revenue) FROM customers) clv,
+                (SELECT avg(is_repeat::INT) FROM customers) rep, (SELECT count(*) FROM offers) offer_buyers,
+                (SELECT avg(cross_sell::INT) FROM offers) xs, (SELECT avg(upsell_90d::INT) FROM offers) u90),
+        ch AS (SELECT channel AS scope, sum(f1_inbox) leads, sum(f2_phone) with_phone, sum(f3_booked) booked,
+                 sum(f4_ordered) buyers, sum(revenue) attributed_revenue, NULL::BIGINT total_revenue,
+                 coalesce((SELECT sum(spend) FROM spend s WHERE {_key("s.channel")} = {_key("ls.channel")}), 0) spend,
+                 (SELECT avg(revenue) FROM customers c WHERE c.channel = ls.channel) clv,
+                 (SELECT avg(is_repeat::INT) FROM customers c WHERE c.channel = ls.channel) rep,
+                 NULL::BIGINT offer_buyers, NULL::DOUBLE xs, NULL::DOUBLE u90 FROM ls GROUP BY channel),
+        u AS (SELECT * FROM t UNION ALL SELECT * FROM ch)
+        SELECT scope, leads, with_phone, booked, buyers, {_ratio("100.0 * with_phone", "leads", 2)} phone_pct,
+          {_ratio("100.0 * booked", "leads", 2)} booked_pct, {_ratio("100.0 * buyers", "leads", 2)} close_pct,
+          attributed_revenue, total_revenue, spend, {_ratio("spend", "leads", 0, "spend > 0")} cpl,
+          {_ratio("spend", "buyers", 0, "spend > 0")} cac, {_ratio("attributed_revenue", "spend", 2, "spend > 0")} roas,
+          round_even(clv, 0) avg_clv, round_even(rep * 100, 2) repeat_pct, offer_buyers,
+          CASE WHEN offer_buyers > 0 THEN round_even(xs * 100, 2) END cross_sell_pct,
+          CASE WHEN offer_buyers > 0 THEN round_even(u90 * 100, 2) END upsell_90d_pct FROM u"""),
+})
