@@ -415,3 +415,97 @@ REFERENCE_SQL.update({
           CASE WHEN offer_buyers > 0 THEN round_even(xs * 100, 2) END cross_sell_pct,
           CASE WHEN offer_buyers > 0 THEN round_even(u90 * 100, 2) END upsell_90d_pct FROM u"""),
 })
+
+DATED_LEADS_CTE = f"""
+dl AS (SELECT *, CASE WHEN {_trim("coalesce(lead_date_raw, '')")} = '' THEN DATE '2026-01-01' ELSE {_date("lead_date_raw")} END AS lead_date,
+         {_date("appointment_date_raw")} AS appt FROM lead_rows)"""
+
+REFERENCE_SQL.update({
+    "dq_source_presence": _with(REVENUE_CTES + "," + STAGED_CTES, """SELECT 'leads_present' AS check_name,
+        CASE WHEN count(*) = 0 THEN 'FAIL' ELSE 'OK' END AS status, count(*)::DOUBLE AS metric FROM staged
+        UNION ALL SELECT 'invoices_present', CASE WHEN count(*) = 0 THEN 'FAIL' ELSE 'OK' END, count(*)::DOUBLE FROM lines"""),
+    "dq_lead_dates": _with(DATED_LEADS_CTE, f""", early AS (SELECT lead_date, count(*) c FROM dl
+          WHERE lead_date < DATE '2026-01-01' GROUP BY 1)
+        SELECT 'leads_before_window' AS check_name, 'WARN' AS status, sum(c)::DOUBLE AS metric,
+               strftime(arg_min(lead_date, (-c, lead_date)), '%Y-%m-%d') AS value FROM early HAVING count(*) > 0
+        UNION ALL SELECT 'dates_out_of_range', CASE WHEN count(*) > 0 THEN 'WARN' ELSE 'OK' END, count(*)::DOUBLE,
+               count(*)::VARCHAR FROM dl WHERE lead_date NOT BETWEEN DATE '2025-01-01' AND DATE '2027-12-31'
+        UNION ALL SELECT 'dates_unreadable', CASE WHEN count(*) > 0 THEN 'WARN' ELSE 'OK' END, count(*)::DOUBLE,
+               count(*)::VARCHAR FROM dl WHERE lead_date_raw IS NOT NULL AND lead_date IS NULL"""),
+    "dq_appointment_before_lead": _with(DATED_LEADS_CTE, """, a AS (SELECT count(*) AS b,
+          count(*) FILTER (WHERE appt < lead_date) AS n FROM dl WHERE lead_date IS NOT NULL AND appt IS NOT NULL)
+        SELECT 'appointment_before_lead' AS check_name,
+          CASE WHEN b > 0 AND n / b >= 0.05 THEN 'FAIL' WHEN n > 0 THEN 'WARN' ELSE 'OK' END AS status,
+          CASE WHEN b > 0 THEN n / b ELSE 0.0 END AS metric, n::VARCHAR || '/' || b::VARCHAR AS value FROM a"""),
+    "dq_fix_list": _with(DATED_LEADS_CTE, """SELECT row_id, lead_date_raw, customer_name, phone_raw, 'ngày nghi sai' AS reason
+        FROM dl WHERE (lead_date_raw IS NOT NULL AND lead_date IS NULL AND trim(lead_date_raw) <> '')
+          OR lead_date NOT BETWEEN DATE '2025-01-01' AND DATE '2027-12-31' OR lead_date < DATE '2026-01-01'
+        UNION ALL SELECT row_id, lead_date_raw, customer_name, phone_raw, 'ngày hẹn sớm hơn ngày lead' FROM dl
+        WHERE appt < lead_date"""),
+    "dq_day_month_swap": _with(STAGED_CTES, """, m AS (SELECT strftime(lead_date, '%Y-%m') AS month, count(*) c,
+          max(day(lead_date)) md FROM staged WHERE lead_date IS NOT NULL GROUP BY 1),
+        s AS (SELECT month FROM m WHERE month <> '2026-07' AND c >= 5 AND md <= 12)
+        SELECT 'day_month_swap' AS check_name, CASE WHEN count(*) >= 2 THEN 'FAIL' ELSE 'OK' END AS status,
+          count(*)::DOUBLE AS metric, CASE WHEN count(*) > 0 THEN string_agg(month, ', ' ORDER BY month) ELSE 'none' END AS value
+        FROM s"""),
+    "dq_phone_quality": _with(STAGED_CTES, """SELECT 'phones_invalid' AS check_name,
+          CASE WHEN count(*) FILTER (WHERE phone_kind = 'invalid') > 0 THEN 'WARN' ELSE 'OK' END AS status,
+          (count(*) FILTER (WHERE phone_kind = 'invalid'))::DOUBLE AS metric FROM staged
+        UNION ALL SELECT 'phones_usable_pct', 'OK', CASE WHEN count(*) > 0 THEN round_even(100.0 * count(*) FILTER
+          (WHERE phone_kind NOT IN ('empty', 'invalid')) / count(*), 1) ELSE 0.0 END FROM staged"""),
+    "dq_missing_months": _with(REVENUE_CTES, """, span AS (SELECT min(invoice_date) lo, max(invoice_date) hi FROM lines),
+        months AS (SELECT strftime(d, '%Y-%m') AS month FROM span, generate_series(date_trunc('month', lo),
+          date_trunc('month', hi), INTERVAL 1 MONTH) g(d) WHERE lo IS NOT NULL),
+        miss AS (SELECT month FROM months WHERE month NOT IN (SELECT DISTINCT strftime(invoice_date, '%Y-%m') FROM lines)
+          AND month <> '2025-12')
+        SELECT 'invoice_month_gaps' AS check_name,
+          CASE WHEN (SELECT lo FROM span) IS NULL OR count(*) > 0 THEN 'FAIL' ELSE 'OK' END AS status,
+          count(*)::DOUBLE AS metric FROM miss"""),
+    "dq_freshness": _with(REVENUE_CTES, """SELECT 'invoice_freshness' AS check_name,
+          CASE WHEN date_diff('day', max(invoice_date), DATE '2026-07-31') > 3 THEN 'WARN' ELSE 'OK' END AS status,
+          date_diff('day', max(invoice_date), DATE '2026-07-31')::DOUBLE AS metric FROM lines HAVING max(invoice_date) IS NOT NULL"""),
+    "dq_conservation": _with(MASTER_CTES, """, s AS (SELECT count(DISTINCT invoice_id) i, coalesce(sum(revenue), 0) r
+          FROM lines WHERE invoice_date >= DATE '2026-01-01'),
+        m AS (SELECT count(DISTINCT invoice_id) i, coalesce(sum(revenue), 0) r FROM master)
+        SELECT 'invoices_conserved' AS check_name, CASE WHEN m.i = s.i THEN 'OK' ELSE 'FAIL' END AS status,
+          m.i::DOUBLE AS metric FROM m, s
+        UNION ALL SELECT 'revenue_conserved', CASE WHEN m.r = s.r THEN 'OK' ELSE 'FAIL' END, m.r::DOUBLE FROM m, s"""),
+    "dq_funnel_integrity": _with(MASTER_CTES, """, p AS (SELECT phone, greatest(sum(f1_inbox), sum(f2_phone),
+          sum(f3_booked), sum(f4_ordered)) g FROM master WHERE phone IS NOT NULL GROUP BY phone),
+        t AS (SELECT sum(f1_inbox) a, sum(f2_phone) b, sum(f3_booked) c, sum(f4_ordered) d FROM master)
+        SELECT 'funnel_no_double_count' AS check_name, CASE WHEN coalesce(max(g), 0) > 1 THEN 'FAIL' ELSE 'OK' END AS status,
+          coalesce(max(g), 0)::DOUBLE AS metric FROM p
+        UNION ALL SELECT 'funnel_narrows', CASE WHEN (b > a)::INT + (c > b)::INT + (d > c)::INT > 0 THEN 'FAIL' ELSE 'OK' END,
+          ((b > a)::INT + (c > b)::INT + (d > c)::INT)::DOUBLE FROM t"""),
+    "dq_segment_exhaustive": _with(MASTER_CTES, """SELECT 'segments_exhaustive' AS check_name,
+          CASE WHEN count(*) FILTER (WHERE segment = -1) > 0 THEN 'FAIL' ELSE 'OK' END AS status,
+          (count(*) FILTER (WHERE segment = -1))::DOUBLE AS metric FROM master"""),
+    "dq_source_catalog": f"""WITH s AS (SELECT source, {_key("source")} IN (SELECT wrong FROM label_aliases) AS known
+          FROM lead_rows WHERE source IS NOT NULL),
+        u AS (SELECT DISTINCT source FROM s WHERE NOT known ORDER BY source LIMIT 5)
+        SELECT 'sources_in_catalog' AS check_name,
+          CASE WHEN round_even(100.0 * count(*) FILTER (WHERE known) / count(*), 1) < 98.0 THEN 'WARN' ELSE 'OK' END AS status,
+          round_even(100.0 * count(*) FILTER (WHERE known) / count(*), 1) AS metric,
+          coalesce((SELECT string_agg(source, ' | ' ORDER BY source) FROM u), '') AS value
+        FROM s HAVING count(*) > 0""",
+    "dq_spend_coverage": _with(CUSTOMER_CTES, f""", n AS (SELECT count(*) c FROM spend),
+        unk AS (SELECT DISTINCT {_key("channel")} k FROM spend WHERE {_key("channel")} NOT IN
+          (SELECT {_key("value")} FROM catalog_values WHERE field = 'channel')),
+        unc AS (SELECT DISTINCT strftime(lead_date, '%Y-%m') m FROM master WHERE lead_date IS NOT NULL
+          AND strftime(lead_date, '%Y-%m') NOT IN (SELECT month FROM spend))
+        SELECT 'spend_present' AS check_name, 'WARN' AS status, 0.0 AS metric FROM n WHERE c = 0
+        UNION ALL SELECT 'spend_channels_known', CASE WHEN count(*) > 0 THEN 'WARN' ELSE 'OK' END, count(*)::DOUBLE
+          FROM unk HAVING (SELECT c FROM n) > 0
+        UNION ALL SELECT 'spend_months_covered', CASE WHEN count(*) > 0 THEN 'WARN' ELSE 'OK' END, count(*)::DOUBLE
+          FROM unc HAVING (SELECT c FROM n) > 0"""),
+    "dq_drift": _with(REVENUE_CTES + "," + STAGED_CTES, """, base AS (SELECT check_name, arg_max(metric, run_at) AS b
+          FROM dq_history WHERE check_name IN ('drift_lead_count', 'drift_closed_revenue') AND metric IS NOT NULL
+          AND NOT isnan(metric) GROUP BY check_name),
+        cur AS (SELECT 'drift_lead_count' AS check_name, (SELECT count(*) FROM staged)::DOUBLE AS c
+          UNION ALL SELECT 'drift_closed_revenue', (SELECT coalesce(sum(revenue), 0) FROM lines
+          WHERE invoice_date >= DATE '2026-01-01' AND invoice_date < DATE '2026-07-01')::DOUBLE)
+        SELECT cur.check_name, CASE WHEN b IS NULL THEN 'WARN'
+            WHEN cur.check_name = 'drift_lead_count' AND c < b THEN 'FAIL'
+            WHEN cur.check_name = 'drift_closed_revenue' AND b <> 0 AND abs(c - b) / b > 0.01 THEN 'FAIL'
+            ELSE 'OK' END AS status, c AS metric FROM cur LEFT JOIN base USING (check_name)"""),
+})
