@@ -509,3 +509,129 @@ REFERENCE_SQL.update({
             WHEN cur.check_name = 'drift_closed_revenue' AND b <> 0 AND abs(c - b) / b > 0.01 THEN 'FAIL'
             ELSE 'OK' END AS status, c AS metric FROM cur LEFT JOIN base USING (check_name)"""),
 })
+
+_CATALOG_COLS = [("source", "source"), ("product_group_raw", "product_group"), ("message_type", "message_type"),
+                 ("chat_page", "chat_page"), ("interaction_status", "interaction_status"), ("status", "status"),
+                 ("no_phone_reason", "no_phone_reason")]
+
+
+def _BLANK(c: str) -> str:
+    return f"({_trim(f'coalesce({c}, chr(32))')} = '')"
+
+
+def _ISO(c: str) -> str:
+    t = _trim(f"coalesce({c}, chr(32))")
+    return f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({_trim(c)}, '%Y-%m-%d')::DATE END)"
+
+
+def _APPT(s: str) -> str:
+    return f"({_key(s)} LIKE '%ĐẶT HẸN%' OR {_key(s)} LIKE '%ĐÃ LÀM DV%' OR {_key(s)} LIKE '%DỜI LỊCH%')"
+
+
+VALIDATE_SQL = f"""WITH cat AS (SELECT DISTINCT field, {_key("value")} AS k FROM catalog_values),
+{_phone_map("sp", "SELECT phone_raw FROM lead_submissions")},
+v AS (SELECT s.*, sp.phone,
+        NOT {_BLANK("s.no_phone_reason")} AS has_reason,
+        {_ISO("s.lead_date_raw")} AS lead_iso, {_ISO("s.appointment_date_raw")} AS appt_iso,
+        (NOT {_BLANK("s.appointment_date_raw")} OR NOT {_BLANK("s.appointment_time")} OR {_APPT("s.interaction_status")}
+         OR {_APPT("s.status")}) AS has_appt
+      FROM lead_submissions s LEFT JOIN sp ON s.phone_raw IS NOT DISTINCT FROM sp.phone_raw)
+SELECT row_id, phone, list_filter([
+  {", ".join(f"CASE WHEN {_BLANK(c)} THEN 'REQUIRED:{c}' END" for c in ["customer_name", "source", "product_group_raw", "message_type", "chat_page"])},
+  CASE WHEN NOT {_BLANK("phone_raw")} AND phone IS NULL THEN 'PHONE_INVALID:phone_raw'
+       WHEN phone IS NOT NULL AND has_reason THEN 'PHONE_REASON_CONFLICT:no_phone_reason'
+       WHEN phone IS NULL AND NOT has_reason THEN 'PHONE_OR_REASON_REQUIRED:phone_raw' END,
+  {", ".join(f"CASE WHEN NOT {_BLANK(c)} AND {_key(c)} NOT IN (SELECT k FROM cat WHERE field = '{f}') THEN 'CATALOG_MISMATCH:{c}' END" for c, f in _CATALOG_COLS)},
+  CASE WHEN lead_iso IS NULL THEN 'LEAD_DATE_INVALID:lead_date_raw' END,
+  CASE WHEN has_appt AND phone IS NULL THEN 'PHONE_REQUIRED_FOR_APPOINTMENT:phone_raw' END,
+  CASE WHEN has_appt AND appt_iso IS NULL THEN 'APPOINTMENT_DATE_REQUIRED:appointment_date_raw'
+       WHEN has_appt AND lead_iso IS NOT NULL AND appt_iso < lead_iso THEN 'APPOINTMENT_BEFORE_LEAD:appointment_date_raw' END,
+  CASE WHEN has_appt AND NOT regexp_full_match({_trim("coalesce(appointment_time, '')")}, '([01][0-9]|2[0-3]):[0-5][0-9]')
+       THEN 'APPOINTMENT_TIME_REQUIRED:appointment_time' END], lambda x: x IS NOT NULL) AS errors
+FROM v"""
+
+_FP = "md5(concat_ws(chr(31), " + ", ".join(f"coalesce({{p}}{c}, '')" for c in _LEAD_FIELDS) + "))"
+STORED_CTE = """stored AS (SELECT * FROM lead_rows WHERE lead_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY row_id DESC) = 1)"""
+
+REFERENCE_SQL.update({
+    "first_touch_leads": _with(MASTER_CTES, """SELECT phone, row_id, lead_date, source_n AS source, chat_page, interest,
+        product_group FROM ft"""),
+    "first_appointments": _with(MASTER_CTES, "SELECT * FROM appts"),
+    "join_journeys": _with(MASTER_CTES, """SELECT phone, lead_row_id, lead_date, appointment_date, invoice_id, item_code,
+        invoice_date, revenue, has_lead, has_appointment, has_invoice FROM journeys"""),
+    "days_to_order": _with(MASTER_CTES, """SELECT phone, invoice_id, item_code, CASE WHEN invoice_date IS NOT NULL AND
+        lead_date IS NOT NULL THEN greatest(date_diff('day', lead_date, invoice_date), 0)::DOUBLE END AS days_to_order
+        FROM journeys"""),
+    "flag_prior_buyers": _with(MASTER_CTES, """SELECT phone, invoice_id, item_code,
+        phone IN (SELECT phone FROM prior) AS bought_before_window FROM journeys"""),
+    "classify_products": _with(MASTER_CTES, "SELECT phone, lead_row_id, invoice_id, item_code, product FROM master"),
+    "classify_product_groups": _with(MASTER_CTES, "SELECT phone, lead_row_id, invoice_id, item_code, product_group FROM master"),
+    "segment_journeys": _with(MASTER_CTES, "SELECT phone, lead_row_id, invoice_id, item_code, segment FROM master"),
+    "funnel_flags": _with(MASTER_CTES, """SELECT phone, lead_row_id, invoice_id, item_code, f1_inbox, f2_phone, f3_booked,
+        f4_ordered, walkin_order, lead_count FROM master"""),
+    "classify_channels": _with(STAGED_CTES, f"""SELECT row_id, {_CHANNEL.replace("txt", "(upper(coalesce(chat_page, '')) || ' | ' || upper(coalesce(source_n, '')))")} AS channel
+        FROM staged"""),
+    "stage_leads": _with(STAGED_CTES, """SELECT row_id, lead_id, phone, phone_kind, lead_date, customer_name,
+        source_n AS source, chat_page, product_group, interest, appointment_date_raw FROM staged"""),
+    "split_analysis_window": _with(REVENUE_CTES + "," + STAGED_CTES, """SELECT 'lead' AS kind, row_id::VARCHAR AS ref,
+        CASE WHEN lead_date >= DATE '2026-01-01' THEN 'in_window' ELSE 'dropped' END AS part FROM staged
+        UNION ALL SELECT 'line', invoice_id || '|' || item_code, CASE WHEN invoice_date >= DATE '2026-01-01' AND phone IS NOT NULL
+        THEN 'in_window' WHEN invoice_date >= DATE '2026-01-01' THEN 'in_window_no_phone' ELSE 'prior_history' END FROM lines"""),
+    "flag_entry_offers": _with(REVENUE_CTES, f"SELECT invoice_id, item_code, {_OFFER} AS is_entry_offer FROM lines"),
+    "normalize_labels": f"""WITH a AS (SELECT wrong, min("right") AS r FROM label_aliases GROUP BY wrong)
+        SELECT l.row_id, coalesce(a1.r, l.source) AS source, coalesce(a2.r, l.product_group_raw) AS product_group,
+          coalesce(a3.r, l.interaction_status) AS interaction_status, coalesce(a4.r, l.status) AS status
+        FROM lead_rows l LEFT JOIN a a1 ON a1.wrong = {_key("l.source")} LEFT JOIN a a2 ON a2.wrong = {_key("l.product_group_raw")}
+        LEFT JOIN a a3 ON a3.wrong = {_key("l.interaction_status")} LEFT JOIN a a4 ON a4.wrong = {_key("l.status")}""",
+    "monthly_ingest_log": _with(TRIAGE_CTES, f""", dl AS (SELECT *, {_date("invoice_time_raw")} AS d FROM loaded),
+        pi AS (SELECT file_name, dropped_at, strftime(d, '%Y-%m') AS month, NULLIF(k_inv, '') AS inv,
+                 arg_min({_amount("invoice_total_raw")}, line_no) AS total FROM dl WHERE d IS NOT NULL GROUP BY ALL),
+        pm AS (SELECT file_name, dropped_at, month, count(inv) AS invoices,
+                 coalesce(sum(total) FILTER (WHERE inv IS NOT NULL), 0) AS revenue FROM pi GROUP BY ALL)
+        SELECT month, arg_max(invoices, (dropped_at, file_name)) AS invoices, arg_max(revenue, (dropped_at, file_name)) AS revenue,
+          CAST(max(dropped_at) + INTERVAL 7 HOUR AS DATE) AS loaded_on, arg_max(file_name, (dropped_at, file_name)) AS file_name
+        FROM pm GROUP BY month"""),
+    "file_coverage_warnings": _with(TRIAGE_CTES, f""", dl AS (SELECT file_name, dropped_at, {_date("invoice_time_raw")} AS d
+          FROM loaded), s AS (SELECT file_name, dropped_at, min(d) lo, max(d) hi, list(DISTINCT strftime(d, '%Y-%m')) ms
+          FROM dl WHERE d IS NOT NULL GROUP BY ALL)
+        SELECT file_name, dropped_at, hi AS newest_date,
+          date_diff('day', hi, CAST(dropped_at + INTERVAL 7 HOUR AS DATE)) > 8 AS stale,
+          list_sort(list_filter([strftime(x, '%Y-%m') for x in generate_series(date_trunc('month', lo), date_trunc('month', hi),
+            INTERVAL 1 MONTH)], lambda m: NOT list_contains(ms, m))) AS empty_months FROM s"""),
+    "validate_submissions": VALIDATE_SQL.replace("SELECT row_id, phone, list_filter(",
+                                                 "SELECT row_id, phone, errors, len(errors) = 0 AS ok FROM (SELECT row_id, phone, list_filter(") + ")",
+    "diff_lead_versions": f"""WITH {STORED_CTE}
+        SELECT s.row_id, {_FP.format(p="t.")} AS checksum_before, {_FP.format(p="s.")} AS checksum_after,
+          list_filter([{", ".join(f"CASE WHEN coalesce(t.{c}, '') <> coalesce(s.{c}, '') THEN '{c}' END" for c in _LEAD_FIELDS)}],
+            lambda x: x IS NOT NULL) AS changed_fields
+        FROM lead_submissions s JOIN stored t ON t.lead_id = s.lead_id""",
+    "resolve_revisions": f"""WITH {STORED_CTE}
+        SELECT s.row_id, s.lead_id, CASE WHEN t.row_id IS NULL THEN 'APPEND'
+          WHEN trim(coalesce(s.base_checksum, '')) <> '' AND trim(s.base_checksum) <> {_FP.format(p="t.")} THEN 'CONFLICT'
+          WHEN coalesce(s.revision, 0) <= coalesce(t.revision, 0) THEN 'IGNORE' ELSE 'UPDATE' END AS action
+        FROM lead_submissions s LEFT JOIN stored t ON t.lead_id = s.lead_id WHERE trim(coalesce(s.lead_id, '')) <> ''""",
+    "audit_direct_edits": f"""SELECT row_id, CASE WHEN {_BLANK("lead_date_raw")} THEN '31/07/2026' ELSE lead_date_raw END AS lead_date_raw,
+        {_BLANK("lead_date_raw")} AS dated, {_BLANK("phone_raw")} AND (NOT {_BLANK("appointment_date_raw")} OR {_APPT("status")}) AS needs_phone
+        FROM lead_rows""",
+    "agent_work_queue": """SELECT row_id, agent_id, lead_id, upper(trim(coalesce(sync_status, ''))) AS sync_status
+        FROM lead_submissions WHERE CAST(created_at + INTERVAL 7 HOUR AS DATE) = DATE '2026-07-31'
+        OR CAST(updated_at + INTERVAL 7 HOUR AS DATE) = DATE '2026-07-31'
+        OR upper(trim(coalesce(sync_status, ''))) IN ('DRAFT', 'READY', 'ERROR', 'CONFLICT')""",
+    "contact_drop_ingest": "WITH " + _phone_map("cp", "SELECT phone_raw FROM chat_contacts") + f""",
+        c AS (SELECT c.*, cp.phone, try_strptime({_trim("c.loaded_on")}, '%d/%m/%Y')::DATE AS ld FROM chat_contacts c
+              LEFT JOIN cp ON c.phone_raw IS NOT DISTINCT FROM cp.phone_raw)
+        SELECT phone, row_id, customer_name, page, contact_date, ld AS loaded_on FROM c WHERE phone IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY phone ORDER BY ld IS NULL, ld, row_id) = 1""",
+    "backfill_phones": _with(STAGED_CTES + ",\n" + _phone_map("cp", "SELECT phone_raw FROM chat_contacts"), f""",
+        lk AS (SELECT row_id, NULLIF(lower(trim(regexp_replace(coalesce(customer_name, ''), '{_WS}+', ' ', 'g'))), '') AS k
+               FROM staged WHERE phone IS NULL),
+        ck AS (SELECT NULLIF(lower(trim(regexp_replace(coalesce(c.customer_name, ''), '{_WS}+', ' ', 'g'))), '') AS k, cp.phone
+               FROM chat_contacts c JOIN cp ON c.phone_raw IS NOT DISTINCT FROM cp.phone_raw WHERE cp.phone IS NOT NULL),
+        cc AS (SELECT k, count(*) n, min(phone) p FROM ck WHERE k IS NOT NULL GROUP BY k),
+        lc AS (SELECT k, count(*) n FROM lk WHERE k IS NOT NULL GROUP BY k)
+        SELECT lk.row_id, CASE WHEN lk.k IS NULL THEN 'no_name' WHEN lc.n > 1 THEN 'ambiguous_lead'
+          WHEN cc.n > 1 THEN 'ambiguous_contact' WHEN cc.n IS NULL THEN 'not_found' ELSE 'filled' END AS outcome,
+          CASE WHEN lk.k IS NOT NULL AND lc.n = 1 AND cc.n = 1 THEN cc.p END AS phone_backfilled
+        FROM lk LEFT JOIN lc USING (k) LEFT JOIN cc USING (k)"""),
+})
