@@ -20,22 +20,24 @@ _VN = r"^0[35789][0-9]{8}$|^02[0-9]{8,9}$"
 def with_phone(df: DataFrame, raw: str = "phone_raw", phone: str = "phone", kind: str = "phone_kind") -> DataFrame:
     """Add the phone key and its kind (vn, intl, invalid, empty) for a raw phone text column."""
     digits = F.regexp_replace(F.substring_index(F.col(raw).cast("string"), ".", 1), r"[^0-9]", "")
-    df = df.withColumn("_ph_digits", digits)
+    df = df.select("*", digits.alias("_ph_digits"))
     dd = F.col("_ph_digits")
-    df = df.withColumn("_ph_d", F.when(dd.startswith("00"), F.substring(dd, 3, 1 << 20)).otherwise(dd))
+    df = df.select("*", F.when(dd.startswith("00"), F.substring(dd, 3, 1 << 20)).otherwise(dd).alias("_ph_d"))
     d = F.col("_ph_d")
     c1 = F.when((F.length(d) == 11) & d.startswith("84"), F.concat(F.lit("0"), F.substring(d, 3, 1 << 20)))
     c2 = F.when(d.startswith("0"), d)
     c3 = F.when(F.length(d) == 9, F.concat(F.lit("0"), d))
-    df = df.withColumn("_ph_c1", c1).withColumn("_ph_c2", c2).withColumn("_ph_c3", c3)
-    vn = F.coalesce(*[F.when(F.col(c).rlike(_VN), F.col(c)) for c in ("_ph_c1", "_ph_c2", "_ph_c3")])
-    df = df.withColumn("_ph_vn", vn)
+    vn = F.coalesce(*[F.when(c.rlike(_VN), c) for c in (c1, c2, c3)])
+    df = df.select("*", vn.alias("_ph_vn"))
     is_empty = dd.isNull() | (dd == F.lit(""))
     intl = F.when(F.length(d).between(10, 15), F.concat(F.lit("+"), d))
-    df = df.withColumn(phone, F.when(is_empty, F.lit(None).cast("string")).otherwise(F.coalesce(F.col("_ph_vn"), intl)))
-    df = df.withColumn(kind, F.when(is_empty, F.lit("empty")).when(F.col("_ph_vn").isNotNull(), F.lit("vn"))
-                       .when(intl.isNotNull(), F.lit("intl")).otherwise(F.lit("invalid")))
-    return df.drop("_ph_digits", "_ph_d", "_ph_c1", "_ph_c2", "_ph_c3", "_ph_vn")
+    df = df.select(
+        "*",
+        F.when(is_empty, F.lit(None).cast("string")).otherwise(F.coalesce(F.col("_ph_vn"), intl)).alias(phone),
+        F.when(is_empty, F.lit("empty")).when(F.col("_ph_vn").isNotNull(), F.lit("vn"))
+        .when(intl.isNotNull(), F.lit("intl")).otherwise(F.lit("invalid")).alias(kind),
+    )
+    return df.drop("_ph_digits", "_ph_d", "_ph_vn")
 
 
 def kind_of_key(phone: Column) -> Column:

@@ -66,29 +66,39 @@ def validate(subs: DataFrame, catalog: DataFrame) -> DataFrame:
         cmap = cat.groupBy("field").agg(F.collect_set("_ckey").alias("_keys")).agg(
             F.map_from_entries(F.collect_list(F.struct("field", "_keys"))).alias("_cmap"))
         df = attach_row(df, cmap)
+        ins = []
         for col, field in CATALOG_FIELDS:
             keys = F.coalesce(F.try_element_at(F.col("_cmap"), F.lit(field)), F.array().cast("array<string>"))
-            df = df.withColumn(f"_in_{col}", F.when(F.array_contains(keys, label_key(F.col(col))), F.lit(True)))
-        df = df.drop("_cmap")
+            ins.append(F.when(F.array_contains(keys, label_key(F.col(col))), F.lit(True)).alias(f"_in_{col}"))
+        df = df.select("*", *ins).drop("_cmap")
     else:
         for col, field in CATALOG_FIELDS:
             hit = cat.filter(F.col("field") == field).select(F.col("_ckey").alias(f"_cat_{col}")).withColumn(
                 f"_in_{col}", F.lit(True))
             df = df.withColumn(f"_key_{col}", label_key(F.col(col))).join(
                 hit, F.col(f"_key_{col}") == F.col(f"_cat_{col}"), "left").drop(f"_cat_{col}", f"_key_{col}")
+    # Stage the shared tests as columns so the error list refers to them instead of copying them.
+    df = df.select(
+        "*",
+        not_blank(F.col("no_phone_reason")).alias("_reason"),
+        parse_iso_date(utrim(F.col("lead_date_raw"))).alias("lead_day"),
+        parse_iso_date(utrim(F.col("appointment_date_raw"))).alias("_appt_iso"),
+        (not_blank(F.col("appointment_date_raw")) | not_blank(F.col("appointment_time"))
+         | has_appointment_status(F.col("interaction_status"), F.col("status"))).alias("_has_appt"),
+        utrim(F.coalesce(F.col("appointment_time"), F.lit(""))).rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]$").alias("_time_ok"),
+        not_blank(F.col("phone_raw")).alias("_typed_phone"),
+        *[blank(F.col(c)).alias(f"_blank_{c}") for c in REQUIRED_FIELDS],
+        *[not_blank(F.col(c)).alias(f"_filled_{c}") for c, _ in CATALOG_FIELDS],
+    )
     phone = F.col("phone")
-    reason = not_blank(F.col("no_phone_reason"))
-    lead_iso = parse_iso_date(utrim(F.col("lead_date_raw")))
-    appt_iso = parse_iso_date(utrim(F.col("appointment_date_raw")))
-    has_appt = (not_blank(F.col("appointment_date_raw")) | not_blank(F.col("appointment_time"))
-                | has_appointment_status(F.col("interaction_status"), F.col("status")))
-    time_ok = utrim(F.coalesce(F.col("appointment_time"), F.lit(""))).rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]$")
-    checks = [F.when(blank(F.col(c)), F.lit(f"REQUIRED:{c}")) for c in REQUIRED_FIELDS]
+    reason = F.col("_reason")
+    lead_iso, appt_iso, has_appt, time_ok = F.col("lead_day"), F.col("_appt_iso"), F.col("_has_appt"), F.col("_time_ok")
+    checks = [F.when(F.col(f"_blank_{c}"), F.lit(f"REQUIRED:{c}")) for c in REQUIRED_FIELDS]
     checks.append(
-        F.when(not_blank(F.col("phone_raw")) & phone.isNull(), F.lit("PHONE_INVALID:phone_raw"))
+        F.when(F.col("_typed_phone") & phone.isNull(), F.lit("PHONE_INVALID:phone_raw"))
         .when(phone.isNotNull() & reason, F.lit("PHONE_REASON_CONFLICT:no_phone_reason"))
         .when(phone.isNull() & ~reason, F.lit("PHONE_OR_REASON_REQUIRED:phone_raw")))
-    checks += [F.when(not_blank(F.col(c)) & F.col(f"_in_{c}").isNull(), F.lit(f"CATALOG_MISMATCH:{c}"))
+    checks += [F.when(F.col(f"_filled_{c}") & F.col(f"_in_{c}").isNull(), F.lit(f"CATALOG_MISMATCH:{c}"))
                for c, _ in CATALOG_FIELDS]
     checks.append(F.when(lead_iso.isNull(), F.lit("LEAD_DATE_INVALID:lead_date_raw")))
     checks.append(F.when(has_appt & phone.isNull(), F.lit("PHONE_REQUIRED_FOR_APPOINTMENT:phone_raw")))
@@ -96,8 +106,11 @@ def validate(subs: DataFrame, catalog: DataFrame) -> DataFrame:
                   .when(has_appt & lead_iso.isNotNull() & (appt_iso < lead_iso),
                         F.lit("APPOINTMENT_BEFORE_LEAD:appointment_date_raw")))
     checks.append(F.when(has_appt & ~time_ok, F.lit("APPOINTMENT_TIME_REQUIRED:appointment_time")))
-    df = df.withColumn("errors", F.array_compact(F.array(*checks))).withColumn("lead_day", lead_iso)
-    return df.withColumn("ok", F.size("errors") == 0).drop(*[f"_in_{c}" for c, _ in CATALOG_FIELDS], "_phone_kind")
+    df = df.withColumn("errors", F.array_compact(F.array(*checks)))
+    temps = ["_reason", "_appt_iso", "_has_appt", "_time_ok", "_typed_phone", "_phone_kind"]
+    temps += [f"_blank_{c}" for c in REQUIRED_FIELDS] + [f"_filled_{c}" for c, _ in CATALOG_FIELDS]
+    temps += [f"_in_{c}" for c, _ in CATALOG_FIELDS]
+    return df.withColumn("ok", F.size("errors") == 0).drop(*temps)
 
 
 # ---------------------------------------------------------------- duplicates

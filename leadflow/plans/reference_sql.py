@@ -635,3 +635,52 @@ REFERENCE_SQL.update({
           CASE WHEN lk.k IS NOT NULL AND lc.n = 1 AND cc.n = 1 THEN cc.p END AS phone_backfilled
         FROM lk LEFT JOIN lc USING (k) LEFT JOIN cc USING (k)"""),
 })
+
+REFERENCE_SQL.update({
+    "funnel_daily": _with(MASTER_CTES, """, a AS (SELECT lead_date AS day, channel, sum(f1_inbox) l, sum(f2_phone) p,
+          sum(f3_booked) b, sum(f4_ordered) o FROM master WHERE lead_date IS NOT NULL GROUP BY 1, 2),
+        i AS (SELECT DISTINCT invoice_date AS day, channel FROM master WHERE invoice_date IS NOT NULL),
+        f AS (SELECT coalesce(a.day, i.day) AS day, coalesce(a.channel, i.channel) AS channel, coalesce(l, 0) l,
+          coalesce(p, 0) p, coalesce(b, 0) b, coalesce(o, 0) o FROM a FULL OUTER JOIN i ON a.day = i.day AND a.channel = i.channel)
+        SELECT day, channel, 'Có Inbox' AS stage, 1 AS stage_order, l AS people FROM f
+        UNION ALL SELECT day, channel, 'Có SĐT', 2, p FROM f UNION ALL SELECT day, channel, 'Có Đặt Lịch', 3, b FROM f
+        UNION ALL SELECT day, channel, 'Có Ra Đơn', 4, o FROM f"""),
+    "infer_appointment_years": _with(STAGED_CTES.replace(f"WHERE {_ANY_FILLED}", "WHERE true"),
+                                     """, src AS (SELECT row_id, lead_date, appointment_date_raw FROM staged
+          WHERE """ + _trim("coalesce(appointment_date_raw, '')") + """ <> '')
+        SELECT row_id, CASE WHEN regexp_full_match(""" + _trim("appointment_date_raw") + f""", '{_DM}') THEN (CASE
+            WHEN lead_date IS NULL THEN NULL
+            WHEN try_strptime(year(lead_date)::VARCHAR || '-' || regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 2)
+              || '-' || regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 1), '%Y-%m-%d') IS NULL THEN NULL
+            WHEN try_strptime(year(lead_date)::VARCHAR || '-' || regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 2)
+              || '-' || regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 1), '%Y-%m-%d')::DATE < lead_date
+            THEN try_strptime((year(lead_date) + 1)::VARCHAR || '-' || regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 2)
+              || '-' || regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 1), '%Y-%m-%d')::DATE
+            ELSE try_strptime(year(lead_date)::VARCHAR || '-' || regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 2)
+              || '-' || regexp_extract({_trim("appointment_date_raw")}, '^{_DM}', 1), '%Y-%m-%d')::DATE END)
+          ELSE {_date("appointment_date_raw")} END AS appointment_date FROM src"""),
+    "dq_run_health": """WITH last AS (SELECT max(run_at) AS r FROM dq_history),
+        runs AS (SELECT h.* FROM dq_history h, last WHERE h.run_at = last.r),
+        t AS (SELECT max(CASE WHEN check_name = 'run_time' THEN TRY_CAST(value AS TIMESTAMPTZ) END) AS last_run,
+                list_sort(list_distinct(list(check_name) FILTER (WHERE status = 'FAIL'))) AS failed FROM runs)
+        SELECT CASE WHEN last_run IS NULL THEN 'NO_RUN_TIME'
+            WHEN epoch(TIMESTAMPTZ '2026-07-31 08:00:00+07:00') - epoch(last_run) > 26 * 3600 THEN 'STALE'
+            WHEN len(coalesce(failed, [])) > 0 THEN 'FAILED' ELSE 'OK' END AS status,
+          (epoch(TIMESTAMPTZ '2026-07-31 08:00:00+07:00') - epoch(last_run)) / 3600.0 AS hours_since FROM t""",
+    "append_contacts": "WITH " + _phone_map("cp", "SELECT phone_raw FROM chat_contacts") + f""",
+        c AS (SELECT c.row_id, cp.phone, try_strptime({_trim("c.loaded_on")}, '%d/%m/%Y')::DATE AS ld FROM chat_contacts c
+              LEFT JOIN cp ON c.phone_raw IS NOT DISTINCT FROM cp.phone_raw),
+        firsts AS (SELECT * FROM c WHERE phone IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY phone ORDER BY ld IS NULL, ld, row_id) = 1)
+        SELECT b.ld AS loaded_on, (SELECT count(*) FROM firsts f WHERE f.ld IS NOT DISTINCT FROM b.ld) AS added,
+          count(b.phone) - (SELECT count(*) FROM firsts f WHERE f.ld IS NOT DISTINCT FROM b.ld) AS skipped
+        FROM c b GROUP BY b.ld""",
+    "agent_roster": """WITH reg AS (SELECT agent_id, agent, upper(trim(coalesce(active, ''))) = 'TRUE' AS active, true AS registered
+          FROM sales_agents WHERE trim(coalesce(agent_id, '')) <> ''),
+        names AS (SELECT DISTINCT trim(n) AS agent FROM lead_rows, unnest(string_split(agent, ',')) t(n) WHERE trim(n) <> ''),
+        slugs AS (SELECT agent, regexp_replace(regexp_replace(replace(strip_accents(lower(agent)), 'đ', 'd'), '[^a-z0-9]+', '_', 'g'),
+          '^_+|_+$', '', 'g') AS agent_id FROM names)
+        SELECT agent_id, agent, active, registered FROM reg
+        UNION ALL SELECT agent_id, min(agent), false, false FROM slugs WHERE agent_id <> ''
+          AND agent_id NOT IN (SELECT agent_id FROM reg) GROUP BY agent_id""",
+})

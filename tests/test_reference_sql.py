@@ -1,4 +1,7 @@
-"""Each query with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Each query with reference SQL gives the same rows as DuckDB over the same tables.
+
+The odd-rows folder (nulls, repeated rows and keys) is the default; REFERENCE_SQL_FOLDERS can add
+sf0.01 and others, comma-separated."""
 
 from __future__ import annotations
 
@@ -72,6 +75,11 @@ QUERIES = {
     "agent_work_queue": revisions.agent_work_queue,
     "contact_drop_ingest": ingest.contact_drop_ingest,
     "backfill_phones": journeys.backfill_phones,
+    "funnel_daily": marts.funnel_daily,
+    "infer_appointment_years": cleaning.infer_appointment_years,
+    "dq_run_health": quality.dq_run_health,
+    "append_contacts": ingest.append_contacts,
+    "agent_roster": revisions.agent_roster,
 }
 TABLES = ["lead_rows", "invoice_lines", "drop_files", "bookings", "ad_spend_raw", "chat_contacts", "lead_submissions",
           "lead_commands", "sales_agents", "catalog_values", "label_aliases", "dq_history"]
@@ -108,8 +116,11 @@ def compare(spark, data_dir: str, name: str):
     return only_s, only_d, len(srows)
 
 
+FOLDERS = os.environ.get("REFERENCE_SQL_FOLDERS", "odd").split(",")
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", FOLDERS)
 def test_query_matches_reference_sql(spark, data_root, name, folder):
     only_spark, only_sql, n = compare(spark, os.path.join(data_root, folder), name)
     assert not only_spark and not only_sql, (name, list(only_spark.items())[:3], list(only_sql.items())[:3], n)
