@@ -6,55 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import contacts as C
 from leadflow.operators import invoices as I
-from leadflow.plans.workspace import Workspace
+from leadflow.plans.workspace import workspace_for
 
 
 def triage_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dropped file: loaded, duplicate, skipped or error, with a reason."""
-    return Workspace(spark, data_dir).triage.select("file_name", "dropped_at", "status", "reason", "lines")
+    return workspace_for(spark, data_dir).triage.select("file_name", "dropped_at", "status", "reason", "lines")
 
 
 def append_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loaded drop: lines added to the append-only store and lines skipped."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return I.append_report(w.triage, w.loaded_lines, w.invoice_store)
 
 
 def monthly_ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One log row per invoice month, as last reported by a loaded file."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return I.monthly_ingest_log(w.month_totals, w.s)
 
 
 def file_coverage_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loaded drop: stale newest invoice and empty months inside its span."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return I.file_coverage_warnings(w.loaded_lines, w.s)
 
 
 def quiet_day_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of quiet days inside each loaded drop's span."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return I.quiet_day_runs(w.loaded_lines, w.s)
 
 
 def volume_drop_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loaded drop: latest month's invoices against the recent log mean."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return I.volume_drop_alert(w.loaded_lines, w.month_totals, w.s)
 
 
 def invoice_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice store after all drops: one row per (invoice, item) key, first line wins."""
-    return Workspace(spark, data_dir).invoice_store.select(*I.STORE_COLS)
+    return workspace_for(spark, data_dir).invoice_store.select(*I.STORE_COLS)
 
 
 def append_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per weekly contact batch: phones added and usable rows skipped."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return C.append_contacts_report(w.raw("chat_contacts"), w.contact_store)
 
 
 def contact_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact store: one row per usable phone, first row wins."""
-    return Workspace(spark, data_dir).contact_store
+    return workspace_for(spark, data_dir).contact_store

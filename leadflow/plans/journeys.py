@@ -8,36 +8,36 @@ from pyspark.sql import functions as F
 from leadflow.operators import contacts as C
 from leadflow.operators import journeys as J
 from leadflow.operators import marts as M
-from leadflow.plans.workspace import Workspace
+from leadflow.plans.workspace import workspace_for
 
 
 def allocate_invoice_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored invoice lines with phone, date and revenue placed once per invoice."""
-    return Workspace(spark, data_dir).revenue_lines.select(
+    return workspace_for(spark, data_dir).revenue_lines.select(
         "invoice_id", "item_code", "phone", "customer_id", "invoice_date", "item_name", "revenue")
 
 
 def first_touch_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phone's earliest in-window lead."""
-    return Workspace(spark, data_dir).first_touch.select(
+    return workspace_for(spark, data_dir).first_touch.select(
         "phone", "row_id", "lead_date", "source", "chat_page", "interest", "product_group")
 
 
 def first_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per phone that ever booked, its earliest readable appointment date."""
-    return Workspace(spark, data_dir).appointments
+    return workspace_for(spark, data_dir).appointments
 
 
 def join_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-touch leads, appointments and in-window lines joined on the phone."""
-    return Workspace(spark, data_dir).journeys.select(
+    return workspace_for(spark, data_dir).journeys.select(
         "phone", "lead_row_id", "lead_date", "appointment_date", "invoice_id", "item_code", "invoice_date",
         "revenue", "has_lead", "has_appointment", "has_invoice")
 
 
 def days_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from lead to purchase per journey row (negative clamped to 0, null without both dates)."""
-    j = Workspace(spark, data_dir).journeys
+    j = workspace_for(spark, data_dir).journeys
     d = F.when(F.col("invoice_date").isNotNull() & F.col("lead_date").isNotNull(),
                J.days_to_order(F.col("invoice_date"), F.col("lead_date")))
     return j.select("phone", "invoice_id", "item_code", d.alias("days_to_order"))
@@ -45,7 +45,7 @@ def days_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_prior_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journey rows whose phone bought before the analysis window."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     prior = J.prior_buyers(w.revenue_lines, w.s).withColumn("_p", F.lit(True))
     return w.journeys.join(prior, "phone", "left").select(
         "phone", "invoice_id", "item_code",
@@ -54,34 +54,34 @@ def flag_prior_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journey table every mart and check reads."""
-    return J.publishable_master(Workspace(spark, data_dir).master)
+    return J.publishable_master(workspace_for(spark, data_dir).master)
 
 
 def funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Additive funnel flags per journey row."""
-    return Workspace(spark, data_dir).master.select(
+    return workspace_for(spark, data_dir).master.select(
         "phone", "lead_row_id", "invoice_id", "item_code", "f1_inbox", "f2_phone", "f3_booked", "f4_ordered",
         "walkin_order", "lead_count")
 
 
 def clv_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low, mid and high lifetime-value thirds by exact rank."""
-    return M.clv_tiers(Workspace(spark, data_dir).customers)
+    return M.clv_tiers(workspace_for(spark, data_dir).customers)
 
 
 def backfill_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of filling each phone-less lead from chat contacts by unique exact name."""
-    return Workspace(spark, data_dir).backfill
+    return workspace_for(spark, data_dir).backfill
 
 
 def backfill_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of a phone backfill run."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return C.backfill_stats(w.staged_leads, w.raw("chat_contacts"), w.backfill)
 
 
 def backfilled_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journey table rebuilt after the phone backfill (bookings follow the filled phone)."""
-    return Workspace(spark, data_dir).backfilled_master.select(
+    return workspace_for(spark, data_dir).backfilled_master.select(
         "phone", "lead_row_id", "invoice_id", "item_code", "segment", "channel", "revenue", "f1_inbox", "f2_phone",
         "f3_booked", "f4_ordered")

@@ -5,73 +5,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import marts as M
-from leadflow.plans.workspace import Workspace
+from leadflow.plans.workspace import workspace_for
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paying phone over all history."""
-    return Workspace(spark, data_dir).customers
+    return workspace_for(spark, data_dir).customers
 
 
 def entry_offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry-offer buyers with cross-sell and upsell follow-up."""
-    return Workspace(spark, data_dir).offers
+    return workspace_for(spark, data_dir).offers
 
 
 def daily_channel_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily funnel counts by lead day and revenue by invoice day, per channel."""
-    return Workspace(spark, data_dir).daily
+    return workspace_for(spark, data_dir).daily
 
 
 def funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily facts reshaped to one row per funnel stage."""
-    return M.funnel_daily(Workspace(spark, data_dir).daily)
+    return M.funnel_daily(workspace_for(spark, data_dir).daily)
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lead month and channel: funnel, revenue, spend and efficiency ratios."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return M.channel_performance(w.master, w.ad_spend, w.customers)
 
 
 def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and per-channel KPI rows."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return M.kpi_scorecard(w.master, w.ad_spend, w.customers, w.offers)
 
 
 def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four funnel stages with conversion."""
-    return M.funnel_conversion(Workspace(spark, data_dir).master)
+    return M.funnel_conversion(workspace_for(spark, data_dir).master)
 
 
 def clv_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels ranked by the lifetime value of their customers."""
-    return M.clv_by_channel(Workspace(spark, data_dir).customers)
+    return M.clv_by_channel(workspace_for(spark, data_dir).customers)
 
 
 def entry_offer_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry-offer outcomes per offered service."""
-    return M.entry_offer_by_service(Workspace(spark, data_dir).offers)
+    return M.entry_offer_by_service(workspace_for(spark, data_dir).offers)
 
 
 def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and share per channel and per segment."""
-    return M.revenue_attribution(Workspace(spark, data_dir).master)
+    return M.revenue_attribution(workspace_for(spark, data_dir).master)
 
 
 def revenue_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-window, attributed, lifetime and closed-month revenue side by side."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return M.revenue_scopes(w.master, w.customers, w.revenue_lines, w.s)
 
 
 def product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads, buyers and revenue per product class."""
-    return M.product_demand(Workspace(spark, data_dir).master)
+    return M.product_demand(workspace_for(spark, data_dir).master)
 
 
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """CLV by first-purchase month and offer upsell by offer month."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return M.cohort_summary(w.customers, w.offers, w.s)

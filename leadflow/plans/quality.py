@@ -5,87 +5,87 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import quality as Q
-from leadflow.plans.workspace import Workspace
+from leadflow.plans.workspace import Workspace, workspace_for
 
 
 def dq_source_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fail when the lead sheet or the revenue lines are empty."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return Q.dq_source_presence(w.staged_leads, w.revenue_lines)
 
 
 def dq_lead_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn on out-of-range, unreadable and pre-window lead dates."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return Q.dq_lead_dates(w.dated_leads, w.s)
 
 
 def dq_appointment_before_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of appointments dated before their lead (day-month flips)."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return Q.dq_appointment_before_lead(w.dated_leads, w.s)
 
 
 def dq_fix_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead rows staff must fix, with the reason."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return Q.dq_fix_list(w.dated_leads, w.s)
 
 
 def dq_day_month_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months whose leads all fall on days 1-12."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return Q.dq_day_month_swap(w.staged_leads, w.s)
 
 
 def dq_phone_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable lead phones and the share of usable ones."""
-    return Q.dq_phone_quality(Workspace(spark, data_dir).staged_leads)
+    return Q.dq_phone_quality(workspace_for(spark, data_dir).staged_leads)
 
 
 def dq_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months without invoices between the first and last invoice."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return Q.dq_missing_months(w.revenue_lines, w.s)
 
 
 def dq_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age of the newest invoice against the run date."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return Q.dq_freshness(w.revenue_lines, w.s)
 
 
 def dq_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices and revenue conserved from revenue lines into the master."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return Q.dq_conservation(w.revenue_lines, w.master, w.s)
 
 
 def dq_funnel_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """No phone counted twice in a stage; stages narrow."""
-    return Q.dq_funnel_integrity(Workspace(spark, data_dir).master)
+    return Q.dq_funnel_integrity(workspace_for(spark, data_dir).master)
 
 
 def dq_segment_exhaustive(spark: SparkSession, data_dir: str) -> DataFrame:
     """No master row falls into the fallback segment."""
-    return Q.dq_segment_exhaustive(Workspace(spark, data_dir).master)
+    return Q.dq_segment_exhaustive(workspace_for(spark, data_dir).master)
 
 
 def dq_source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of typed lead sources that are known spellings."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return Q.dq_source_catalog(w.raw("lead_rows"), w.raw("label_aliases"), w.s)
 
 
 def dq_spend_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing spend, unknown spend channels, lead months without spend."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return Q.dq_spend_coverage(w.ad_spend, w.raw("catalog_values"), w.master)
 
 
 def dq_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead count and closed-month revenue against the previous run."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return Q.dq_drift(w.staged_leads, w.revenue_lines, w.raw("dq_history"), w.s)
 
 
@@ -116,11 +116,11 @@ def run_instant(w: Workspace) -> str:
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All checks of a run behind a run-time row, numbered in fixed order."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return Q.dq_report(all_checks(w), run_instant(w))
 
 
 def dq_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watchdog over the DQ history."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return Q.dq_run_health(w.raw("dq_history"), w.s)

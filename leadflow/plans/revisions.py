@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import revisions as R
-from leadflow.plans.workspace import Workspace
+from leadflow.plans.workspace import Workspace, workspace_for
 from leadflow.settings import LEAD_FIELDS
 
 SNAPSHOT_COLUMNS = ("row_id", "lead_id", "lead_date_raw", "customer_name", "phone_raw", "source", "status",
@@ -42,22 +42,30 @@ class LeadSync:
         return R.agent_roster(self.w.raw("lead_rows"), self.w.raw("sales_agents"))
 
 
+def lead_sync(spark: SparkSession, data_dir: str) -> LeadSync:
+    """The merge over this data folder, shared by every report of the same input snapshot."""
+    w = workspace_for(spark, data_dir)
+    if "_lead_sync" not in w.__dict__:
+        w.__dict__["_lead_sync"] = LeadSync(w)
+    return w.__dict__["_lead_sync"]
+
+
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submission with its phone key, all validation errors and ok."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return R.validate(w.raw("lead_submissions"), w.raw("catalog_values")).select("row_id", "phone", "errors", "ok")
 
 
 def detect_duplicate_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge candidates whose phone already has a lead that day under another id."""
-    sync = LeadSync(Workspace(spark, data_dir))
+    sync = lead_sync(spark, data_dir)
     d = sync.decisions.filter("_winner AND ok AND phone IS NOT NULL AND lead_day IS NOT NULL")
     return d.select("row_id", "duplicate_of", "rejected")
 
 
 def diff_lead_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and submitted fingerprints of a lead, and the business fields that changed."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     d = R.with_stored(w.raw("lead_submissions"), R.stored_rows(w.raw("lead_rows"))).filter(
         F.col("s_row_id").isNotNull())
     return d.select("row_id", F.col("s_checksum").alias("checksum_before"), R.fingerprint().alias("checksum_after"),
@@ -66,7 +74,7 @@ def diff_lead_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append, update, ignore or conflict for each submitted revision."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     subs = w.raw("lead_submissions").filter(R.not_blank(F.col("lead_id")))
     d = R.with_stored(subs, R.stored_rows(w.raw("lead_rows")))
     return d.select("row_id", "lead_id", R.action_expr().alias("action"))
@@ -74,63 +82,63 @@ def resolve_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_lead_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new lead snapshot after merging ready revisions of active agents."""
-    return LeadSync(Workspace(spark, data_dir)).snapshot.select(*SNAPSHOT_COLUMNS)
+    return lead_sync(spark, data_dir).snapshot.select(*SNAPSHOT_COLUMNS)
 
 
 def revision_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends, updates and ignores of a merge with changed fields, images and checksums."""
-    return R.audit_log(LeadSync(Workspace(spark, data_dir)).decisions)
+    return R.audit_log(lead_sync(spark, data_dir).decisions)
 
 
 def error_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open or resolved ledger rows for errors, rejected duplicates and conflicts."""
-    return LeadSync(Workspace(spark, data_dir)).ledger
+    return lead_sync(spark, data_dir).ledger
 
 
 def submit_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft and error rows moved to ready (revision bumped) or kept in error with their codes."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return R.submit_drafts(w.raw("lead_submissions"), w.staged_leads, w.raw("catalog_values"), w.raw("label_aliases"))
 
 
 def apply_lead_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final state and applied/rejected counts of form commands per lead."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return R.apply_lead_commands(w.raw("lead_commands"), w.raw("lead_submissions"))
 
 
 def resolve_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conflicting rows settled by the agent's latest choice."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return R.resolve_conflicts(w.raw("lead_submissions"), w.raw("lead_rows"), w.raw("lead_commands"))
 
 
 def agent_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows needing an agent's attention today."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return R.agent_work_queue(w.raw("lead_submissions"), w.s)
 
 
 def audit_direct_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edit guards as a table pass: date undated rows, flag bookings without a phone."""
-    w = Workspace(spark, data_dir)
+    w = workspace_for(spark, data_dir)
     return R.audit_direct_edits(w.raw("lead_rows"), w.s)
 
 
 def agent_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered agents plus unknown names typed on leads."""
-    return LeadSync(Workspace(spark, data_dir)).roster
+    return lead_sync(spark, data_dir).roster
 
 
 def agent_sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active agent: revisions processed and failed in a merge, and the last sync."""
-    sync = LeadSync(Workspace(spark, data_dir))
+    sync = lead_sync(spark, data_dir)
     return R.agent_sync_status(sync.roster, sync.decisions, sync.ledger)
 
 
 def lead_revision_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lead sync job's new snapshot (side outputs are written by ``jobs.run_lead_sync``)."""
-    return LeadSync(Workspace(spark, data_dir)).snapshot.select(
+    return lead_sync(spark, data_dir).snapshot.select(
         "row_id", "lead_id", "customer_name", "phone_raw", "status", "revision", "agent_id")
 
 

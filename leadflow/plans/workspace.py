@@ -24,6 +24,27 @@ from leadflow.settings import DEFAULT_SETTINGS, Settings
 from leadflow.sources.tables import read_table
 
 
+def input_snapshot(spark: SparkSession, data_dir: str) -> tuple:
+    """Names, sizes and modification times of the files in a data folder (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple(sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(path)))
+
+
+_WORKSPACES: dict[tuple, "Workspace"] = {}
+
+
+def workspace_for(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> "Workspace":
+    """The session's workspace for this input snapshot: shared tables are built and written once,
+    and every report over the same unchanged inputs reads them. Changed inputs get a new one."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), settings, input_snapshot(spark, data_dir))
+    w = _WORKSPACES.get(key)
+    if w is None:
+        w = _WORKSPACES[key] = Workspace(spark, data_dir, settings)
+    return w
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS,
                  materialize_shared: bool = True):
@@ -62,11 +83,11 @@ class Workspace:
     def contents(self) -> DataFrame:
         """Distinct content rows of the dropped files; one DataFrame shared by triage and loading
         so both read the same exchange."""
-        return I.file_contents(self.raw("invoice_lines"))
+        return self._shared(I.file_contents(self.raw("invoice_lines")), "contents")
 
     @cached_property
     def triage(self) -> DataFrame:
-        return I.triage_drop_files(self.raw("drop_files"), self.contents)
+        return self._shared(I.triage_drop_files(self.raw("drop_files"), self.contents), "triage")
 
     @cached_property
     def loaded_lines(self) -> DataFrame:
