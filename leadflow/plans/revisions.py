@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators import revisions as R
 from leadflow.plans.workspace import Workspace, workspace_for
-from leadflow.settings import LEAD_FIELDS
+from leadflow.session import work_path
 
 SNAPSHOT_COLUMNS = ("row_id", "lead_id", "lead_date_raw", "customer_name", "phone_raw", "source", "status",
                     "appointment_date_raw", "appointment_time", "notes", "revision", "batch_id", "agent_id")
@@ -137,9 +138,47 @@ def agent_sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lead_revision_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lead sync job's new snapshot (side outputs are written by ``jobs.run_lead_sync``)."""
-    return lead_sync(spark, data_dir).snapshot.select(
+    """Run the lead sync job into the shared work folder and return its new snapshot."""
+    out = work_path(spark, "leadflow-lead-sync", uuid.uuid4().hex)
+    return run_lead_sync(spark, data_dir, out, "all").select(
         "row_id", "lead_id", "customer_name", "phone_raw", "status", "revision", "agent_id")
 
 
-__all__ = ["LEAD_FIELDS", "LeadSync"]
+
+class SyncLockError(RuntimeError):
+    """Another lead sync holds the lock."""
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def run_lead_sync(spark: SparkSession, data_dir: str, out_root: str, batch_id: str) -> DataFrame:
+    """The lead sync job: one merge written under ``out_root``, keyed by ``batch_id``.
+
+    * ``snapshots/<batch_id>``: the new lead table, a new path, so the snapshot being read is
+      never overwritten;
+    * ``acks/batch_id=…``: what each sender row becomes (status, synced revision, checksum, error);
+    * ``audit_log/batch_id=…``, ``error_ledger/batch_id=…``, ``agent_status/batch_id=…``.
+
+    Every output of a batch is overwritten as a whole, so a rerun after a stop gives the same
+    tables. A lock file created atomically keeps to one writer at a time.
+    """
+    root = out_root.rstrip("/")
+    lock, fs = _fs(spark, f"{root}/_lock")
+    if not fs.createNewFile(lock):
+        raise SyncLockError(f"a lead sync is already running under {root}")
+    try:
+        sync = lead_sync(spark, data_dir)
+        d = sync.decisions
+        sync.snapshot.write.mode("overwrite").parquet(f"{root}/snapshots/{batch_id}")
+        R.acknowledgements(d).write.mode("overwrite").parquet(f"{root}/acks/batch_id={batch_id}")
+        R.audit_log(d).write.mode("overwrite").parquet(f"{root}/audit_log/batch_id={batch_id}")
+        sync.ledger.write.mode("overwrite").parquet(f"{root}/error_ledger/batch_id={batch_id}")
+        R.agent_sync_status(sync.roster, d, sync.ledger).write.mode("overwrite").parquet(
+            f"{root}/agent_status/batch_id={batch_id}")
+        return spark.read.parquet(f"{root}/snapshots/{batch_id}")
+    finally:
+        fs.delete(lock, False)
