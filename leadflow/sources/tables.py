@@ -6,6 +6,7 @@ optional column is added as a typed null, and extra columns pass through untouch
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,8 +78,22 @@ CONTRACTS: dict[str, TableContract] = {
 }
 
 
+def repair_status_columns(df: DataFrame, name: str = "status", third: str = "agent") -> DataFrame:
+    """Old lead sheets carry three columns with the same status header. A CSV read names them
+    ``status<i>`` by position; the first is dropped, the second is the status, the third the agent."""
+    pattern = re.compile(rf"^{re.escape(name)}(\d+)$")
+    dupes = sorted((int(m.group(1)), c) for c in df.columns if (m := pattern.match(c)))
+    if len(dupes) != 3 or name in df.columns:
+        return df
+    (_, first), (_, second), (_, last) = dupes
+    out = df.drop(first).withColumnRenamed(second, name)
+    return out.withColumnRenamed(last, third) if third not in df.columns else out.drop(last)
+
+
 def conform(df: DataFrame, contract: TableContract) -> DataFrame:
     """Check required headers, add missing optional ones as typed nulls, keep extras."""
+    if contract.name == "lead_rows":
+        df = repair_status_columns(df)
     cols = set(df.columns)
     missing = [c for c in contract.required if c not in cols]
     if missing:

@@ -120,3 +120,26 @@ def test_header_contract(spark):
 def test_funnel_daily_needs_columns(spark):
     with pytest.raises(ValueError):
         M.funnel_daily(spark.createDataFrame([(dt.date(2026, 1, 1), "Zalo", 1)], "day date, channel string, leads long"))
+
+
+def test_csv_scan_and_status_repair(spark, tmp_path):
+    from leadflow.sources.csv import scan_raw_csv
+
+    # A made-up two-row export with three same-named status columns and one blank row.
+    fields = [f for f in LEAD_FIELDS if f not in ("status", "agent")]
+    header = ["row_id"] + fields + ["status", "status", "status"]
+    rows = [["1"] + ["x"] * len(fields) + ["old", "ĐẶT HẸN", "Ngọc Trâm"],
+            [""] * len(header),
+            ["2"] + [""] * len(fields) + ["", "GẤP", ""]]
+    path = tmp_path / "leads.csv"
+    path.write_text("\n".join(",".join(r) for r in [header] + rows) + "\n", encoding="utf-8")
+    df = scan_raw_csv(spark, [str(path)], CONTRACTS["lead_rows"])
+    got = sorted((r["row_id"], r["status"], r["agent"]) for r in df.collect())
+    assert got == [("1", "ĐẶT HẸN", "Ngọc Trâm"), ("2", "GẤP", None)]
+
+
+def test_absent_optional_source_is_empty(spark):
+    from leadflow.sources.csv import scan_raw_csv
+
+    df = scan_raw_csv(spark, None, CONTRACTS["ad_spend_raw"])
+    assert df.count() == 0 and {"month_raw", "channel", "spend_raw", "ad_id"} <= set(df.columns)
