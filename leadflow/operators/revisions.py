@@ -162,9 +162,11 @@ def detect_duplicates(cands: DataFrame, existing: DataFrame, against_candidates:
 
 def stored_rows(leads: DataFrame) -> DataFrame:
     """Per lead id, the stored row with the highest row_id, with its fingerprint (columns prefixed s_)."""
-    keyed = leads.filter(F.col("lead_id").isNotNull())
-    last = keyed.groupBy("lead_id").agg(F.max("row_id").alias("row_id"))
-    rows = keyed.join(last, ["lead_id", "row_id"])
+    # A row appended by an earlier merge has no row_id yet and is the newest row of its lead.
+    order = F.coalesce(F.col("row_id"), F.lit(2 ** 63 - 1))
+    keyed = leads.filter(F.col("lead_id").isNotNull()).withColumn("_ord", order)
+    last = keyed.groupBy("lead_id").agg(F.max("_ord").alias("_ord"))
+    rows = keyed.join(last, ["lead_id", "_ord"])
     cols = ["row_id", "revision"] + list(LEAD_FIELDS)
     return rows.select(F.col("lead_id").alias("_slid"), *[F.col(c).alias(f"s_{c}") for c in cols],
                        fingerprint().alias("s_checksum"))
@@ -177,7 +179,7 @@ def with_stored(subs: DataFrame, stored: DataFrame) -> DataFrame:
 def action_expr() -> Column:
     """APPEND without a stored row; CONFLICT on a stale base checksum; IGNORE when not newer; else UPDATE."""
     return (
-        F.when(F.col("s_row_id").isNull(), F.lit("APPEND"))
+        F.when(F.col("s_checksum").isNull(), F.lit("APPEND"))
         .when(not_blank(F.col("base_checksum")) & (F.trim(F.col("base_checksum")) != F.col("s_checksum")),
               F.lit("CONFLICT"))
         .when(F.coalesce(F.col("revision"), F.lit(0)) <= F.coalesce(F.col("s_revision"), F.lit(0)), F.lit("IGNORE"))
@@ -238,7 +240,9 @@ def merged_snapshot(leads: DataFrame, d: DataFrame) -> DataFrame:
     upd = d.filter(F.col("outcome") == "UPDATE")
     upd_rows = upd.select(F.col("s_row_id").alias("row_id"), "lead_id", *_new_row_fields(upd, True),
                           F.col("revision").cast("int").alias("revision"), "batch_id", "submitted_at", "agent_id")
-    kept = leads.join(upd.select(F.col("s_row_id").alias("row_id")), "row_id", "left_anti")
+    replaced = upd.select(F.col("s_row_id").alias("_rid"), F.col("lead_id").alias("_lid"))
+    kept = leads.join(replaced, leads["row_id"].eqNullSafe(replaced["_rid"]) & (leads["lead_id"] == replaced["_lid"]),
+                      "left_anti")
     app = d.filter(F.col("outcome") == "APPEND")
     app_rows = app.select(F.lit(None).cast("bigint").alias("row_id"), "lead_id", *_new_row_fields(app, False),
                           F.col("revision").cast("int").alias("revision"), "batch_id", "submitted_at", "agent_id")
@@ -247,9 +251,9 @@ def merged_snapshot(leads: DataFrame, d: DataFrame) -> DataFrame:
 
 def audit_log(d: DataFrame) -> DataFrame:
     logged = d.filter(F.col("outcome").isin(*LOGGED))
-    before = F.when(F.col("s_row_id").isNotNull(), F.to_json(F.struct(*[F.col(f"s_{f}").alias(f) for f in LEAD_FIELDS])))
+    before = F.when(F.col("s_checksum").isNotNull(), F.to_json(F.struct(*[F.col(f"s_{f}").alias(f) for f in LEAD_FIELDS])))
     after = F.to_json(F.struct(*[F.col(f) for f in LEAD_FIELDS]))
-    changed = F.when(F.col("s_row_id").isNull(), F.lit("")).otherwise(F.array_join(changed_fields("s_", ""), ", "))
+    changed = F.when(F.col("s_checksum").isNull(), F.lit("")).otherwise(F.array_join(changed_fields("s_", ""), ", "))
     return logged.select("row_id", "lead_id", F.col("revision").cast("int").alias("revision"), "agent_id",
                          F.col("outcome").alias("action"), changed.alias("changed_fields"), "checksum_before",
                          "checksum_after", before.alias("before_json"), after.alias("after_json"))

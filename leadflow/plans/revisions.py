@@ -68,7 +68,7 @@ def diff_lead_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and submitted fingerprints of a lead, and the business fields that changed."""
     w = workspace_for(spark, data_dir)
     d = R.with_stored(w.raw("lead_submissions"), R.stored_rows(w.raw("lead_rows"))).filter(
-        F.col("s_row_id").isNotNull())
+        F.col("s_checksum").isNotNull())
     return d.select("row_id", F.col("s_checksum").alias("checksum_before"), R.fingerprint().alias("checksum_after"),
                     R.changed_fields("s_", "").alias("changed_fields"))
 

@@ -143,3 +143,24 @@ def test_absent_optional_source_is_empty(spark):
 
     df = scan_raw_csv(spark, None, CONTRACTS["ad_spend_raw"])
     assert df.count() == 0 and {"month_raw", "channel", "spend_raw", "ad_id"} <= set(df.columns)
+
+
+def test_lead_stream_units_build_on_each_other(spark, catalog, tmp_path):
+    from leadflow.streaming import lead_revisions as LS
+
+    leads = spark.createDataFrame([_lead(1, "L1", revision=1)], LEAD_SCHEMA)
+    agents = spark.createDataFrame([("agent_a", "A", "TRUE")], "agent_id string, agent string, active string")
+    aliases = spark.createDataFrame([("ZALO", "Zalo")], "wrong string, right string")
+    u1 = [_sub(10, "L2", 1, phone_raw="0944444444")]                         # appends L2
+    u2 = [_sub(20, "L2", 2, phone_raw="0944444444", customer_name="Khách B")]  # updates the row appended by u1
+    rows = [tuple(r[:-6]) + ("b1",) + tuple(r[-5:]) for r in u1] + [tuple(r[:-6]) + ("b2",) + tuple(r[-5:]) for r in u2]
+    subs = spark.createDataFrame(rows, SUB_SCHEMA)
+    src = str(tmp_path / "src")
+    subs.coalesce(1).write.parquet(src)
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    LS.run_stream(spark, src, SUB_SCHEMA, state, ckpt, leads, agents, catalog, aliases)
+    snap = {(r["row_id"], r["lead_id"]): r for r in LS.current_snapshot(spark, state, leads).collect()}
+    assert set(snap) == {(1, "L1"), (None, "L2")}
+    assert snap[(None, "L2")]["customer_name"] == "Khách B" and snap[(None, "L2")]["revision"] == 2
+    # Replaying the same units changes nothing.
+    assert LS.process_submissions(subs, state, leads, agents, catalog, aliases) == 0
