@@ -3,7 +3,7 @@
 Skew: one phone (the front desk's, used for walk-ins) can carry a large share of all invoice
 lines. Nothing here partitions a window by phone over lines. Per-phone facts are aggregates
 (map-side combined), and lines meet them through a left join whose small side is one row per
-phone, which AQE can broadcast or split around a hot key. The full outer join of the reference is
+phone, which AQE can broadcast or split around a hot key. The three-way full outer join is
 rewritten as "lines left-join phones" plus "phones without lines", since Spark cannot split a
 skewed partition of a full outer join.
 """
