@@ -106,16 +106,21 @@ def build_master(staged: DataFrame, lines: DataFrame, journeys: DataFrame,
     m = j.unionByName(no_phone_leads, allowMissingColumns=True).unionByName(no_phone_lines, allowMissingColumns=True)
     m = m.withColumn("revenue", F.coalesce(F.col("revenue"), F.lit(0).cast("bigint")))
 
-    # Per-phone facts, one row per phone: the first row's key (funnel order) and prior purchase.
-    firsts = m.filter(F.col("phone").isNotNull()).groupBy("phone").agg(
+    # Per-phone facts, one row per phone, straight from the revenue lines so the journey join runs
+    # once: the first line's key in funnel order, and whether the phone bought before the window.
+    # A phone without in-window lines has a single row, which is therefore its first.
+    window_lines = in_window_lines(lines, s)
+    firsts = window_lines.filter(F.col("phone").isNotNull()).groupBy("phone").agg(
         F.min(F.struct("invoice_date", "invoice_id", "item_code")).alias("_first_key"))
-    facts = firsts.join(prior_buyers(lines, s).withColumn("_prior", F.lit(True)), "phone", "left")
+    facts = firsts.join(prior_buyers(lines, s).withColumn("_prior", F.lit(True)), "phone", "full")
     m = m.join(facts, "phone", "left")
     row_key = F.struct("invoice_date", "invoice_id", "item_code")
-    is_first_phone_row = F.col("phone").isNotNull() & F.coalesce(row_key.eqNullSafe(F.col("_first_key")), F.lit(False))
+    is_first_phone_row = F.col("phone").isNotNull() & (
+        F.col("invoice_id").isNull() | F.coalesce(row_key == F.col("_first_key"), F.lit(False)))
 
     # Phone-less lines: the walk-in order counts once per invoice, on its first line.
-    inv_first = m.filter(F.col("phone").isNull() & F.col("invoice_id").isNotNull()).groupBy("invoice_id").agg(
+    inv_first = window_lines.filter(F.col("phone").isNull() & F.col("invoice_id").isNotNull()).groupBy(
+        "invoice_id").agg(
         F.min(F.struct(empty_last(F.col("item_code")).alias("e"), F.col("item_code").alias("c"))).alias("_f")
     ).select("invoice_id", F.col("_f.c").alias("item_code"), F.lit(True).alias("_inv_first"))
     m = m.join(inv_first, ["invoice_id", "item_code"], "left")
