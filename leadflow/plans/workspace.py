@@ -19,7 +19,7 @@ from leadflow.operators import invoices as I
 from leadflow.operators import journeys as J
 from leadflow.operators import marts as M
 from leadflow.operators import standardize as ST
-from leadflow.session import materialize
+from leadflow.session import has_checkpoint_dir, materialize
 from leadflow.settings import DEFAULT_SETTINGS, Settings
 from leadflow.sources.tables import read_table
 
@@ -56,8 +56,11 @@ class Workspace:
         self._raw: dict[str, DataFrame] = {}
 
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
-        """Tables read by many later steps are written once and read back as Parquet."""
-        return materialize(df, name, self.run_id) if self.materialize_shared else df
+        """Tables read by many later steps are written once and read back as Parquet. Without a
+        shared checkpoint folder they stay lazy: results are the same, only recomputed."""
+        if not self.materialize_shared or not has_checkpoint_dir(self.spark):
+            return df
+        return materialize(df, name, self.run_id)
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:

@@ -26,6 +26,10 @@ def build_session(app_name: str = "leadflow", master: str | None = None,
     return b.getOrCreate()
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -44,12 +48,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_dir(spark)] + [p.strip("/") for p in parts])
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a shared intermediate reliably (to the checkpoint folder) and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize(df: DataFrame, name: str, run_id: str | None = None) -> DataFrame:
     """Write a shared intermediate once as Parquet under the checkpoint folder and read it back.
 
