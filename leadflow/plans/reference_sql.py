@@ -684,3 +684,57 @@ REFERENCE_SQL.update({
         UNION ALL SELECT agent_id, min(agent), false, false FROM slugs WHERE agent_id <> ''
           AND agent_id NOT IN (SELECT agent_id FROM reg) GROUP BY agent_id""",
 })
+
+_BACKFILL_CTES = "\n" + _phone_map("cp", "SELECT phone_raw FROM chat_contacts") + f""",
+lk AS (SELECT row_id, NULLIF(lower(trim(regexp_replace(coalesce(customer_name, ''), '{_WS}+', ' ', 'g'))), '') AS k
+       FROM staged0 WHERE phone IS NULL),
+ck AS (SELECT NULLIF(lower(trim(regexp_replace(coalesce(c.customer_name, ''), '{_WS}+', ' ', 'g'))), '') AS k, cp.phone
+       FROM chat_contacts c JOIN cp ON c.phone_raw IS NOT DISTINCT FROM cp.phone_raw WHERE cp.phone IS NOT NULL),
+cc AS (SELECT k, count(*) n, min(phone) p FROM ck WHERE k IS NOT NULL GROUP BY k),
+lc AS (SELECT k, count(*) n FROM lk WHERE k IS NOT NULL GROUP BY k),
+bf AS (SELECT lk.row_id, CASE WHEN lk.k IS NULL THEN 'no_name' WHEN lc.n > 1 THEN 'ambiguous_lead'
+          WHEN cc.n > 1 THEN 'ambiguous_contact' WHEN cc.n IS NULL THEN 'not_found' ELSE 'filled' END AS outcome,
+          CASE WHEN lk.k IS NOT NULL AND lc.n = 1 AND cc.n = 1 THEN cc.p END AS pb
+       FROM lk LEFT JOIN lc USING (k) LEFT JOIN cc USING (k)),
+staged AS (SELECT s.* REPLACE (coalesce(s.phone, bf.pb) AS phone,
+          CASE WHEN bf.pb IS NULL THEN s.phone_kind WHEN starts_with(bf.pb, '+') THEN 'intl' ELSE 'vn' END AS phone_kind)
+       FROM staged0 s LEFT JOIN bf USING (row_id))"""
+
+_MASTER_REST = MASTER_CTES[len(REVENUE_CTES + "," + STAGED_CTES):]
+BACKFILLED_MASTER_CTES = (REVENUE_CTES + "," + STAGED_CTES.replace("\nstaged AS (", "\nstaged0 AS (") + ","
+                          + _BACKFILL_CTES + _MASTER_REST)
+
+# The report's checks in order; each SELECT yields (check_name, status, metric) rows in its own order.
+_REPORT_PARTS = ["dq_source_presence", "dq_lead_dates", "dq_appointment_before_lead", "dq_day_month_swap",
+                 "dq_phone_quality", "dq_missing_months", "dq_freshness", "dq_conservation", "dq_funnel_integrity",
+                 "dq_segment_exhaustive", "dq_source_catalog", "dq_spend_coverage", "dq_drift"]
+_ROW_ORDER = {"leads_present": 1, "invoices_present": 2, "leads_before_window": 1, "dates_out_of_range": 2,
+              "dates_unreadable": 3, "phones_invalid": 1, "phones_usable_pct": 2, "invoices_conserved": 1,
+              "revenue_conserved": 2, "funnel_no_double_count": 1, "funnel_narrows": 2, "spend_present": 1,
+              "spend_channels_known": 2, "spend_months_covered": 3, "drift_lead_count": 1, "drift_closed_revenue": 2}
+
+
+def _report_sql() -> str:
+    parts = []
+    for i, name in enumerate(_REPORT_PARTS, start=1):
+        parts.append(f"SELECT {i} AS c, check_name, status, metric FROM ({REFERENCE_SQL[name]})")
+    order = " ".join(f"WHEN '{k}' THEN {v}" for k, v in _ROW_ORDER.items())
+    body = "\nUNION ALL\n".join(parts)
+    return f"""SELECT (row_number() OVER (ORDER BY c, CASE check_name {order} ELSE 1 END) + 1)::INT AS seq,
+        check_name, status, metric FROM ({body})
+        UNION ALL SELECT 1, 'run_time', 'OK', NULL"""
+
+
+REFERENCE_SQL.update({
+    "backfilled_master": _with(BACKFILLED_MASTER_CTES, """SELECT phone, lead_row_id, invoice_id, item_code, segment,
+        channel, revenue, f1_inbox, f2_phone, f3_booked, f4_ordered FROM master"""),
+    "backfill_stats": _with(STAGED_CTES.replace("\nstaged AS (", "\nstaged0 AS (") + "," + _BACKFILL_CTES, """SELECT
+        (SELECT count(*) FROM cp JOIN chat_contacts c ON c.phone_raw IS NOT DISTINCT FROM cp.phone_raw WHERE cp.phone IS NOT NULL) AS contacts,
+        count(*) AS missing, count(*) FILTER (WHERE outcome = 'no_name') AS no_name,
+        count(*) FILTER (WHERE outcome = 'ambiguous_lead') AS ambiguous_lead,
+        count(*) FILTER (WHERE outcome = 'ambiguous_contact') AS ambiguous_contact,
+        count(*) FILTER (WHERE outcome = 'not_found') AS not_found, count(*) FILTER (WHERE outcome = 'filled') AS filled,
+        CASE WHEN count(*) > 0 THEN round_even(100.0 * count(*) FILTER (WHERE outcome = 'filled') / count(*), 1) ELSE 0.0 END AS fill_pct
+        FROM bf"""),
+})
+REFERENCE_SQL["dq_report"] = _report_sql()
