@@ -738,3 +738,30 @@ REFERENCE_SQL.update({
         FROM bf"""),
 })
 REFERENCE_SQL["dq_report"] = _report_sql()
+
+_NORMALIZED_SUBMISSIONS = f"""al AS (SELECT wrong, min("right") AS r FROM label_aliases GROUP BY wrong),
+ns AS (SELECT l.* REPLACE (coalesce(a1.r, l.source) AS source, coalesce(a2.r, l.product_group_raw) AS product_group_raw,
+         coalesce(a3.r, l.interaction_status) AS interaction_status, coalesce(a4.r, l.status) AS status)
+       FROM lead_submissions l LEFT JOIN al a1 ON a1.wrong = {_key("l.source")}
+       LEFT JOIN al a2 ON a2.wrong = {_key("l.product_group_raw")} LEFT JOIN al a3 ON a3.wrong = {_key("l.interaction_status")}
+       LEFT JOIN al a4 ON a4.wrong = {_key("l.status")}
+       WHERE upper(trim(coalesce(l.sync_status, ''))) IN ('DRAFT', 'ERROR')),"""
+
+REFERENCE_SQL.update({
+    "clv_tiers": _with(CUSTOMER_CTES, """SELECT phone, CASE WHEN 3 * r <= n THEN 'low' WHEN 3 * r <= 2 * n THEN 'mid'
+        ELSE 'high' END AS clv_tier FROM customers"""),
+    "submit_drafts": "WITH " + _NORMALIZED_SUBMISSIONS + STAGED_CTES + ",\n" + VALIDATE_SQL[len("WITH "):].replace(
+        "FROM lead_submissions s LEFT JOIN sp", "FROM ns s LEFT JOIN sp").replace(
+        "SELECT row_id, phone, list_filter(", ", vr AS (SELECT row_id, phone, lead_iso, lead_id, duplicate_reason, revision, synced_revision, list_filter(")
+        + f"""),
+        dup AS (SELECT vr.row_id, min(coalesce(e.lead_id, '')) AS dup_of FROM vr JOIN staged e
+                ON e.phone = vr.phone AND e.lead_date = vr.lead_iso AND coalesce(e.lead_id, '') <> vr.lead_id
+                WHERE len(vr.errors) = 0 GROUP BY vr.row_id)
+        SELECT vr.row_id,
+          CASE WHEN len(errors) = 0 AND (dup_of IS NULL OR NOT {_BLANK("duplicate_reason")}) THEN 'READY' ELSE 'ERROR' END AS sync_status,
+          CASE WHEN len(errors) = 0 AND (dup_of IS NULL OR NOT {_BLANK("duplicate_reason")})
+               THEN greatest(coalesce(revision, 0), coalesce(synced_revision, 0)) + 1 ELSE revision END AS revision,
+          CASE WHEN len(errors) > 0 THEN array_to_string(list_transform(errors, lambda e: split_part(e, ':', 1)), ', ')
+               WHEN dup_of IS NOT NULL AND {_BLANK("duplicate_reason")} THEN 'DUPLICATE_REASON_REQUIRED' END AS error
+        FROM vr LEFT JOIN dup USING (row_id)""",
+})
