@@ -765,3 +765,31 @@ REFERENCE_SQL.update({
                WHEN dup_of IS NOT NULL AND {_BLANK("duplicate_reason")} THEN 'DUPLICATE_REASON_REQUIRED' END AS error
         FROM vr LEFT JOIN dup USING (row_id)""",
 })
+
+_DROP_MONTHS = f""", dl AS (SELECT *, {_date("invoice_time_raw")} AS d FROM loaded),
+        pi AS (SELECT file_name, dropped_at, strftime(d, '%Y-%m') AS month, NULLIF(k_inv, '') AS inv,
+                 arg_min({_amount("invoice_total_raw")}, line_no) AS total FROM dl WHERE d IS NOT NULL GROUP BY ALL),
+        pm AS (SELECT file_name, dropped_at, month, count(inv) AS invoices FROM pi GROUP BY ALL)"""
+
+REFERENCE_SQL.update({
+    "quiet_day_runs": _with(TRIAGE_CTES, f""", dl AS (SELECT DISTINCT file_name, dropped_at, {_date("invoice_time_raw")} AS d
+          FROM loaded), act AS (SELECT * FROM dl WHERE d IS NOT NULL),
+        span AS (SELECT file_name, dropped_at, min(d) lo, max(d) hi FROM act GROUP BY ALL),
+        days AS (SELECT s.file_name, s.dropped_at, g.day::DATE AS day FROM span s, generate_series(s.lo, s.hi, INTERVAL 1 DAY) g(day)),
+        quiet AS (SELECT * FROM days q WHERE q.day NOT BETWEEN DATE '2026-02-17' AND DATE '2026-02-20'
+          AND NOT EXISTS (SELECT 1 FROM act a WHERE a.file_name = q.file_name AND a.dropped_at = q.dropped_at AND a.d = q.day)),
+        isl AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY file_name, dropped_at ORDER BY day) AS INTEGER) AS g FROM quiet)
+        SELECT file_name, dropped_at, min(day) AS run_start, max(day) AS run_end, count(*)::INT AS days FROM isl
+        GROUP BY file_name, dropped_at, g HAVING count(*) >= 3"""),
+    "volume_drop_alert": _with(TRIAGE_CTES, _DROP_MONTHS + """,
+        lm AS (SELECT file_name, dropped_at, max(month) AS month FROM pm GROUP BY ALL),
+        cand AS (SELECT d.file_name, d.dropped_at, p.month AS m, arg_max(p.invoices, (p.dropped_at, p.file_name)) AS inv
+                 FROM lm d JOIN pm p ON (p.dropped_at, p.file_name) < (d.dropped_at, d.file_name) AND p.month <> d.month
+                 GROUP BY ALL),
+        top3 AS (SELECT * FROM cand QUALIFY row_number() OVER (PARTITION BY file_name, dropped_at ORDER BY m DESC) <= 3),
+        base AS (SELECT file_name, dropped_at, CASE WHEN count(*) = 3 THEN avg(inv) END AS baseline FROM top3 GROUP BY ALL)
+        SELECT lm.file_name, lm.dropped_at, lm.month, p.invoices, base.baseline,
+          coalesce(base.baseline > 0 AND p.invoices < 0.5 * base.baseline, false) AS warn
+        FROM lm JOIN pm p ON p.file_name = lm.file_name AND p.dropped_at = lm.dropped_at AND p.month = lm.month
+        LEFT JOIN base ON base.file_name = lm.file_name AND base.dropped_at = lm.dropped_at"""),
+})
