@@ -793,3 +793,106 @@ REFERENCE_SQL.update({
         FROM lm JOIN pm p ON p.file_name = lm.file_name AND p.dropped_at = lm.dropped_at AND p.month = lm.month
         LEFT JOIN base ON base.file_name = lm.file_name AND base.dropped_at = lm.dropped_at"""),
 })
+
+_READY = f"""al AS (SELECT wrong, min("right") AS r FROM label_aliases GROUP BY wrong),
+act AS (SELECT DISTINCT trim(agent_id) AS aid FROM sales_agents WHERE upper(trim(coalesce(active, ''))) = 'TRUE'
+        AND trim(coalesce(agent_id, '')) <> ''),
+ready AS (SELECT s.* FROM lead_submissions s WHERE upper(trim(coalesce(s.sync_status, ''))) = 'READY'
+          AND trim(coalesce(s.lead_id, '')) <> '' AND trim(s.agent_id) IN (SELECT aid FROM act)),
+win AS (SELECT row_id AS wid FROM ready QUALIFY row_number() OVER (PARTITION BY lead_id
+          ORDER BY coalesce(revision, 0) DESC, updated_at DESC NULLS LAST, row_id DESC) = 1),
+ns AS (SELECT l.* REPLACE (coalesce(a1.r, l.source) AS source, coalesce(a2.r, l.product_group_raw) AS product_group_raw,
+         coalesce(a3.r, l.interaction_status) AS interaction_status, coalesce(a4.r, l.status) AS status),
+         l.row_id IN (SELECT wid FROM win) AS winner
+       FROM ready l LEFT JOIN al a1 ON a1.wrong = {_key("l.source")}
+       LEFT JOIN al a2 ON a2.wrong = {_key("l.product_group_raw")} LEFT JOIN al a3 ON a3.wrong = {_key("l.interaction_status")}
+       LEFT JOIN al a4 ON a4.wrong = {_key("l.status")}),"""
+
+_VAL_BODY = VALIDATE_SQL[len("WITH "):].replace("FROM lead_submissions s LEFT JOIN sp", "FROM ns s LEFT JOIN sp").replace(
+    "SELECT phone_raw FROM lead_submissions", "SELECT phone_raw FROM ns").replace(
+    "SELECT row_id, phone, list_filter(",
+    ", vr AS (SELECT v.* EXCLUDE (has_reason, appt_iso, has_appt), list_filter(") + " AS errors FROM v)"
+_VAL_BODY = _VAL_BODY.replace("], lambda x: x IS NOT NULL) AS errors\nFROM v AS errors FROM v)",
+                              "], lambda x: x IS NOT NULL) AS errors FROM v)")
+
+MERGE_CTES = "WITH " + _READY + STAGED_CTES + ",\n" + _VAL_BODY + f""",
+{STORED_CTE},
+dc AS (SELECT row_id, lead_id, phone, lead_iso AS day, updated_at, NOT {_BLANK("duplicate_reason")} AS has_reason
+       FROM vr WHERE winner AND len(errors) = 0 AND phone IS NOT NULL AND lead_iso IS NOT NULL),
+ex AS (SELECT phone, lead_date AS day, coalesce(lead_id, '') AS lid FROM staged WHERE phone IS NOT NULL AND lead_date IS NOT NULL),
+dup AS (SELECT c.row_id, c.has_reason, (SELECT min(x) FROM (
+          SELECT e.lid AS x FROM ex e WHERE e.phone = c.phone AND e.day = c.day AND e.lid <> c.lead_id
+          UNION ALL
+          SELECT f.lead_id FROM dc f WHERE f.phone = c.phone AND f.day = c.day AND f.lead_id <> c.lead_id
+            AND NOT EXISTS (SELECT 1 FROM ex e WHERE e.phone = c.phone AND e.day = c.day)
+            AND (f.updated_at, f.row_id) = (SELECT min((g.updated_at, g.row_id)) FROM dc g WHERE g.phone = c.phone AND g.day = c.day)
+            AND (f.updated_at, f.row_id) < (c.updated_at, c.row_id)
+          UNION ALL
+          SELECT r.lead_id FROM dc r WHERE r.phone = c.phone AND r.day = c.day AND r.has_reason AND r.lead_id <> c.lead_id
+            AND (r.updated_at, r.row_id) < (c.updated_at, c.row_id))) AS dup_of FROM dc c),
+dec AS (SELECT vr.*, dup.dup_of, t.row_id AS s_row_id, t.revision AS s_revision,
+          CASE WHEN t.lead_id IS NULL THEN NULL ELSE {_FP.format(p="t.")} END AS s_fp,
+          CASE WHEN NOT winner THEN 'IGNORE' WHEN len(errors) > 0 THEN 'ERROR'
+               WHEN dup.dup_of IS NOT NULL AND NOT dup.has_reason THEN 'DUPLICATE'
+               WHEN t.lead_id IS NULL THEN 'APPEND'
+               WHEN trim(coalesce(vr.base_checksum, '')) <> '' AND trim(vr.base_checksum) <> {_FP.format(p="t.")} THEN 'CONFLICT'
+               WHEN coalesce(vr.revision, 0) <= coalesce(t.revision, 0) THEN 'IGNORE' ELSE 'UPDATE' END AS outcome
+        FROM vr LEFT JOIN dup USING (row_id) LEFT JOIN stored t ON t.lead_id = vr.lead_id)"""
+
+_SNAP_COLS = ["lead_date_raw", "customer_name", "phone_raw", "source", "status", "appointment_date_raw",
+              "appointment_time", "notes"]
+_ORIGIN = {"lead_date_raw", "message_type", "chat_page", "source", "ad_id", "agent"}
+
+
+def _new(col: str, update: bool) -> str:
+    if col == "phone_raw":
+        return "coalesce(d.phone, d.phone_raw)"
+    if update and col in _ORIGIN:
+        return f"t.{col}"
+    return f"d.{col}"
+
+
+REFERENCE_SQL.update({
+    "merge_lead_revisions": MERGE_CTES + f"""
+        SELECT l.row_id, l.lead_id, {", ".join(f"l.{c}" for c in _SNAP_COLS)}, l.revision, l.batch_id, l.agent_id
+        FROM lead_rows l WHERE l.row_id NOT IN (SELECT s_row_id FROM dec WHERE outcome = 'UPDATE')
+        UNION ALL
+        SELECT t.row_id, d.lead_id, {", ".join(_new(c, True) for c in _SNAP_COLS)}, d.revision, d.batch_id, d.agent_id
+        FROM dec d JOIN stored t ON t.lead_id = d.lead_id WHERE d.outcome = 'UPDATE'
+        UNION ALL
+        SELECT NULL, d.lead_id, {", ".join(_new(c, False) for c in _SNAP_COLS)}, d.revision, d.batch_id, d.agent_id
+        FROM dec d WHERE d.outcome = 'APPEND'""",
+    "error_ledger": MERGE_CTES + """,
+        done AS (SELECT DISTINCT lead_id FROM dec WHERE outcome IN ('APPEND', 'UPDATE', 'IGNORE')),
+        rows_ AS (SELECT row_id, lead_id, split_part(e, ':', 1) AS code, split_part(e, ':', 2) AS field
+                  FROM dec, unnest(errors) t(e) WHERE winner AND len(errors) > 0
+                  UNION ALL SELECT row_id, lead_id, 'DUPLICATE_REASON_REQUIRED', 'duplicate_reason' FROM dec WHERE outcome = 'DUPLICATE'
+                  UNION ALL SELECT row_id, lead_id, 'CONFLICT', 'lead_id' FROM dec WHERE outcome = 'CONFLICT')
+        SELECT row_id, lead_id, code, field, CASE WHEN lead_id IN (SELECT lead_id FROM done) THEN 'RESOLVED' ELSE 'OPEN' END AS state
+        FROM rows_""",
+    "revision_audit_log": MERGE_CTES + f"""
+        SELECT d.row_id, d.lead_id, d.revision, d.agent_id, d.outcome AS action,
+          CASE WHEN d.s_fp IS NULL THEN '' ELSE array_to_string(list_filter([{", ".join(
+              f"CASE WHEN coalesce(t.{c}, '') <> coalesce(d.{c}, '') THEN '{c}' END" for c in _LEAD_FIELDS)}],
+              lambda x: x IS NOT NULL), ', ') END AS changed_fields,
+          d.s_fp AS checksum_before, {_FP.format(p="d.")} AS checksum_after
+        FROM dec d LEFT JOIN stored t ON t.lead_id = d.lead_id WHERE d.outcome IN ('APPEND', 'UPDATE', 'IGNORE')""",
+})
+
+REFERENCE_SQL.update({
+    "detect_duplicate_leads": MERGE_CTES + """
+        SELECT row_id, dup_of AS duplicate_of, dup_of IS NOT NULL AND NOT has_reason AS rejected FROM dup""",
+    "lead_revision_sync": "SELECT row_id, lead_id, customer_name, phone_raw, status, revision, agent_id FROM ("
+                          + REFERENCE_SQL["merge_lead_revisions"] + ")",
+    "agent_sync_status": MERGE_CTES + """,
+        led AS (SELECT DISTINCT row_id FROM dec WHERE (winner AND len(errors) > 0) OR outcome IN ('DUPLICATE', 'CONFLICT')),
+        reg AS (SELECT agent_id FROM sales_agents WHERE trim(coalesce(agent_id, '')) <> ''
+                AND upper(trim(coalesce(active, ''))) = 'TRUE'),
+        per AS (SELECT trim(agent_id) AS agent_id, count(*) AS processed,
+                  count(*) FILTER (WHERE row_id IN (SELECT row_id FROM led)) AS failed, max(updated_at) AS last_sync
+                FROM dec GROUP BY 1),
+        rows_ AS (SELECT r.agent_id, coalesce(p.processed, 0) AS processed, coalesce(p.failed, 0) AS failed, p.last_sync
+                  FROM reg r LEFT JOIN per p USING (agent_id))
+        SELECT * FROM rows_ UNION ALL
+        SELECT 'ALL', coalesce(sum(processed), 0), coalesce(sum(failed), 0), max(last_sync) FROM rows_""",
+})
