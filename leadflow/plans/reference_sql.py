@@ -896,3 +896,44 @@ REFERENCE_SQL.update({
         SELECT * FROM rows_ UNION ALL
         SELECT 'ALL', coalesce(sum(processed), 0), coalesce(sum(failed), 0), max(last_sync) FROM rows_""",
 })
+
+REFERENCE_SQL.update({
+    "resolve_conflicts": f"""WITH {STORED_CTE},
+        ch AS (SELECT lead_id, arg_max(upper(trim(command)), (issued_at, command_id)) AS choice FROM lead_commands
+               WHERE lead_id IS NOT NULL AND upper(trim(command)) IN ('USE_MINE', 'KEEP_STORED') GROUP BY lead_id)
+        SELECT s.row_id, ch.choice, CASE WHEN ch.choice = 'USE_MINE' THEN 'READY' ELSE 'IMPORTED' END AS sync_status,
+          CASE WHEN ch.choice = 'USE_MINE' THEN greatest(coalesce(s.revision, 0), coalesce(t.revision, 0) + 1)
+               ELSE t.revision END AS revision,
+          CASE WHEN t.lead_id IS NOT NULL THEN {_FP.format(p="t.")} END AS base_checksum
+        FROM lead_submissions s JOIN ch ON ch.lead_id = s.lead_id LEFT JOIN stored t ON t.lead_id = s.lead_id
+        WHERE upper(trim(coalesce(s.sync_status, ''))) = 'CONFLICT'""",
+    "stream_invoice_drops": "SELECT invoice_id, item_code, file_name, line_no, loaded_on FROM ("
+                            + REFERENCE_SQL["invoice_drop_ingest"] + ")",
+    "apply_lead_commands": """WITH RECURSIVE
+        start AS (SELECT lead_id, arg_max(upper(trim(coalesce(sync_status, ''))), (updated_at, row_id)) AS s0
+                  FROM lead_submissions WHERE lead_id IS NOT NULL GROUP BY lead_id),
+        cmds AS (SELECT lead_id, upper(trim(command)) AS cmd, trim(coalesce(customer_name, '')) <> '' AS named,
+                   row_number() OVER (PARTITION BY lead_id ORDER BY issued_at, command_id) AS pos
+                 FROM lead_commands WHERE lead_id IS NOT NULL AND upper(trim(command)) NOT IN ('USE_MINE', 'KEEP_STORED')),
+        fold(lead_id, pos, state, applied, rejected) AS (
+          SELECT l.lead_id, 0, s.s0, 0, 0 FROM (SELECT DISTINCT lead_id FROM cmds) l LEFT JOIN start s USING (lead_id)
+          UNION ALL
+          SELECT f.lead_id, c.pos,
+            CASE WHEN c.cmd = 'CREATE' AND f.state IS NULL AND c.named THEN 'DRAFT'
+                 WHEN c.cmd = 'EDIT' AND f.state IS NOT NULL AND f.state <> 'CLOSED' THEN 'DRAFT'
+                 WHEN c.cmd = 'CLOSE' AND f.state = 'IMPORTED' THEN 'CLOSED'
+                 WHEN c.cmd = 'REOPEN' AND f.state = 'CLOSED' THEN 'IMPORTED' ELSE f.state END,
+            f.applied + CASE WHEN (c.cmd = 'CREATE' AND f.state IS NULL AND c.named)
+                 OR (c.cmd = 'EDIT' AND f.state IS NOT NULL AND f.state <> 'CLOSED')
+                 OR (c.cmd = 'CLOSE' AND f.state = 'IMPORTED') OR (c.cmd = 'REOPEN' AND f.state = 'CLOSED') THEN 1 ELSE 0 END,
+            f.rejected + CASE WHEN (c.cmd = 'CREATE' AND f.state IS NULL AND c.named)
+                 OR (c.cmd = 'EDIT' AND f.state IS NOT NULL AND f.state <> 'CLOSED')
+                 OR (c.cmd = 'CLOSE' AND f.state = 'IMPORTED') OR (c.cmd = 'REOPEN' AND f.state = 'CLOSED') THEN 0 ELSE 1 END
+          FROM fold f JOIN cmds c ON c.lead_id = f.lead_id AND c.pos = f.pos + 1),
+        only_choice AS (SELECT DISTINCT c.lead_id FROM lead_commands c WHERE c.lead_id IS NOT NULL
+                        AND c.lead_id NOT IN (SELECT lead_id FROM cmds))
+        SELECT lead_id, arg_max(state, pos) AS sync_status, arg_max(applied, pos) AS applied, arg_max(rejected, pos) AS rejected
+        FROM fold GROUP BY lead_id
+        UNION ALL
+        SELECT o.lead_id, s.s0, 0, 0 FROM only_choice o LEFT JOIN start s USING (lead_id)""",
+})
