@@ -937,3 +937,22 @@ REFERENCE_SQL.update({
         UNION ALL
         SELECT o.lead_id, s.s0, 0, 0 FROM only_choice o LEFT JOIN start s USING (lead_id)""",
 })
+
+_KPI_INTS = ["leads", "with_phone", "booked", "buyers", "attributed_revenue", "total_revenue", "spend", "offer_buyers"]
+_KPI_DOUBLES = ["phone_pct", "booked_pct", "close_pct", "cpl", "cac", "roas", "avg_clv", "repeat_pct", "cross_sell_pct",
+                "upsell_90d_pct"]
+_KPI_ORDER = ["scope", "leads", "with_phone", "booked", "buyers", "phone_pct", "booked_pct", "close_pct",
+              "attributed_revenue", "total_revenue", "spend", "cpl", "cac", "roas", "avg_clv", "repeat_pct",
+              "offer_buyers", "cross_sell_pct", "upsell_90d_pct"]
+
+
+def _cell(c: str) -> str:
+    if c in _KPI_INTS:
+        return f"coalesce(CAST({c} AS BIGINT)::VARCHAR, '') AS {c}"
+    if c in _KPI_DOUBLES:
+        return f"CASE WHEN {c} IS NULL OR isnan({c}) OR isinf({c}) THEN '' ELSE CAST({c}::DOUBLE AS VARCHAR) END AS {c}"
+    return f"coalesce({c}, '') AS {c}"
+
+
+REFERENCE_SQL["export_safe_table"] = (f"SELECT {', '.join(_cell(c) for c in _KPI_ORDER)} FROM ("
+                                      + REFERENCE_SQL["kpi_scorecard"] + ")")
