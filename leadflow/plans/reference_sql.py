@@ -956,3 +956,17 @@ def _cell(c: str) -> str:
 
 REFERENCE_SQL["export_safe_table"] = (f"SELECT {', '.join(_cell(c) for c in _KPI_ORDER)} FROM ("
                                       + REFERENCE_SQL["kpi_scorecard"] + ")")
+
+
+def _daily_sql() -> str:
+    tables = [("master", "build_master"), ("customers", "customer_lifetime_value"),
+              ("entry_offer_funnel", "entry_offer_funnel"), ("daily", "daily_channel_facts"),
+              ("funnel_daily", "funnel_daily"), ("channel_performance", "channel_performance"), ("kpi", "kpi_scorecard"),
+              ("dq_status", "dq_report"), ("fix_list", "dq_fix_list")]
+    passed = f"(SELECT count(*) = 0 FROM ({REFERENCE_SQL['dq_report']}) WHERE status = 'FAIL')"
+    parts = [f"SELECT '{t}' AS table_name, (SELECT count(*) FROM ({REFERENCE_SQL[q]})) AS rows, "
+             f"{'true' if t in ('dq_status', 'fix_list') else passed} AS published" for t, q in tables]
+    return "\nUNION ALL\n".join(parts)
+
+
+REFERENCE_SQL["daily_refresh"] = _daily_sql()
