@@ -143,7 +143,7 @@ def detect_duplicates(cands: DataFrame, existing: DataFrame, against_candidates:
         w = Window.partitionBy("phone", "lead_day").orderBy("updated_at", "row_id")
         prev = w.rowsBetween(Window.unboundedPreceding, -1)
         c = c.withColumn("_pos", F.row_number().over(w)).withColumn(
-            "_first", F.first(lid).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+            "_first", F.first(lid).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         c = c.withColumn("_rv", F.when(F.col("_has_reason"), lid)).withColumn("_m1", F.min("_rv").over(prev))
         c = c.withColumn("_contrib", F.when(F.col("_rv").isNotNull() & F.col("_m1").isNotNull()
                                             & (F.col("_rv") != F.col("_m1")), F.greatest("_rv", "_m1")))
