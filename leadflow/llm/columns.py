@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,20 @@ def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return docs.select(*columns) if columns else docs
 
 
+def in_chunks(texts: Sequence, most: int = 1 << 22) -> Iterator[list]:
+    """The texts in turn, in lists of about ``most`` characters or bytes, for work that needs many times
+    the memory of the text."""
+    chunk, size = [], 0
+    for text in texts:
+        chunk.append(text)
+        size += len(text)
+        if size >= most:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
 def with_text_columns(docs: DataFrame, schema: str, prepare: Callable[[], Compute], text_col: str = "text",
                       keep: Sequence[str] | None = None) -> DataFrame:
     """``docs``, or its columns ``keep``, with the columns of ``schema`` computed from ``text_col``.

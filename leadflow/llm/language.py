@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm.columns import read_documents, with_text_columns
+from leadflow.llm.columns import in_chunks, read_documents, with_text_columns
 
 ORDER = 4
 SAMPLE_PER_LANGUAGE = 1500
@@ -188,10 +188,11 @@ def fit_language_models(labelled: DataFrame, sample_per_language: int = SAMPLE_P
         for batch in batches:
             langs, texts = (np.array(c.to_pylist(), object) for c in batch.columns[:2])
             for lang in np.unique(langs.astype(str)):
-                keys, n = np.unique(np.concatenate([np.empty(0, np.uint64), *(
-                    _sequences(c) for t in texts[langs == lang] if len(c := letters(t)))]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys)), pa.array(keys.view(np.int64)), pa.array(n)],
-                                                 names=["lang", "key", "n"])
+                for chunk in in_chunks(texts[langs == lang]):
+                    keys, n = np.unique(np.concatenate([np.empty(0, np.uint64), *(
+                        _sequences(c) for t in chunk if len(c := letters(t)))]), return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(keys)), pa.array(keys.view(np.int64)), pa.array(n)], names=["lang", "key", "n"])
 
     counted = sample.where("draw >= 0.1").mapInArrow(count, "lang string, key long, n long").groupBy("lang", "key").agg(
         F.sum("n").alias("n")).toArrow()

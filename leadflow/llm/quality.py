@@ -161,7 +161,10 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     plain = docs.toDF(*names)
     text = names[docs.columns.index("text")]
     model = fit_rule_model(with_votes(with_text_counts(plain.select(text), text)), list(RULES))
-    return judge(with_text_counts(plain, text), model).where("kept").select(*names).toDF(*docs.columns)
+    # The row number keeps the optimiser from moving the filter below the counts, where it would work them
+    # all out again inside one another.
+    counted = with_text_counts(plain, text).withColumn("_row", F.monotonically_increasing_id())
+    return judge(counted, model).where("kept and _row >= 0").select(*names).toDF(*docs.columns)
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:

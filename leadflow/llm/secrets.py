@@ -22,7 +22,7 @@ from re import _parser as parser
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow.llm.columns import read_documents, with_text_columns
+from leadflow.llm.columns import in_chunks, read_documents, with_text_columns
 
 
 @dataclass(frozen=True)
@@ -163,6 +163,9 @@ def secret_finder(rules: tuple[Rule, ...] = RULES) -> Callable[[list[str]], list
     index = TrigramIndex({t for _, _, q in plans for c in q for t in c})
 
     def find(texts: list[str]) -> list[list[Span]]:
+        return [spans for chunk in in_chunks(texts) for spans in find_in_chunk(chunk)]
+
+    def find_in_chunk(texts: list[str]) -> list[list[Span]]:
         postings = index.postings([t.encode("utf-8", "surrogatepass") for t in texts])
         found: list[list[tuple[int, int, str, int]]] = [[] for _ in texts]
         for order, (rule, pattern, query) in enumerate(plans):

@@ -74,19 +74,35 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
-                          max_bits: int = MAX_BITS) -> DataFrame:
-    """Per row ``id_col``, ``simhash`` and ``component_id``: the smallest id that links reach from it.
-    Null ids get the component of their fingerprint and never name one, unless all ids in it are null."""
-    prints = materialize(with_simhash(docs.select(id_col, "text"), shingle_words, keep=[id_col]), "simhashes")
+def _grouped_fingerprints(prints: DataFrame, id_col: str, max_bits: int) -> DataFrame:
+    """One row per distinct ``simhash``: ``root``, which names its group, and the ``least_id`` that has it."""
     nodes = materialize(prints.groupBy("simhash").agg(F.min(id_col).alias("least_id")), "simhash_nodes")
     groups = connected_components(fingerprint_links(nodes, max_bits))
-    named = nodes.join(groups.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn(
+    return nodes.join(groups.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn(
         "root", F.coalesce("root", "simhash"))
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
+                          max_bits: int = MAX_BITS) -> DataFrame:
+    """Per row ``id_col``, ``simhash`` and ``component_id``: the smallest id that links reach from it. A null id
+    never names a group, unless all ids in it are null."""
+    prints = materialize(with_simhash(docs.select(id_col, "text"), shingle_words, keep=[id_col]), "simhashes")
+    named = _grouped_fingerprints(prints, id_col, max_bits)
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
     return prints.join(named.select("simhash", "root").join(least, "root").drop("root"), "simhash")
 
 
+def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the row with the smallest ``doc_id``. Where
+    rows share that id and fingerprint, one of them stays."""
+    rows = materialize(with_simhash(docs, shingle_words), "documents_with_simhash")
+    named = _grouped_fingerprints(rows, "doc_id", max_bits)
+    chosen = named.groupBy("root").agg(
+        F.min(F.struct(F.col("least_id").isNull(), "least_id", F.col("simhash").alias("print"))).alias("first")).select("first.*")
+    mine = (rows["doc_id"].eqNullSafe(chosen["least_id"])) & (rows["simhash"] == chosen["print"])
+    return rows.join(chosen, mine, "left_semi").dropDuplicates(["doc_id", "simhash"]).select(*docs.columns)
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its fingerprint and the group of near duplicates that it belongs to."""
     groups = near_duplicate_groups(read_documents(spark, data_dir, "doc_id", "text"))
