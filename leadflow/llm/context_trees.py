@@ -92,7 +92,7 @@ def _log_estimate(bits: np.ndarray) -> np.ndarray:
 
 def _decisions(counts: np.ndarray) -> np.ndarray:
     """From byte counts [context, 256] to zeros and ones of the 255 decisions [context, 255, 2]."""
-    return np.concatenate([counts.reshape(len(counts), 1 << b, 2, -1).sum(-1) for b in range(8)], axis=1)
+    return np.concatenate([counts.reshape(len(counts), 1 << b, 2, 128 >> b).sum(-1) for b in range(8)], axis=1)
 
 
 def _next_one(bits: np.ndarray) -> np.ndarray:
@@ -140,7 +140,7 @@ class ContextTrees:
         logs = np.zeros((len(ones), 1))
         for b in range(8):
             p = ones[:, (1 << b) - 1:(2 << b) - 1]
-            logs = np.stack([logs + np.log1p(-p), logs + np.log(p)], axis=2).reshape(len(ones), -1)
+            logs = np.stack([logs + np.log1p(-p), logs + np.log(p)], axis=2).reshape(len(ones), 2 << b)
         return logs.astype(np.float32)
 
     def log_probability(self, data: bytes) -> float:
