@@ -17,7 +17,8 @@ from leadflow.functions.text import collapse_ws
 
 # Year-first (groups 1-3) or day-first with one separator used twice (groups 4-7), then an
 # optional white-space-separated time. The replacement writes 'y-m-d' for either form.
-_FULL = r"^(?:([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})|([0-9]{1,2})([/-])([0-9]{1,2})\5([0-9]{4}))(?:\s+.*)?$"
+_FULL = (r"^(?:([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})|([0-9]{1,2})([/-])([0-9]{1,2})\5([0-9]{4}))"
+         r"(?:[\s\p{Z}]+[0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?$")
 _TO_YMD = "$1$7-$2$6-$3$4"
 _DM = r"^([0-9]{1,2})/([0-9]{1,2})$"
 _TRIM = r"(?U)^\s+|\s+$"

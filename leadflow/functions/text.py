@@ -44,7 +44,8 @@ def name_key(c: Column) -> Column:
 
 def slug(c: Column) -> Column:
     """Accent-free id: lower case, diacritics removed, other runs as '_', ends stripped."""
-    s = F.translate(F.lower(c), _ACCENTED, _PLAIN)
+    # Decomposed letters carry their diacritics as marks of their own.
+    s = F.translate(F.regexp_replace(F.lower(c), r"\p{M}+", ""), _ACCENTED, _PLAIN)
     s = F.regexp_replace(s, r"[^a-z0-9]+", "_")
     return F.regexp_replace(s, r"^_+|_+$", "")
 

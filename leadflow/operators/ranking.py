@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadflow.session import materialize
+
 
 def global_rank(df: DataFrame, order: Sequence[str], num_ranges: int | None = None,
                 rank_col: str = "rank", total_col: str = "n") -> DataFrame:
@@ -21,6 +23,8 @@ def global_rank(df: DataFrame, order: Sequence[str], num_ranges: int | None = No
     parts = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    # Ranges are drawn anew whenever the plan runs again, so ranks and offsets must read one written copy.
+    local = materialize(local, "ranked")
     counts = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

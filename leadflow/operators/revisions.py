@@ -15,13 +15,15 @@ an audit log, an error ledger and acknowledgements. Everything is set-based:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions import label_key, local_date, parse_iso_date, slug, with_phone
 from leadflow.functions.rules import has_appointment_status
 from leadflow.functions.text import blank, collapse_ws, not_blank, utrim
-from leadflow.operators.common import attach_row, is_small, lookup_side
+from leadflow.operators.common import attach_row, is_small
 from leadflow.operators.standardize import normalize_labels
 from leadflow.settings import APPOINTMENT_STATUS_WORDS, DEFAULT_SETTINGS, LEAD_FIELDS, LEAD_ORIGIN_FIELDS, Settings
 
@@ -40,7 +42,11 @@ def status_key(c: Column) -> Column:
 
 def fingerprint(prefix: str = "") -> Column:
     """Lower-case hex MD5 of the 17 business fields joined by U+001F, null as ''."""
-    return F.md5(F.concat_ws(SEP, *[F.coalesce(F.col(f"{prefix}{f}"), F.lit("")) for f in LEAD_FIELDS]))
+    return _fingerprint_of(F.col(f"{prefix}{f}") for f in LEAD_FIELDS)
+
+
+def _fingerprint_of(values: Iterable[Column]) -> Column:
+    return F.md5(F.concat_ws(SEP, *[F.coalesce(v, F.lit("")) for v in values]))
 
 
 def changed_fields(before: str, after: str) -> Column:
@@ -193,7 +199,7 @@ def merge_candidates(subs: DataFrame, agents: DataFrame) -> DataFrame:
     active = agents.filter(status_key(F.col("active")) == "TRUE").filter(not_blank(F.col("agent_id"))).select(
         F.trim(F.col("agent_id")).alias("_aid")).distinct()
     ready = subs.filter((status_key(F.col("sync_status")) == "READY") & not_blank(F.col("lead_id")))
-    ready = ready.join(lookup_side(active), F.trim(F.col("agent_id")) == F.col("_aid"), "left_semi")
+    ready = ready.join(active, F.trim(F.col("agent_id")) == F.col("_aid"), "left_semi")
     order = F.struct(F.coalesce(F.col("revision"), F.lit(0)).alias("r"), F.col("updated_at").alias("u"),
                      F.col("row_id").alias("i"))
     best = ready.groupBy("lead_id").agg(F.max(order).alias("_best")).select("lead_id", F.col("_best.i").alias("_wid"))
@@ -203,12 +209,15 @@ def merge_candidates(subs: DataFrame, agents: DataFrame) -> DataFrame:
 def decisions(subs: DataFrame, leads: DataFrame, staged: DataFrame, agents: DataFrame, catalog: DataFrame,
               aliases: DataFrame) -> DataFrame:
     """Every candidate and superseded row with errors, duplicate verdict, action and final outcome."""
-    cands = normalize_submission_labels(merge_candidates(subs, agents), aliases)
+    # Checksums and changes compare what was typed, before labels are replaced.
+    typed = with_stored(merge_candidates(subs, agents), stored_rows(leads)).select(
+        "*", F.col("s_checksum").alias("checksum_before"), fingerprint().alias("checksum_after"),
+        changed_fields("s_", "").alias("changed"))
+    cands = normalize_submission_labels(typed, aliases)
     cands = validate(cands, catalog)
     winners = cands.filter("_winner AND ok")
     dups = detect_duplicates(winners, existing_leads(staged))
     d = cands.join(dups, "row_id", "left").withColumn("rejected", F.coalesce("rejected", F.lit(False)))
-    d = with_stored(d, stored_rows(leads))
     d = d.withColumn("action", action_expr())
     outcome = (
         F.when(~F.col("_winner"), F.lit("IGNORE"))
@@ -216,44 +225,37 @@ def decisions(subs: DataFrame, leads: DataFrame, staged: DataFrame, agents: Data
         .when(F.col("rejected"), F.lit("DUPLICATE"))
         .otherwise(F.col("action"))
     )
-    d = d.withColumn("outcome", outcome)
-    d = d.withColumn("checksum_before", F.col("s_checksum")).withColumn("checksum_after", fingerprint())
-    return d
+    return d.withColumn("outcome", outcome)
 
 
-def _new_row_fields(d: DataFrame, update: bool) -> list[Column]:
-    """Business and audit fields of an applied row; an update keeps the stored origin fields."""
-    out = []
-    for f in LEAD_FIELDS:
-        if f == "phone_raw":
-            v = F.coalesce(F.col("phone"), F.col("phone_raw"))
-        elif update and f in LEAD_ORIGIN_FIELDS:
-            v = F.col(f"s_{f}")
-        else:
-            v = F.col(f)
-        out.append(v.alias(f))
-    return out
+def _written(update: bool) -> dict[str, Column]:
+    """What an applied row holds in the business fields; an update keeps the stored origin fields."""
+    return {f: F.col("phone") if f == "phone_raw" else F.col(f"s_{f}") if update and f in LEAD_ORIGIN_FIELDS else F.col(f)
+            for f in LEAD_FIELDS}
 
 
 def merged_snapshot(leads: DataFrame, d: DataFrame) -> DataFrame:
     """Every stored row (updated where an UPDATE applies) plus one row per applied APPEND."""
     upd = d.filter(F.col("outcome") == "UPDATE")
-    upd_rows = upd.select(F.col("s_row_id").alias("row_id"), "lead_id", *_new_row_fields(upd, True),
+    upd_rows = upd.select(F.col("s_row_id").alias("row_id"), "lead_id", *[c.alias(f) for f, c in _written(True).items()],
                           F.col("revision").cast("int").alias("revision"), "batch_id", "submitted_at", "agent_id")
     replaced = upd.select(F.col("s_row_id").alias("_rid"), F.col("lead_id").alias("_lid"))
     kept = leads.join(replaced, leads["row_id"].eqNullSafe(replaced["_rid"]) & (leads["lead_id"] == replaced["_lid"]),
                       "left_anti")
     app = d.filter(F.col("outcome") == "APPEND")
-    app_rows = app.select(F.lit(None).cast("bigint").alias("row_id"), "lead_id", *_new_row_fields(app, False),
+    app_rows = app.select(F.lit(None).cast("bigint").alias("row_id"), "lead_id", *[c.alias(f) for f, c in _written(False).items()],
                           F.col("revision").cast("int").alias("revision"), "batch_id", "submitted_at", "agent_id")
     return kept.unionByName(upd_rows, allowMissingColumns=True).unionByName(app_rows, allowMissingColumns=True)
 
 
 def audit_log(d: DataFrame) -> DataFrame:
+    """Appends, updates and ignores. Changes and checksums compare the stored row with what was typed; the
+    images are the stored row and the row as written."""
     logged = d.filter(F.col("outcome").isin(*LOGGED))
     before = F.when(F.col("s_checksum").isNotNull(), F.to_json(F.struct(*[F.col(f"s_{f}").alias(f) for f in LEAD_FIELDS])))
-    after = F.to_json(F.struct(*[F.col(f) for f in LEAD_FIELDS]))
-    changed = F.when(F.col("s_checksum").isNull(), F.lit("")).otherwise(F.array_join(changed_fields("s_", ""), ", "))
+    images = {update: F.to_json(F.struct(*[c.alias(f) for f, c in _written(update).items()])) for update in (True, False)}
+    after = F.when(F.col("outcome") == "UPDATE", images[True]).otherwise(images[False])
+    changed = F.when(F.col("s_checksum").isNull(), F.lit("")).otherwise(F.array_join("changed", ", "))
     return logged.select("row_id", "lead_id", F.col("revision").cast("int").alias("revision"), "agent_id",
                          F.col("outcome").alias("action"), changed.alias("changed_fields"), "checksum_before",
                          "checksum_after", before.alias("before_json"), after.alias("after_json"))
@@ -277,7 +279,9 @@ def error_ledger(d: DataFrame) -> DataFrame:
 
 def acknowledgements(d: DataFrame) -> DataFrame:
     """What each sender row becomes after the merge."""
-    new_fp = fingerprint()  # applied rows: fingerprint of the row as written
+    # Of the row as written, which the next edit is compared with.
+    new_fp = F.when(F.col("outcome") == "UPDATE", _fingerprint_of(_written(True).values())).otherwise(
+        _fingerprint_of(_written(False).values()))
     status = (F.when(F.col("outcome").isin(*APPLIED), F.lit("IMPORTED"))
               .when(F.col("outcome") == "IGNORE", F.lit("IMPORTED"))
               .when(F.col("outcome") == "CONFLICT", F.lit("CONFLICT"))

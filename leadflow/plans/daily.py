@@ -4,9 +4,9 @@ checks, and publish the marts only when no check fails.
 Publication layout under ``publish_root``:
 
 * ``runs/<run_id>/<table>``: every table of a run, written once;
-* ``dq_history``: every run's report appended with its run time;
-* ``current``: a one-row pointer to the run whose marts are live. It moves only when a run passes,
-  so a failed run never replaces the last good publication.
+* ``dq_history/run=<time>``: every run's report; a rerun for the same time replaces it;
+* ``current``: one-row pointers to the runs whose marts were live; the latest counts. A run adds its own
+  only after it passes, so neither a failed nor a stopped run takes back the last good publication.
 
 All payloads are prepared (the shared tables materialised) before anything is published, and the
 DQ tables are written before any mart. Re-running on the same inputs gives the same tables.
@@ -25,7 +25,7 @@ from leadflow.operators import marts as M
 from leadflow.operators import quality as Q
 from leadflow.plans.quality import all_checks, run_instant
 from leadflow.plans.workspace import Workspace
-from leadflow.session import work_path
+from leadflow.session import materialize, work_path
 from leadflow.settings import DEFAULT_SETTINGS, Settings
 
 DQ_TABLES = ("dq_status", "fix_list")
@@ -60,7 +60,7 @@ def run_daily(spark: SparkSession, data_dir: str, publish_root: str, settings: S
     and nothing else is published."""
     strict = settings.strict if strict is None else strict
     w = Workspace(spark, data_dir, settings)
-    payloads = _payloads(w)
+    payloads = {name: materialize(df, f"payload_{name}", w.run_id) for name, df in _payloads(w).items()}
     run_dir = f"{publish_root.rstrip('/')}/runs/{w.run_id}"
     # DQ first: the report and the fix list are always published.
     for name in DQ_TABLES:
@@ -69,7 +69,8 @@ def run_daily(spark: SparkSession, data_dir: str, publish_root: str, settings: S
     report = payloads["dq_status"]
     run_at = dt.datetime.combine(settings.as_of, dt.time()) if settings.now_local is None else settings.now_local
     report.select(F.lit(run_at).cast("timestamp_ntz").alias("run_at"), "check_name", "status", "value", "note",
-                  "metric").write.mode("append").parquet(f"{publish_root.rstrip('/')}/dq_history")
+                  "metric").write.mode("overwrite").parquet(
+        f"{publish_root.rstrip('/')}/dq_history/run={run_at:%Y%m%dT%H%M%S}")
     failed = Q.failed_checks(report)
     passed = not failed
     counts = {}
@@ -79,7 +80,8 @@ def run_daily(spark: SparkSession, data_dir: str, publish_root: str, settings: S
             df = spark.read.parquet(f"{run_dir}/{name}")
         counts[name] = df.count()
     if passed:
-        spark.createDataFrame([(w.run_id,)], "run_id string").write.mode("overwrite").json(
+        published = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        spark.createDataFrame([(w.run_id, published)], "run_id string, published_at timestamp_ntz").write.mode("append").json(
             f"{publish_root.rstrip('/')}/current")
     rows = [(name, int(counts[name]), bool(name in DQ_TABLES or passed)) for name in payloads]
     summary = spark.createDataFrame(rows, "table_name string, rows bigint, published boolean")

@@ -18,9 +18,9 @@ def _trim(x: str) -> str:
 def _date(x: str) -> str:
     """Standard date forms: yyyy-m-d, d/m/yyyy or d-m-yyyy, optional time after white space."""
     t = _trim(x)
-    iso = r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(\s+.*)?"
-    dmy_s = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(\s+.*)?"
-    dmy_d = r"([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})(\s+.*)?"
+    iso = r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(\s+[0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?"
+    dmy_s = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(\s+[0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?"
+    dmy_d = r"([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})(\s+[0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?"
     return (
         f"(CASE WHEN regexp_full_match({t}, '{iso}') THEN try_strptime(regexp_extract({t}, '^{iso}', 1) || '-' || "
         f"regexp_extract({t}, '^{iso}', 2) || '-' || regexp_extract({t}, '^{iso}', 3), '%Y-%m-%d')::DATE "
@@ -846,7 +846,7 @@ _ORIGIN = {"lead_date_raw", "message_type", "chat_page", "source", "ad_id", "age
 
 def _new(col: str, update: bool) -> str:
     if col == "phone_raw":
-        return "coalesce(d.phone, d.phone_raw)"
+        return "d.phone"
     if update and col in _ORIGIN:
         return f"t.{col}"
     return f"d.{col}"
@@ -873,10 +873,10 @@ REFERENCE_SQL.update({
     "revision_audit_log": MERGE_CTES + f"""
         SELECT d.row_id, d.lead_id, d.revision, d.agent_id, d.outcome AS action,
           CASE WHEN d.s_fp IS NULL THEN '' ELSE array_to_string(list_filter([{", ".join(
-              f"CASE WHEN coalesce(t.{c}, '') <> coalesce(d.{c}, '') THEN '{c}' END" for c in _LEAD_FIELDS)}],
+              f"CASE WHEN coalesce(t.{c}, '') <> coalesce(u.{c}, '') THEN '{c}' END" for c in _LEAD_FIELDS)}],
               lambda x: x IS NOT NULL), ', ') END AS changed_fields,
-          d.s_fp AS checksum_before, {_FP.format(p="d.")} AS checksum_after
-        FROM dec d LEFT JOIN stored t ON t.lead_id = d.lead_id WHERE d.outcome IN ('APPEND', 'UPDATE', 'IGNORE')""",
+          d.s_fp AS checksum_before, {_FP.format(p="u.")} AS checksum_after
+        FROM dec d JOIN lead_submissions u ON u.row_id = d.row_id LEFT JOIN stored t ON t.lead_id = d.lead_id WHERE d.outcome IN ('APPEND', 'UPDATE', 'IGNORE')""",
 })
 
 REFERENCE_SQL.update({

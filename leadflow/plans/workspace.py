@@ -19,17 +19,20 @@ from leadflow.operators import invoices as I
 from leadflow.operators import journeys as J
 from leadflow.operators import marts as M
 from leadflow.operators import standardize as ST
-from leadflow.session import has_checkpoint_dir, materialize
+from leadflow.session import materialize
 from leadflow.settings import DEFAULT_SETTINGS, Settings
 from leadflow.sources.tables import read_table
 
 
 def input_snapshot(spark: SparkSession, data_dir: str) -> tuple:
-    """Names, sizes and modification times of the files in a data folder (metadata only)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(data_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return tuple(sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(path)))
+    """Paths, sizes and modification times of all files in a data folder, at any depth (metadata only)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
 
 
 _WORKSPACES: dict[tuple, "Workspace"] = {}
@@ -46,20 +49,15 @@ def workspace_for(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS,
-                 materialize_shared: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS):
         self.spark = spark
         self.data_dir = data_dir
         self.s = settings
-        self.materialize_shared = materialize_shared
         self.run_id = uuid.uuid4().hex
         self._raw: dict[str, DataFrame] = {}
 
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
-        """Tables read by many later steps are written once and read back as Parquet. Without a
-        shared checkpoint folder they stay lazy: results are the same, only recomputed."""
-        if not self.materialize_shared or not has_checkpoint_dir(self.spark):
-            return df
+        """Tables read by many later steps are written once and read back as Parquet."""
         return materialize(df, name, self.run_id)
 
     def raw(self, name: str) -> DataFrame:
