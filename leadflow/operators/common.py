@@ -1,9 +1,7 @@
 """Shared DataFrame building blocks.
 
-* ``first_by`` keeps the first row per key with ``min(struct(order…, payload…))``: an ordinary
-  aggregate, so Spark combines map-side and a hot key never lands whole in one task.
-* ``lookup_side`` broadcasts a lookup table only after checking its row count; above the bound
-  the join stays a shuffle join and AQE decides at run time.
+``first_by`` keeps the first row per key with ``min(struct(order…, payload…))``: an ordinary aggregate, so
+Spark combines map-side and a hot key never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -13,27 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table (rows) we broadcast by hint; bigger ones go through a shuffle join.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether a lookup table is proven small: counts at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it is proven small (a counted, bounded rule table)."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row DataFrame (e.g. a rule map) to every row, by broadcast.
-
-    Only for rows whose size is bounded by a checked rule table."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(row.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
              payload: Sequence[str]) -> DataFrame:
     """One row per key: the row with the smallest ``order`` tuple, carrying ``payload`` columns.
@@ -46,17 +23,6 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     return agg.select(*keys, *[F.col(f"_first.{p}").alias(p) for p in payload])
 
 
-def nulls_last(c: Column) -> Column:
-    return F.when(c.isNull(), F.lit(1)).otherwise(F.lit(0))
-
-
 def empty_last(c: Column) -> Column:
     """Order key for text where '' (or null) sorts after every other value."""
     return F.when(c.isNull() | (c == F.lit("")), F.lit(1)).otherwise(F.lit(0))
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

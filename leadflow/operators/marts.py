@@ -72,7 +72,11 @@ def entry_offer_funnel(lines: DataFrame, s: Settings = DEFAULT_SETTINGS) -> Data
         F.min(F.struct("invoice_date", "invoice_id", "item_code", "item_name", "revenue")).alias("_a")
     ).select("phone", F.col("_a.invoice_date").alias("offer_date"), F.col("_a.item_name").alias("offer_item"),
              F.col("_a.revenue").alias("offer_revenue"))
-    others = pay.filter(~F.col("_offer")).join(anchors.select("phone", "offer_date"), "phone").withColumn(
+    # One row per phone and day before the join, so that a phone with very many lines stays small in it.
+    days = pay.filter(~F.col("_offer")).groupBy("phone", "invoice_date").agg(
+        F.sum("revenue").alias("revenue"), F.min(F.struct("invoice_id", "item_code", "item_name")).alias("_i")).select(
+        "phone", "invoice_date", "revenue", "_i.*")
+    others = days.join(anchors.select("phone", "offer_date"), "phone").withColumn(
         "_gap", F.datediff("invoice_date", "offer_date")).filter(F.col("_gap") >= 0)
     up = F.col("_gap") >= 1
     agg = others.groupBy("phone").agg(

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from leadflow.functions import label_key, local_date, parse_iso_date, slug, with_phone
 from leadflow.functions.rules import has_appointment_status
 from leadflow.functions.text import blank, collapse_ws, not_blank, utrim
-from leadflow.operators.common import attach_row, is_small
 from leadflow.operators.standardize import normalize_labels
+from leadflow.session import materialize
 from leadflow.settings import APPOINTMENT_STATUS_WORDS, DEFAULT_SETTINGS, LEAD_FIELDS, LEAD_ORIGIN_FIELDS, Settings
 
 SEP = "\u001f"
@@ -67,22 +67,10 @@ def validate(subs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``phone``, ``errors`` ('CODE:field' in emission order) and ``ok``."""
     cat = catalog.select("field", label_key(F.col("value")).alias("_ckey")).distinct()
     df = with_phone(subs, kind="_phone_kind")
-    if is_small(catalog):
-        # The bounded catalog travels as one broadcast row: field -> allowed keys.
-        cmap = cat.groupBy("field").agg(F.collect_set("_ckey").alias("_keys")).agg(
-            F.map_from_entries(F.collect_list(F.struct("field", "_keys"))).alias("_cmap"))
-        df = attach_row(df, cmap)
-        ins = []
-        for col, field in CATALOG_FIELDS:
-            keys = F.coalesce(F.try_element_at(F.col("_cmap"), F.lit(field)), F.array().cast("array<string>"))
-            ins.append(F.when(F.array_contains(keys, label_key(F.col(col))), F.lit(True)).alias(f"_in_{col}"))
-        df = df.select("*", *ins).drop("_cmap")
-    else:
-        for col, field in CATALOG_FIELDS:
-            hit = cat.filter(F.col("field") == field).select(F.col("_ckey").alias(f"_cat_{col}")).withColumn(
-                f"_in_{col}", F.lit(True))
-            df = df.withColumn(f"_key_{col}", label_key(F.col(col))).join(
-                hit, F.col(f"_key_{col}") == F.col(f"_cat_{col}"), "left").drop(f"_cat_{col}", f"_key_{col}")
+    for col, field in CATALOG_FIELDS:
+        hit = cat.filter(F.col("field") == field).select(F.col("_ckey").alias(f"_cat_{col}"), F.lit(True).alias(f"_in_{col}"))
+        df = df.withColumn(f"_key_{col}", label_key(F.col(col))).join(
+            hit, F.col(f"_key_{col}") == F.col(f"_cat_{col}"), "left").drop(f"_cat_{col}", f"_key_{col}")
     # Stage the shared tests as columns so the error list refers to them instead of copying them.
     df = df.select(
         "*",
@@ -214,7 +202,8 @@ def decisions(subs: DataFrame, leads: DataFrame, staged: DataFrame, agents: Data
         "*", F.col("s_checksum").alias("checksum_before"), fingerprint().alias("checksum_after"),
         changed_fields("s_", "").alias("changed"))
     cands = normalize_submission_labels(typed, aliases)
-    cands = validate(cands, catalog)
+    # Written once, as it is read twice; and a filter on ``ok`` would otherwise be planned with all rules spelled out.
+    cands = materialize(validate(cands, catalog), "validated_submissions")
     winners = cands.filter("_winner AND ok")
     dups = detect_duplicates(winners, existing_leads(staged))
     d = cands.join(dups, "row_id", "left").withColumn("rejected", F.coalesce("rejected", F.lit(False)))
@@ -300,7 +289,7 @@ def acknowledgements(d: DataFrame) -> DataFrame:
 
 def submit_drafts(subs: DataFrame, staged: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
     drafts = subs.filter(status_key(F.col("sync_status")).isin("DRAFT", "ERROR"))
-    v = validate(normalize_submission_labels(drafts, aliases), catalog)
+    v = materialize(validate(normalize_submission_labels(drafts, aliases), catalog), "validated_drafts")
     dups = detect_duplicates(v.filter("ok"), existing_leads(staged), against_candidates=False)
     v = v.join(dups, "row_id", "left").withColumn("rejected", F.coalesce("rejected", F.lit(False)))
     passing = F.col("ok") & ~F.col("rejected")
@@ -373,19 +362,37 @@ def apply_lead_commands(commands: DataFrame, subs: DataFrame) -> DataFrame:
     return counted.unionByName(only_conflict)
 
 
-def resolve_conflicts(subs: DataFrame, leads: DataFrame, commands: DataFrame) -> DataFrame:
+def settled_conflicts(subs: DataFrame, leads: DataFrame, commands: DataFrame) -> DataFrame:
+    """Conflicting submissions with the agent's latest ``choice`` and the stored row (columns prefixed s_)."""
     choice = commands.filter(F.col("lead_id").isNotNull()).withColumn("cmd", status_key(F.col("command"))).filter(
         F.col("cmd").isin("USE_MINE", "KEEP_STORED")).groupBy("lead_id").agg(
         F.max(F.struct("issued_at", "command_id", "cmd")).alias("_c")).select("lead_id", F.col("_c.cmd").alias("choice"))
-    conf = subs.filter(status_key(F.col("sync_status")) == "CONFLICT").join(choice, "lead_id")
-    d = with_stored(conf, stored_rows(leads))
+    conflicts = subs.filter(status_key(F.col("sync_status")) == "CONFLICT").join(choice, "lead_id")
+    mine = F.col("choice") == "USE_MINE"
+    newer = F.greatest(F.coalesce("revision", F.lit(0)), F.coalesce("s_revision", F.lit(0)) + 1)
+    return with_stored(conflicts, stored_rows(leads)).withColumn(
+        "settled_revision", F.when(mine, newer).otherwise(F.col("s_revision")).cast("int"))
+
+
+def resolve_conflicts(settled: DataFrame) -> DataFrame:
+    """What becomes of each settled submission."""
+    status = F.when(F.col("choice") == "USE_MINE", F.lit("READY")).otherwise(F.lit("IMPORTED"))
+    return settled.select("row_id", "choice", status.alias("sync_status"), F.col("settled_revision").alias("revision"),
+                          F.col("s_checksum").alias("base_checksum"))
+
+
+def conflict_audit_log(settled: DataFrame) -> DataFrame:
+    """One entry per settled conflict, whichever side won, in the columns of ``audit_log``: the fields in
+    dispute, the stored row, and the version chosen."""
     mine = F.col("choice") == "USE_MINE"
-    own = F.coalesce(F.col("revision"), F.lit(0))
-    stored_rev = F.coalesce(F.col("s_revision"), F.lit(0))
-    return d.select(
-        "row_id", "choice", F.when(mine, F.lit("READY")).otherwise(F.lit("IMPORTED")).alias("sync_status"),
-        F.when(mine, F.greatest(own, stored_rev + 1)).otherwise(F.col("s_revision")).cast("int").alias("revision"),
-        F.col("s_checksum").alias("base_checksum"))
+    stored = F.to_json(F.struct(*[F.col(f"s_{f}").alias(f) for f in LEAD_FIELDS]))
+    typed = F.to_json(F.struct(*LEAD_FIELDS))
+    return settled.select(
+        "row_id", "lead_id", F.col("settled_revision").alias("revision"), "agent_id", F.col("choice").alias("action"),
+        F.array_join(changed_fields("s_", ""), ", ").alias("changed_fields"), F.col("s_checksum").alias("checksum_before"),
+        F.when(mine, fingerprint()).otherwise(F.col("s_checksum")).alias("checksum_after"),
+        F.when(F.col("s_checksum").isNotNull(), stored).alias("before_json"),
+        F.when(mine, typed).when(F.col("s_checksum").isNotNull(), stored).alias("after_json"))
 
 
 def agent_work_queue(subs: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,9 +112,8 @@ def apply_lead_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conflicting rows settled by the agent's latest choice."""
-    w = workspace_for(spark, data_dir)
-    return R.resolve_conflicts(w.raw("lead_submissions"), w.raw("lead_rows"), w.raw("lead_commands"))
+    """Conflicting rows settled by the agent's latest choice; every choice is logged in the shared work folder."""
+    return run_conflict_resolution(spark, data_dir, work_path(spark, "leadflow-lead-sync", uuid.uuid4().hex), "all")
 
 
 def agent_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,11 +146,40 @@ def lead_revision_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_id", "lead_id", "customer_name", "phone_raw", "status", "revision", "agent_id")
 
 
+def run_conflict_resolution(spark: SparkSession, data_dir: str, out_root: str, batch_id: str) -> DataFrame:
+    """Settles conflicts and adds the choices to the audit log under ``out_root``."""
+    w = workspace_for(spark, data_dir)
+    settled = R.settled_conflicts(w.raw("lead_submissions"), w.raw("lead_rows"), w.raw("lead_commands"))
+    R.conflict_audit_log(settled).write.mode("overwrite").parquet(
+        f"{out_root.rstrip('/')}/audit_log/batch_id=conflicts-{batch_id}")
+    return R.resolve_conflicts(settled)
+
 
 class SyncLockError(RuntimeError):
     """Another lead sync holds the lock."""
 
 
+#: A lock older than this was left behind by a run that was killed.
+LOCK_HOURS = 6
+
+
+@contextmanager
+def one_writer(spark: SparkSession, root: str, lock_hours: float = LOCK_HOURS) -> Iterator[None]:
+    """Holds the newest of the numbered lock files under ``root``. An expired lock stays where it is and the
+    next number is taken, which only one run can create."""
+    folder, fs = _fs(spark, f"{root}/_locks")
+    fs.mkdirs(folder)
+    held = [(int(f.getPath().getName()), f.getModificationTime()) for f in fs.listStatus(folder)]
+    last, since = max(held, default=(0, 0))
+    lock, _ = _fs(spark, f"{root}/_locks/{last + 1}")
+    if time.time() * 1000 - since < lock_hours * 3_600_000 or not fs.createNewFile(lock):
+        raise SyncLockError(f"a lead sync is already running under {root}")
+    try:
+        yield
+    finally:
+        fs.delete(lock, False)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -164,13 +195,10 @@ def run_lead_sync(spark: SparkSession, data_dir: str, out_root: str, batch_id: s
     * ``audit_log/batch_id=…``, ``error_ledger/batch_id=…``, ``agent_status/batch_id=…``.
 
     Every output of a batch is overwritten as a whole, so a rerun after a stop gives the same
-    tables. A lock file created atomically keeps to one writer at a time.
+    tables. A lock keeps to one writer at a time.
     """
     root = out_root.rstrip("/")
-    lock, fs = _fs(spark, f"{root}/_lock")
-    if not fs.createNewFile(lock):
-        raise SyncLockError(f"a lead sync is already running under {root}")
-    try:
+    with one_writer(spark, root):
         sync = lead_sync(spark, data_dir)
         d = sync.decisions
         sync.snapshot.write.mode("overwrite").parquet(f"{root}/snapshots/{batch_id}")
@@ -180,5 +208,3 @@ def run_lead_sync(spark: SparkSession, data_dir: str, out_root: str, batch_id: s
         R.agent_sync_status(sync.roster, d, sync.ledger).write.mode("overwrite").parquet(
             f"{root}/agent_status/batch_id={batch_id}")
         return spark.read.parquet(f"{root}/snapshots/{batch_id}")
-    finally:
-        fs.delete(lock, False)

@@ -44,6 +44,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_dir(spark)] + [p.strip("/") for p in parts])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; storage that fails to answer raises."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def materialize(df: DataFrame, name: str, run_id: str | None = None) -> DataFrame:
     """Write a shared intermediate once as Parquet under the checkpoint folder and read it back.
 

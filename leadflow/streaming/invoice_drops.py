@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import invoices as I
-from leadflow.session import work_path
+from leadflow.session import path_exists, work_path
 from leadflow.settings import DEFAULT_SETTINGS, Settings
 from leadflow.sources.tables import read_table
 
@@ -29,11 +29,10 @@ MANIFEST_SCHEMA = "file_name string, dropped_at timestamp_ntz, mime_type string,
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # nothing written yet
+    """What earlier micro-batches wrote. State that is there but can't be read stops the batch."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema + ", batch_id bigint")
-    return df.filter(F.col("batch_id") < batch_id)
+    return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
 
 
 def process_drop_batch(drops: DataFrame, batch_id: int, lines: DataFrame, state_root: str,

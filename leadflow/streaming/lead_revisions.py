@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators import revisions as R
 from leadflow.operators import standardize as ST
+from leadflow.session import path_exists
 from leadflow.settings import DEFAULT_SETTINGS, Settings
 
 NULL_UNIT = "\u0000no-batch"
@@ -33,15 +34,9 @@ def _unit_key(batch_id: str | None) -> str:
     return hashlib.sha1(raw.encode("utf-8")).hexdigest()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def current_snapshot(spark: SparkSession, state_root: str, initial: DataFrame) -> DataFrame:
     pointer = f"{state_root}/current"
-    if not _exists(spark, pointer):
+    if not path_exists(spark, pointer):
         return initial
     path = spark.read.json(pointer).first()["path"]
     return spark.read.parquet(path)
@@ -52,7 +47,7 @@ def merge_unit(spark: SparkSession, subs: DataFrame, batch_id: str | None, state
     """Merge one unit; returns False when the unit was already committed."""
     key = _unit_key(batch_id)
     marker = f"{state_root}/units/{key}"
-    if _exists(spark, marker):
+    if path_exists(spark, marker):
         return False
     leads = current_snapshot(spark, state_root, initial)
     staged = ST.stage_leads(leads, aliases, s)

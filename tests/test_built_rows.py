@@ -92,7 +92,11 @@ def test_resolve_conflicts_choices(spark):
         "command_id long, lead_id string, agent_id string, batch_id string, command string, issued_at timestamp_ntz,"
         " customer_name string")
     stored = {r["_slid"]: r["s_checksum"] for r in R.stored_rows(leads).collect()}
-    got = {r["row_id"]: r for r in R.resolve_conflicts(subs, leads, cmds).collect()}
+    settled = R.settled_conflicts(subs, leads, cmds)
+    got = {r["row_id"]: r for r in R.resolve_conflicts(settled).collect()}
+    logged = {r["row_id"]: r for r in R.conflict_audit_log(settled).collect()}
+    assert {k: r["action"] for k, r in logged.items()} == {k: r["choice"] for k, r in got.items()}
+    assert all((r["after_json"] == r["before_json"]) == (r["action"] == "KEEP_STORED") for r in logged.values())
     assert (got[10]["choice"], got[10]["sync_status"], got[10]["revision"]) == ("USE_MINE", "READY", 5)
     assert (got[11]["choice"], got[11]["sync_status"], got[11]["revision"]) == ("KEEP_STORED", "IMPORTED", 2)
     assert got[10]["base_checksum"] == stored["L1"] and got[11]["base_checksum"] == stored["L2"]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadflow.functions.dates import parse_date
 from leadflow.functions.text import slug
 from leadflow.operators import revisions as R
-from leadflow.plans.revisions import lead_sync
+from leadflow.plans.revisions import SyncLockError, lead_sync, one_writer
 
 
 def test_next_edit_of_an_updated_lead_is_no_conflict(spark, mid_dir):
@@ -31,3 +32,13 @@ def test_composed_and_decomposed_names_share_an_id(spark):
     name = "Ngọc Trâm"
     rows = spark.createDataFrame([(unicodedata.normalize(f, name),) for f in ("NFC", "NFD")], "n string")
     assert {r["s"] for r in rows.select(slug(F.col("n")).alias("s")).collect()} == {"ngoc_tram"}
+
+
+def test_an_expired_lock_stops_nobody(spark, tmp_path):
+    with one_writer(spark, str(tmp_path)):
+        with pytest.raises(SyncLockError), one_writer(spark, str(tmp_path)):
+            pass
+        with one_writer(spark, str(tmp_path), lock_hours=-1):
+            pass
+    with one_writer(spark, str(tmp_path)):
+        pass
