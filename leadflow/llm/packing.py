@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.columns import read_documents
+from leadflow.llm.copies import with_copy_cluster
 
 SEQUENCE_LENGTH = 8192
 GROUP_SIZE = 4096
@@ -79,9 +80,9 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_LENGTH, group_size: int = GRO
 
 
 def with_packing_keys(docs: DataFrame) -> DataFrame:
-    """Size in characters, and as the duplicate cluster the text without regard to case and spacing."""
-    plain = F.regexp_replace(F.lower("text"), r"\s+", " ")
-    return docs.select("doc_id", F.length("text").alias("size"), "source", F.xxhash64(plain).alias("cluster"))
+    """Size in characters, and as the duplicate cluster the texts that share most of their shingles."""
+    rows = docs.select("doc_id", F.length("text").alias("size"), "source", "text")
+    return with_copy_cluster(rows, keep=["doc_id", "size", "source"])
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
