@@ -11,6 +11,7 @@ A null text has no bytes; every row counts one byte more, for its end.
 from __future__ import annotations
 
 import math
+import uuid
 from collections import deque
 from collections.abc import Sequence
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.llm.columns import read_documents
-from leadflow.session import materialize
+from leadflow.session import materialize, work_path
 
 SHARDS = 16
 BLOCK_ROWS = 2000
@@ -103,13 +104,15 @@ def reshard(rows: DataFrame, weights: Sequence[float], block_rows: int = BLOCK_R
     return placed.join(first, groups).withColumn("slot", slot).drop("block", "at", "first_slot")
 
 
-def rewrite_affected(docs: DataFrame, placed: DataFrame, folder: str) -> list[int]:
+def rewrite_affected(docs: DataFrame, placed: DataFrame, folder: str, key: Sequence[str] = ("doc_id",)) -> list[int]:
     """Writes the new files of those shards that gain or lose rows, as ``shard=<k>`` under the new
-    ``folder``, and returns their numbers; other shards keep their files. ``doc_id`` must be unique."""
+    ``folder``, and returns their numbers; other shards keep their files. The columns ``key`` tell the rows of
+    both tables apart and are never null; ``placed`` adds its other columns."""
     moves = placed.where("shard != old_shard").select(F.explode(F.array("shard", "old_shard")).alias("k")).distinct()
     affected = sorted(r["k"] for r in moves.collect())
-    docs.join(placed.where(F.col("shard").isin(affected)).select("doc_id", "shard"), "doc_id").repartition(
-        "shard", F.pmod(F.xxhash64("doc_id"), F.lit(8))).write.partitionBy("shard").parquet(folder)
+    added = [c for c in ("shard", "slot") if c in placed.columns]
+    docs.join(placed.where(F.col("shard").isin(affected)).select(*key, *added), [*key]).repartition(
+        "shard", F.pmod(F.xxhash64(*key), F.lit(8))).write.partitionBy("shard").parquet(folder)
     return affected
 
 
@@ -117,10 +120,24 @@ def text_size(text: str = "text") -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
+def move_rows(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """``docs``, read from files, has ``old_shard``. Rewrites the shards that change, whole rows, under the shared
+    checkpoint folder, and returns all rows as they now lie in files, with ``shard`` and ``slot``."""
+    spark, key = docs.sparkSession, ["row_file", "row_index"]  # safe for ids that are null or repeated
+    docs = docs.select("*", F.xxhash64("_metadata.file_path").alias(key[0]), F.col("_metadata.row_index").alias(key[1]))
+    rows = materialize(docs.select(*key, "doc_id", text_size().alias("size"), "old_shard"), "document_sizes")
+    placed = materialize(reshard(rows, weights).select(*key, "old_shard", "shard", "slot"), "new_places")
+    folder = work_path(spark, "leadflow-tables", uuid.uuid4().hex, "shards")
+    affected = rewrite_affected(docs, placed, folder, key)
+    same = docs.join(placed.where(~F.col("shard").isin(affected)).drop("old_shard"), key)
+    written = spark.read.schema(same.schema).parquet(folder)
+    return (written if {*range(len(weights))} <= {*affected} else written.unionByName(same)).drop(*key)
+
+
 def even_out_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that lie in shards by source, which differ widely in size, go to as many even shards."""
-    docs = read_documents(spark, data_dir, "doc_id", "text", "source")
-    rows = docs.select("doc_id", text_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-                       F.coalesce(F.crc32("source") % SHARDS, F.lit(0)).cast("int").alias("old_shard"))
-    return reshard(materialize(rows, "document_sizes"), [1] * SHARDS).withColumns(
-        {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+    docs = read_documents(spark, data_dir).withColumn(
+        "old_shard", F.coalesce(F.crc32("source") % SHARDS, F.lit(0)).cast("int"))
+    return move_rows(docs, [1] * SHARDS).select(
+        "shard", "old_shard", "doc_id", text_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        "slot", F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
