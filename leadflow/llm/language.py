@@ -6,7 +6,7 @@ hashed sequences, so one binary search serves all languages. A text belongs to t
 spends the fewest nats per letter on it, if these are no more than calibration texts of that language
 led to expect; else the prediction stands but is marked as rejected.
 
-Models are fitted on a sample of at most ``sample_per_language`` labelled texts (about; texts are picked
+Models are fitted on a sample of at most ``sample_per_language`` different labelled texts (about; texts are picked
 by a hash of their content), whole texts each. A null text, or one without letters, is ``und`` with score
 0, and rejected. Without any labelled text every prediction is ``und``.
 """
@@ -175,12 +175,14 @@ def fit_language_models(labelled: DataFrame, sample_per_language: int = SAMPLE_P
     """Fits on ``text`` and ``lang``. Sequences are counted in Spark; what comes to the driver is bounded by
     the sample: a row for each language and distinct sequence, and the tenth of the texts that calibrates."""
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    # Copies count once: they would be drawn or left out together.
+    different = labelled.select("lang", F.xxhash64("text")).distinct()
+    sizes = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModels([])
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_per_language / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = labelled.withColumn("draw", draw / share[F.col("lang")]).where("draw < 1")
+    sample = labelled.withColumn("draw", draw / share[F.col("lang")]).where("draw < 1").distinct()
 
     def count(batches):
         import pyarrow as pa
