@@ -7,8 +7,9 @@ the share of equal ones, corrected for those that are equal by chance, estimates
 candidates. The rest is confirmed on the full sets.
 
 Only groups are wanted, so most pairs within a band need no look. First all texts of a band are compared with two of
-them. What links belongs together from then on, and only pairs across the groups so found are compared, in blocks that
-bound the work of a task. Equal sets are one node from the start, however many copies there are.
+them. What links belongs together from then on, and only pairs across the groups so found are compared, if they share one
+of the shingles that tell them apart from the rest of the band. Equal sets are one node from the start, however many
+copies there are.
 
 Words are runs of anything but ASCII white space, and letters A to Z lose their case. A text of one or two words is one
 shingle. One without words has an empty set and links with nothing.
@@ -99,28 +100,47 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return sizes & (estimated_similarity(f"{a}.planes", f"{b}.planes") >= wanted - MARGIN * spread)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of nodes ``a``, ``b`` that link by their full sets."""
+def _linked(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs of nodes ``a``, ``b`` that link: first by the estimate, then by their full sets."""
+    marks = F.struct("node", "n_shingles", "planes")
+    pairs = pairs.join(nodes.select(F.col("node").alias("a"), marks.alias("x")), "a").join(
+        nodes.select(F.col("node").alias("b"), marks.alias("y")), "b").where(_may_link("x", "y", percent)).select("a", "b")
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.withColumn("shared", shared).where(
         F.col("shared") * 100 >= (F.size("set_a") + F.size("set_b") - F.col("shared")) * percent).select("a", "b")
 
 
-def _across_groups(members: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs ``a``, ``b`` of one band whose texts are in different groups (``root``) so far. Texts outside the
-    group of the band's first text are compared with all others; a band of one group is left out."""
-    bands = members.groupBy("band").agg(
-        F.min(F.struct("node", "root"))["root"].alias("home"), F.min("root").alias("least"), F.max("root").alias("most"),
-        F.count("*").alias("n")).where("least < most").select("band", "home", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"))
-    mixed = members.join(bands, "band")
+def _across_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs ``a``, ``b`` whose texts share a band but are in different groups (``root``) so far.
+
+    The texts of a band put their shingles in one order: first those that the band's first text (``least``) lacks, which
+    are mostly theirs alone, then the rest. Two texts that link lack few of each other's shingles, so the first one that
+    they share comes early in both. Only texts that share such an early shingle are compared. In bands of up to three
+    texts all pairs are known already."""
+    mixed = members.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n")).where(
+        "x < y and n > 3").select("band")
+    texts = members.join(mixed, "band").select("node", "root", "least").distinct()
+    texts = texts.join(sets.toDF("node", "own"), "node").join(sets.toDF("least", "first"), "least")
+    size = F.size("own")
+    order = F.concat(F.array_except("own", "first"), F.array_intersect("own", "first"))
+    early = F.slice(order, 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
+    early = materialize(texts.select("node", "root", "least", size.alias("size"), F.posexplode(early).alias("place", "shingle")),
+                        "early_shingles")
+    shared = early.groupBy("least", "shingle").agg(
+        F.min(F.struct("node", "root"))["root"].alias("home"), F.min("root").alias("x"), F.max("root").alias("y"),
+        F.count("*").alias("n")).where("x < y").select("least", "shingle", "home", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"))
+    rows = early.join(shared, ["least", "shingle"])
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    x = mixed.where("root != home").select("*", block.alias("i")).select("*", blocks.alias("j")).alias("x")
-    y = mixed.select("*", block.alias("j")).select("*", blocks.alias("i")).alias("y")
+    # Texts outside one of the groups are compared with all, in blocks that bound a task.
+    x = rows.where("root != home").select("*", block.alias("i")).select("*", blocks.alias("j")).alias("x")
+    y = rows.select("*", block.alias("j")).select("*", blocks.alias("i")).alias("y")
     once = (F.col("y.root") == F.col("y.home")) | (F.col("x.node") < F.col("y.node"))
-    same_block = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("band", "i", "j")]
-    return x.join(y, [*same_block, F.col("x.root") != F.col("y.root"), once, _may_link("x", "y", percent)]).select(
+    common = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent))
+    near = [F.col(f"{t}.place") <= F.col(f"{t}.size") - common for t in "xy"]
+    same_block = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("least", "shingle", "i", "j")]
+    return x.join(y, [*same_block, F.col("x.root") != F.col("y.root"), once, *near]).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
@@ -133,15 +153,10 @@ def _linked_nodes(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     texts = docs.join(wanted, docs["text_key"].eqNullSafe(wanted["text_key"]) & docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
     sets = materialize(with_text_columns(texts, "node long, shingles array<long>", lambda: _sets, keep=[]), "shingle_sets")
 
-    marks = nodes.select("node", "n_shingles", "planes")
     pairs = shared.select(F.col("node").alias("a"), F.explode(F.array("least", "most")).alias("b")).where("a != b").distinct()
-    near = pairs.join(marks.select(F.col("node").alias("a"), F.struct("*").alias("x")), "a").join(
-        marks.select(F.col("node").alias("b"), F.struct("*").alias("y")), "b").where(_may_link("x", "y", percent))
-    roots = materialize(connected_components(_confirmed(near.select("a", "b"), sets, percent)), "first_groups")
-
-    members = shared.select("band", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    more = materialize(_confirmed(_across_groups(materialize(members.join(marks, "node"), "band_members"), percent), sets, percent),
-                       "further_links")
+    roots = materialize(connected_components(_linked(pairs, nodes, sets, percent)), "first_groups")
+    members = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    more = materialize(_linked(_across_groups(members, sets, percent), nodes, sets, percent), "further_links")
     if more.isEmpty():
         return roots
     return connected_components(more.union(roots.select("node", "root")))

@@ -57,6 +57,12 @@ def near_copies(seed: int) -> list[tuple[int, str]]:
             for _ in range(r.randint(0, 3)):
                 text[r.randrange(len(text))] = words(r, 1)[0]
     texts += [" ".join(shared + words(r, r.randint(5, 60))) for _ in range(60)]
+    template = words(r, 90)
+    for _ in range(150):  # one group's core, and edited texts around it that link with few or none
+        text = list(template)
+        for _ in range(r.randint(0, 12)):
+            text[r.randrange(len(text))] = words(r, 1)[0]
+        texts.append(" ".join(text))
     r.shuffle(texts)
     return list(enumerate(texts))
 
