@@ -111,26 +111,41 @@ def _linked(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -
         F.col("shared") * 100 >= (F.size("set_a") + F.size("set_b") - F.col("shared")) * percent).select("a", "b")
 
 
+def _early_shingles(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``texts`` (``node``, ``root``, ``centre``) with the ``size`` of their sets and, row by row, the shingles that come early
+    in them, with their ``place``. Texts with the same centre share one order: first the shingles that the centre lacks, from
+    rare to frequent ones, then the rest. A shingle that no other such text has takes its place but is left out."""
+    both = texts.join(sets.toDF("node", "own"), "node").join(sets.toDF("centre", "first"), "centre")
+    both = materialize(both.select("node", "root", "centre", F.size("own").alias("size"),
+                                   F.array_except("own", "first").alias("extra"), F.array_intersect("own", "first").alias("usual")),
+                       "shingles_by_centre")
+    extra = both.select("node", "centre", F.explode("extra").alias("shingle"))
+    often = extra.groupBy("centre", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    often = extra.join(often, ["centre", "shingle"]).groupBy("node", "centre").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("often"))
+    ordered = F.concat(F.coalesce("often", F.array().cast("array<long>")), "usual")
+    alone = F.col("size") - F.size("ordered")
+    most = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - alone
+    return both.join(often, ["node", "centre"], "left").withColumn("ordered", ordered).select(
+        "node", "root", "centre", "size", alone.alias("alone"),
+        F.posexplode(F.slice("ordered", 1, F.greatest(most, F.lit(0)).cast("int"))).alias("place", "shingle")).withColumn(
+        "place", F.col("place") + F.col("alone")).drop("alone")
+
+
 def _across_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs ``a``, ``b`` whose texts share a band but are in different groups (``root``) so far.
 
-    The texts of a band put their shingles in one order: first those that the band's first text (``least``) lacks, which
-    are mostly theirs alone, then the rest. Two texts that link lack few of each other's shingles, so the first one that
-    they share comes early in both. Only texts that share such an early shingle are compared. In bands of up to three
-    texts all pairs are known already."""
+    Two texts that link lack few of each other's shingles. In whatever order both put theirs, the first one that they
+    share therefore comes early in both, and only texts that share such an early shingle are compared. With rare
+    shingles first, few others do. In bands of up to three texts all pairs are known already."""
     mixed = members.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n")).where(
         "x < y and n > 3").select("band")
-    texts = members.join(mixed, "band").select("node", "root", "least").distinct()
-    texts = texts.join(sets.toDF("node", "own"), "node").join(sets.toDF("least", "first"), "least")
-    size = F.size("own")
-    order = F.concat(F.array_except("own", "first"), F.array_intersect("own", "first"))
-    early = F.slice(order, 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
-    early = materialize(texts.select("node", "root", "least", size.alias("size"), F.posexplode(early).alias("place", "shingle")),
-                        "early_shingles")
-    shared = early.groupBy("least", "shingle").agg(
+    texts = members.join(mixed, "band").select("node", "root", "centre").distinct()
+    early = materialize(_early_shingles(texts, sets, percent), "early_shingles")
+    shared = early.groupBy("centre", "shingle").agg(
         F.min(F.struct("node", "root"))["root"].alias("home"), F.min("root").alias("x"), F.max("root").alias("y"),
-        F.count("*").alias("n")).where("x < y").select("least", "shingle", "home", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"))
-    rows = early.join(shared, ["least", "shingle"])
+        F.count("*").alias("n")).where("x < y").select("centre", "shingle", "home", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"))
+    rows = early.join(shared, ["centre", "shingle"])
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     # Texts outside one of the groups are compared with all, in blocks that bound a task.
@@ -139,7 +154,7 @@ def _across_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
     once = (F.col("y.root") == F.col("y.home")) | (F.col("x.node") < F.col("y.node"))
     common = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent))
     near = [F.col(f"{t}.place") <= F.col(f"{t}.size") - common for t in "xy"]
-    same_block = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("least", "shingle", "i", "j")]
+    same_block = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("centre", "shingle", "i", "j")]
     return x.join(y, [*same_block, F.col("x.root") != F.col("y.root"), once, *near]).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
@@ -147,13 +162,17 @@ def _across_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
 def _linked_nodes(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``root``, which names its group, for the nodes with a link."""
     bands = nodes.select("node", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    shared = materialize(bands.join(shared, "band"), "minhash_bands")
+    sizes = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(bands.join(sizes, "band"), "minhash_bands")
+    # The text that shares most is likely the one that the others were made from.
+    ranked = shared.join(shared.groupBy("node").agg(F.sum("n").alias("weight")), "node").groupBy("band").agg(
+        F.max(F.struct("weight", "node"))["node"].alias("centre"), F.min(F.struct("weight", "node"))["node"].alias("edge"))
+    shared = materialize(shared.join(ranked, "band"), "band_centres")
     wanted = nodes.join(shared.select("node").distinct(), "node", "left_semi").select("first.*")
     texts = docs.join(wanted, docs["text_key"].eqNullSafe(wanted["text_key"]) & docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
     sets = materialize(with_text_columns(texts, "node long, shingles array<long>", lambda: _sets, keep=[]), "shingle_sets")
 
-    pairs = shared.select(F.col("node").alias("a"), F.explode(F.array("least", "most")).alias("b")).where("a != b").distinct()
+    pairs = shared.select(F.col("node").alias("a"), F.explode(F.array("centre", "edge")).alias("b")).where("a != b").distinct()
     roots = materialize(connected_components(_linked(pairs, nodes, sets, percent)), "first_groups")
     members = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     more = materialize(_linked(_across_groups(members, sets, percent), nodes, sets, percent), "further_links")
