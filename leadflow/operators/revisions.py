@@ -15,7 +15,7 @@ an audit log, an error ledger and acknowledgements. Everything is set-based:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,7 +109,7 @@ def validate(subs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- duplicates
 
-def _existing_two_smallest(existing: DataFrame, keys: DataFrame) -> DataFrame:
+def existing_two_smallest(existing: DataFrame, keys: DataFrame) -> DataFrame:
     """Per (phone, day) of ``keys``: the two smallest distinct lead ids among existing leads."""
     e = existing.join(keys, ["phone", "lead_day"], "left_semi")
     e1 = e.groupBy("phone", "lead_day").agg(F.min("_elid").alias("_e1"))
@@ -130,7 +130,7 @@ def detect_duplicates(cands: DataFrame, existing: DataFrame, against_candidates:
     c = cands.filter(F.col("phone").isNotNull() & F.col("lead_day").isNotNull()).select(
         "row_id", "lead_id", "phone", "lead_day", "updated_at",
         not_blank(F.col("duplicate_reason")).alias("_has_reason"))
-    e = _existing_two_smallest(existing, c.select("phone", "lead_day").distinct())
+    e = existing_two_smallest(existing, c.select("phone", "lead_day").distinct())
     c = c.join(e, ["phone", "lead_day"], "left")
     lid = F.col("lead_id")
     if against_candidates:
@@ -181,17 +181,17 @@ def action_expr() -> Column:
     )
 
 
-def merge_candidates(subs: DataFrame, agents: DataFrame) -> DataFrame:
+def merge_candidates(subs: DataFrame, agents: DataFrame, keys: Sequence[str] = ("lead_id",)) -> DataFrame:
     """READY submissions of active agents with a lead id; ``_winner`` marks the highest revision per
-    lead (ties: latest updated_at, highest row_id); the others are superseded."""
+    lead, or per ``keys`` (ties: latest updated_at, highest row_id); the others are superseded."""
     active = agents.filter(status_key(F.col("active")) == "TRUE").filter(not_blank(F.col("agent_id"))).select(
         F.trim(F.col("agent_id")).alias("_aid")).distinct()
     ready = subs.filter((status_key(F.col("sync_status")) == "READY") & not_blank(F.col("lead_id")))
     ready = ready.join(active, F.trim(F.col("agent_id")) == F.col("_aid"), "left_semi")
     order = F.struct(F.coalesce(F.col("revision"), F.lit(0)).alias("r"), F.col("updated_at").alias("u"),
                      F.col("row_id").alias("i"))
-    best = ready.groupBy("lead_id").agg(F.max(order).alias("_best")).select("lead_id", F.col("_best.i").alias("_wid"))
-    return ready.join(best, "lead_id").withColumn("_winner", F.col("row_id") == F.col("_wid")).drop("_wid")
+    best = ready.groupBy(*keys).agg(F.max(order).alias("_best")).select(*keys, F.col("_best.i").alias("_wid"))
+    return ready.join(best, list(keys)).withColumn("_winner", F.col("row_id") == F.col("_wid")).drop("_wid")
 
 
 def decisions(subs: DataFrame, leads: DataFrame, staged: DataFrame, agents: DataFrame, catalog: DataFrame,

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from leadflow.operators import revisions as R
 from leadflow.plans.workspace import Workspace, workspace_for
 from leadflow.session import work_path
+from leadflow.sources.commits import CommittedTables
+from leadflow.streaming import lead_revisions
 
 SNAPSHOT_COLUMNS = ("row_id", "lead_id", "lead_date_raw", "customer_name", "phone_raw", "source", "status",
                     "appointment_date_raw", "appointment_time", "notes", "revision", "batch_id", "agent_id")
@@ -146,6 +148,32 @@ def lead_revision_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_id", "lead_id", "customer_name", "phone_raw", "status", "revision", "agent_id")
 
 
+def _streamed_state(spark: SparkSession, data_dir: str) -> tuple[Workspace, CommittedTables]:
+    """Runs the lead sync stream over all submissions, once for all reports over the same inputs."""
+    w = workspace_for(spark, data_dir)
+    tables = w.__dict__.get("_streamed_leads")
+    if tables is None:
+        root = work_path(spark, "leadflow-lead-stream", uuid.uuid4().hex)
+        # A pattern, as the table can be one file or a folder of them.
+        lead_revisions.run_stream(
+            spark, f"{data_dir.rstrip('/')}/lead_submissions.parque[t]", w.raw("lead_submissions").schema, f"{root}/state",
+            f"{root}/checkpoint", w.raw("lead_rows"), w.raw("sales_agents"), w.raw("catalog_values"), w.raw("label_aliases"), w.s)
+        tables = w.__dict__["_streamed_leads"] = CommittedTables(spark, f"{root}/state")
+    return w, tables
+
+
+def stream_lead_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lead table after all submission batches, each merged against what the one before it left."""
+    w, tables = _streamed_state(spark, data_dir)
+    return lead_revisions.current_leads(w.raw("lead_rows"), tables).select(
+        "row_id", "lead_id", "customer_name", "phone_raw", "status", "revision", "agent_id")
+
+
+def lead_sync_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the continuous sync did with each submission, and which later one settled an error or conflict."""
+    return lead_revisions.lead_outcomes(_streamed_state(spark, data_dir)[1])
+
+
 def run_conflict_resolution(spark: SparkSession, data_dir: str, out_root: str, batch_id: str) -> DataFrame:
     """Settles conflicts and adds the choices to the audit log under ``out_root``."""
     w = workspace_for(spark, data_dir)

@@ -1,87 +1,71 @@
-"""Lead sync as a stream: agents' submissions arrive continuously, and each submission batch is
-merged against the lead snapshot left by the previous one.
+"""Lead sync as a stream: agents' submissions arrive continuously, and each submission batch is merged against the leads
+that the batches before it left behind.
 
-Units are submission ``batch_id`` values, taken in order of (earliest ``updated_at`` of the unit,
-batch id); rows without a batch id form one unit processed last. Inside a micro-batch the units it
-holds are merged one after another; state lives in written tables under ``state_root``:
+Batches are ``batch_id`` values in the order of their earliest ``updated_at``; rows without one come last. A micro-batch
+merges all that it holds in one pass (see ``operators.lead_replay``) and then commits three tables at once:
 
-* ``snapshots/unit=<key>``: the lead table after a unit (a new path each time, so the snapshot
-  being read is never overwritten);
-* ``current``: a one-row pointer to the latest snapshot;
-* ``units/<key>``: a marker written after a unit commits. A replayed unit finds its marker and
-  changes nothing; a restart resumes from the last committed unit.
+* ``changes``: the lead rows that were written; the lead table is the first one with the newest changes over it, so a
+  micro-batch writes no more than it changes;
+* ``outcomes``: what each sender's row becomes;
+* ``taken``: the submissions seen, so that a repeated micro-batch changes nothing.
 
-Lateness never drops a row: there is no watermark.
+Lateness never drops a row: there is no watermark, and a late row of an earlier batch is merged when it comes.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.operators import revisions as R
-from leadflow.operators import standardize as ST
-from leadflow.session import path_exists
-from leadflow.settings import DEFAULT_SETTINGS, Settings
-
-NULL_UNIT = "\u0000no-batch"
-
+from leadflow.operators import lead_replay as L
+from leadflow.session import materialize
+from leadflow.settings import DEFAULT_SETTINGS, LEAD_FIELDS, Settings
+from leadflow.sources.commits import CommittedTables
 
-def _unit_key(batch_id: str | None) -> str:
-    raw = NULL_UNIT if batch_id is None else batch_id
-    return hashlib.sha1(raw.encode("utf-8")).hexdigest()
+CHANGES = ("row_id long, lead_id string, " + ", ".join(f"{f} string" for f in LEAD_FIELDS)
+           + ", revision int, batch_id string, submitted_at timestamp_ntz, agent_id string")
+OUTCOMES = ("row_id long, lead_id string, action string, sync_status string, revision int, synced_revision int, "
+            "base_checksum string, codes array<string>, batch_start timestamp_ntz, batch string")
 
 
-def current_snapshot(spark: SparkSession, state_root: str, initial: DataFrame) -> DataFrame:
-    pointer = f"{state_root}/current"
-    if not path_exists(spark, pointer):
-        return initial
-    path = spark.read.json(pointer).first()["path"]
-    return spark.read.parquet(path)
+def current_leads(initial: DataFrame, tables: CommittedTables) -> DataFrame:
+    """The lead table after all committed batches."""
+    changes = tables.read("changes", CHANGES)
+    newest = changes.groupBy("lead_id").agg(F.max("commit").alias("commit"))
+    changes = changes.join(newest, ["lead_id", "commit"]).drop("commit")
+    replaced = changes.select(F.col("row_id").alias("_row"), F.col("lead_id").alias("_lead"))
+    kept = initial.join(replaced, (F.col("lead_id") == F.col("_lead")) & (F.col("row_id") == F.col("_row")), "left_anti")
+    return kept.select(*changes.columns).unionByName(changes)
 
 
-def merge_unit(spark: SparkSession, subs: DataFrame, batch_id: str | None, state_root: str, initial: DataFrame,
-               agents: DataFrame, catalog: DataFrame, aliases: DataFrame, s: Settings = DEFAULT_SETTINGS) -> bool:
-    """Merge one unit; returns False when the unit was already committed."""
-    key = _unit_key(batch_id)
-    marker = f"{state_root}/units/{key}"
-    if path_exists(spark, marker):
-        return False
-    leads = current_snapshot(spark, state_root, initial)
-    staged = ST.stage_leads(leads, aliases, s)
-    d = R.decisions(subs, leads, staged, agents, catalog, aliases)
-    path = f"{state_root}/snapshots/unit={key}"
-    R.merged_snapshot(leads, d).write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(path,)], "path string").write.mode("overwrite").json(f"{state_root}/current")
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").json(marker)
-    return True
+def lead_outcomes(tables: CommittedTables) -> DataFrame:
+    """What became of every submission so far, and which later one settled it."""
+    return L.with_resolution(tables.read("outcomes", OUTCOMES)).drop("commit", "batch_start", "batch")
 
 
 def process_submissions(batch: DataFrame, state_root: str, initial: DataFrame, agents: DataFrame,
                         catalog: DataFrame, aliases: DataFrame, s: Settings = DEFAULT_SETTINGS) -> int:
-    """Merge every unit of one micro-batch in unit order; returns how many units were committed."""
-    spark = batch.sparkSession
-    # One row per unit of this micro-batch: bounded by the micro-batch, not by the table.
-    units = batch.groupBy("batch_id").agg(F.min("updated_at").alias("_first")).collect()
-    ordered = sorted(units, key=lambda r: (r["batch_id"] is None, r["_first"] is None, r["_first"] or 0,
-                                           r["batch_id"] or ""))
-    done = 0
-    for u in ordered:
-        bid = u["batch_id"]
-        subs = batch.filter(F.col("batch_id").isNull() if bid is None else F.col("batch_id") == bid)
-        done += merge_unit(spark, subs, bid, state_root, initial, agents, catalog, aliases, s)
-    return done
-
-
-def run_stream(spark: SparkSession, source_dir: str, schema: str, state_root: str, checkpoint: str,
+    """Merges the submissions of one micro-batch that are new; returns how many batches they form."""
+    tables = CommittedTables(batch.sparkSession, state_root)
+    new = materialize(batch.join(tables.read("taken", "row_id long").select("row_id"), "row_id", "left_anti"), "new_submissions")
+    n = new.select(F.coalesce(F.concat(F.lit("="), "batch_id"), F.lit(""))).distinct().count()
+    if n:
+        leads = current_leads(initial, tables)
+        merged = materialize(L.merge_batches(L.judged_candidates(new, agents, catalog, aliases), leads, s), "merged_submissions")
+        tables.commit({"changes": L.changed_leads(merged), "outcomes": L.outcomes(merged), "taken": new.select("row_id")})
+    return n
+
+
+def run_stream(spark: SparkSession, source: str, schema: str, state_root: str, checkpoint: str,
                initial: DataFrame, agents: DataFrame, catalog: DataFrame, aliases: DataFrame,
-               s: Settings = DEFAULT_SETTINGS, files_per_batch: int = 1) -> None:
-    """Process every submission file available now through the unit-by-unit merge."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, _bid: process_submissions(df, state_root, initial, agents, catalog, aliases, s))
+               s: Settings = DEFAULT_SETTINGS, files_per_batch: int | None = None) -> None:
+    """Processes every submission file available now. ``files_per_batch`` bounds a micro-batch; files then have to come
+    in the order of their batches."""
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    query = (stream.parquet(source).writeStream
+             .foreachBatch(lambda df, _id: process_submissions(df, state_root, initial, agents, catalog, aliases, s))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

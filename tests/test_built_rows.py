@@ -163,7 +163,7 @@ def test_lead_stream_units_build_on_each_other(spark, catalog, tmp_path):
     subs.coalesce(1).write.parquet(src)
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     LS.run_stream(spark, src, SUB_SCHEMA, state, ckpt, leads, agents, catalog, aliases)
-    snap = {(r["row_id"], r["lead_id"]): r for r in LS.current_snapshot(spark, state, leads).collect()}
+    snap = {(r["row_id"], r["lead_id"]): r for r in LS.current_leads(leads, LS.CommittedTables(spark, state)).collect()}
     assert set(snap) == {(1, "L1"), (None, "L2")}
     assert snap[(None, "L2")]["customer_name"] == "Khách B" and snap[(None, "L2")]["revision"] == 2
     # Replaying the same units changes nothing.
