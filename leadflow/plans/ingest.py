@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import contacts as C
 from leadflow.operators import invoices as I
 from leadflow.plans.workspace import workspace_for
+from leadflow.session import work_path
+from leadflow.streaming.invoice_store import InvoiceStore
 
 
 def triage_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +48,27 @@ def volume_drop_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.volume_drop_alert(w.loaded_lines, w.month_totals, w.s)
 
 
+def run_invoice_ingest(spark: SparkSession, data_dir: str, root: str) -> InvoiceStore:
+    """The invoice job: takes the drops of ``data_dir`` that the store under ``root`` has not seen. Call it whenever files
+    have arrived, and again after a failure."""
+    w = workspace_for(spark, data_dir)
+    store = InvoiceStore(spark, root, w.s)
+    store.take(w.raw("drop_files"), w.raw("invoice_lines"))
+    return store
+
+
 def invoice_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice store after all drops: one row per (invoice, item) key, first line wins."""
-    return workspace_for(spark, data_dir).invoice_store.select(*I.STORE_COLS)
+    store = run_invoice_ingest(spark, data_dir, work_path(spark, "leadflow-invoices", uuid.uuid4().hex))
+    return store.read("store").select(*I.STORE_COLS)
+
+
+def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily intake since the first run: what each run added, and whether closed revenue still is what the run before saw."""
+    w = workspace_for(spark, data_dir)
+    store = InvoiceStore(spark, work_path(spark, "leadflow-invoices", uuid.uuid4().hex), w.s)
+    store.take(w.raw("drop_files"), w.raw("invoice_lines"), until=w.s.as_of, first=w.s.first_daily_run)
+    return store.daily_history(w.s.first_daily_run, w.s.as_of)
 
 
 def append_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

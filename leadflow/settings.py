@@ -101,6 +101,9 @@ class Settings:
     # Instant the watchdog compares against, as local wall time at local_offset.
     now_local: dt.datetime = dt.datetime(2026, 7, 31, 8, 0, 0)
     local_offset_hours: int = 7
+    # When the daily intake runs, and its first day.
+    daily_run_at: dt.time = dt.time(6, 15)
+    first_daily_run: dt.date = dt.date(2026, 2, 1)
     known_gap_months: tuple[str, ...] = ("2025-12",)
     holidays: tuple[dt.date, ...] = tuple(dt.date(2026, 2, d) for d in range(17, 21))
     entry_offer_pattern: str = ENTRY_OFFER_PATTERN
