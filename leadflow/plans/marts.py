@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadflow.operators import customers as C
 from leadflow.operators import marts as M
 from leadflow.plans.workspace import workspace_for
 
@@ -75,3 +76,27 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """CLV by first-purchase month and offer upsell by offer month."""
     w = workspace_for(spark, data_dir)
     return M.cohort_summary(w.customers, w.offers, w.s)
+
+
+def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by the channels of the first and the last lead before each purchase."""
+    w = workspace_for(spark, data_dir)
+    return C.last_touch_attribution(w.staged_leads, w.revenue_lines, w.s)
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in every later month."""
+    w = workspace_for(spark, data_dir)
+    return C.retention_cohorts(w.revenue_lines, w.s)
+
+
+def agent_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phones, bookings, buyers and revenue of each sales agent's leads."""
+    w = workspace_for(spark, data_dir)
+    return C.agent_performance(w.raw("lead_rows"), w.master)
+
+
+def monthly_kpi_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly budget figures and how they moved."""
+    w = workspace_for(spark, data_dir)
+    return C.monthly_kpi_change(w.master, w.ad_spend)

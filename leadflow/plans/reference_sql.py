@@ -970,3 +970,73 @@ def _daily_sql() -> str:
 
 
 REFERENCE_SQL["daily_refresh"] = _daily_sql()
+
+_SLUG = "regexp_replace(regexp_replace(replace(strip_accents(lower({x})), 'đ', 'd'), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g')"
+_LEGACY_DATE = _date("lead_date_raw")
+_NOTE = "CASE WHEN " + _trim("coalesce({c}, '')") + " <> '' THEN '{label}: ' || " + _trim("{c}") + " END"
+_LEGACY_NOTES = ", ".join(_NOTE.format(c=c, label=label) for c, label in (
+    ("detail_notes", "GHI CHÚ CHI TIẾT"), ("deal_outcome", "CHỐT/RỚT/HỦY LỊCH"), ("purchased", "DỊCH VỤ/KHÓA HỌC MUA"),
+    ("consultant", "TÊN CHUYÊN GIA TƯ VẤN")))
+_DAY_MONTH = rf"^{_WS}*([0-9]{{1,2}}){_WS}*[/-]{_WS}*([0-9]{{1,2}}){_WS}*$"
+
+
+def _nonblank(c: str) -> str:
+    return f"CASE WHEN {_trim(f"coalesce({c}, '')")} <> '' THEN {c} END"
+
+
+def _day_month(year: str) -> str:
+    part = [f"regexp_extract(appointment_date_raw, '{_DAY_MONTH}', {k})" for k in (2, 1)]
+    return f"try_strptime(({year}) || '-' || {part[0]} || '-' || {part[1]}, '%Y-%m-%d')::DATE"
+
+
+REFERENCE_SQL.update({
+    "last_touch_attribution": _with(REVENUE_CTES + "," + STAGED_CTES, f""",
+        touches AS (SELECT phone, lead_date, row_id, {_CHANNEL} AS channel
+                    FROM (SELECT *, upper(coalesce(chat_page, '')) || ' | ' || upper(coalesce(source_n, '')) AS txt FROM staged)
+                    WHERE phone IS NOT NULL AND lead_date >= DATE '2026-01-01'),
+        found AS (SELECT l.invoice_id, l.item_code, min_by(t.channel, (t.lead_date, t.row_id)) AS f, max_by(t.channel, (t.lead_date, t.row_id)) AS z
+                  FROM lines l JOIN touches t ON t.phone = l.phone AND t.lead_date <= l.invoice_date GROUP BY ALL)
+        SELECT coalesce(f, 'Vãng lai (không rõ nguồn)') AS first_channel, coalesce(z, 'Vãng lai (không rõ nguồn)') AS last_channel,
+               count(DISTINCT phone) AS customers, count(DISTINCT invoice_id) AS invoices, sum(revenue)::BIGINT AS revenue
+        FROM lines LEFT JOIN found USING (invoice_id, item_code) WHERE invoice_date >= DATE '2026-01-01' GROUP BY 1, 2"""),
+    "retention_cohorts": _with(REVENUE_CTES, f""",
+        p AS (SELECT phone, date_trunc('month', invoice_date)::DATE AS m, revenue FROM lines
+              WHERE phone IS NOT NULL AND revenue > 0 AND invoice_date <= DATE '2026-07-31'),
+        c AS (SELECT phone, min(m) AS c FROM p GROUP BY phone),
+        g AS (SELECT c, n, unnest(generate_series(c, DATE '2026-07-01', INTERVAL 1 MONTH))::DATE AS m
+              FROM (SELECT c, count(*) AS n FROM c GROUP BY c))
+        SELECT strftime(g.c, '%Y-%m') AS cohort_month, date_diff('month', g.c, g.m)::INT AS months_since, any_value(n) AS cohort_size,
+               count(DISTINCT p.phone) AS buyers, coalesce(sum(p.revenue), 0)::BIGINT AS revenue,
+               {_ratio("100.0 * count(DISTINCT p.phone)", "any_value(n)", 1)} AS retention_pct
+        FROM g LEFT JOIN (SELECT p.*, c.c FROM p JOIN c USING (phone)) p ON p.c = g.c AND p.m = g.m
+        GROUP BY g.c, g.m HAVING count(p.phone) > 0 OR g.m <> DATE '2025-12-01'"""),
+    "agent_performance": _with(MASTER_CTES, f""",
+        named AS (SELECT DISTINCT row_id, {_SLUG.format(x="n")} AS agent_id FROM lead_rows, unnest(string_split(coalesce(agent, ''), ',')) t(n)),
+        agents AS (SELECT * FROM named WHERE agent_id <> ''
+                   UNION ALL SELECT row_id, '' FROM named GROUP BY row_id HAVING max(agent_id) = '')
+        SELECT agent_id, sum(f1_inbox)::BIGINT AS leads, sum(f2_phone)::BIGINT AS with_phone, sum(f3_booked)::BIGINT AS booked,
+               sum(f4_ordered)::BIGINT AS buyers, sum(revenue)::BIGINT AS revenue,
+               {_ratio("100.0 * sum(f2_phone)", "sum(f1_inbox)", 2)} AS phone_pct, {_ratio("100.0 * sum(f3_booked)", "sum(f1_inbox)", 2)} AS booked_pct,
+               {_ratio("100.0 * sum(f4_ordered)", "sum(f1_inbox)", 2)} AS close_pct
+        FROM master JOIN agents ON lead_row_id = row_id GROUP BY agent_id"""),
+    "monthly_kpi_change": _with(CUSTOMER_CTES, f""",
+        a AS (SELECT strftime(invoice_date, '%Y-%m') AS month, revenue, 0 AS l, 0 AS b, 0 AS ar FROM master WHERE invoice_date IS NOT NULL
+              UNION ALL SELECT strftime(lead_date, '%Y-%m'), 0, f1_inbox, f4_ordered, revenue FROM master WHERE lead_date IS NOT NULL),
+        k AS (SELECT month, sum(revenue)::BIGINT AS revenue, sum(l)::BIGINT AS leads, sum(b)::BIGINT AS buyers, sum(ar)::BIGINT AS attributed_revenue,
+                     coalesce((SELECT sum(s.spend) FROM spend s WHERE s.month = a.month), 0)::BIGINT AS spend FROM a GROUP BY month),
+        r AS (SELECT *, {_ratio("100.0 * buyers", "leads", 2)} AS close_pct, CASE WHEN spend > 0 THEN {_ratio("spend", "buyers", 0)} END AS cac,
+                     {_ratio("attributed_revenue", "spend", 2)} AS roas FROM k)
+        SELECT r.*, r.revenue - p.revenue AS revenue_change, round(r.close_pct - p.close_pct, 2) AS close_pct_change,
+               r.cac - p.cac AS cac_change, round(r.roas - p.roas, 2) AS roas_change
+        FROM r LEFT JOIN r p ON strftime(strptime(p.month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH, '%Y-%m') = r.month"""),
+    "migrate_legacy_leads": f"""WITH d AS (SELECT *, {_LEGACY_DATE} AS day FROM legacy_leads),
+        y AS (SELECT *, {_day_month("year(day)")} AS same_year, {_day_month("year(day) + 1")} AS next_year FROM d),
+        m AS (SELECT row_id, coalesce(day::VARCHAR, {_nonblank("lead_date_raw")}) AS lead_date_raw,
+               {", ".join(f"{_nonblank(c)} AS {c}" for c in ("customer_name", "phone_raw", "message_type", "product_group_raw", "chat_page", "source",
+                                                            "ad_id", "interest", "interaction_status", "customer_info", "appointment_time"))},
+               NULL::VARCHAR AS no_phone_reason, {_nonblank("status_1")} AS status, {_nonblank("status_2")} AS agent,
+               coalesce({_date("appointment_date_raw")}, CASE WHEN same_year >= day THEN same_year WHEN same_year < day THEN next_year END)::VARCHAR
+                 AS appointment_date_raw,
+               nullif(concat_ws(' | ', {_LEGACY_NOTES}), '') AS notes FROM y)
+        SELECT * FROM m WHERE coalesce({", ".join(_LEAD_FIELDS)}) IS NOT NULL""",
+})

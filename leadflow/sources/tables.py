@@ -64,6 +64,13 @@ CONTRACTS: dict[str, TableContract] = {
         "lead_commands", ("command_id", "lead_id", "agent_id", "command", "issued_at"),
         (("batch_id", "string"), ("customer_name", "string")),
     ),
+    "legacy_leads": TableContract(
+        "legacy_leads",
+        ("row_id", "lead_date_raw", "customer_name", "phone_raw", "message_type", "product_group_raw", "chat_page", "source", "ad_id",
+         "interest", "interaction_status", "status_1", "status_2", "customer_info", "appointment_time", "appointment_date_raw",
+         "detail_notes", "deal_outcome", "purchased", "consultant"),
+        (("mark", "string"), ("status", "string"), ("no_sale_reason", "string"), ("revenue_raw", "string")),
+    ),
     "sales_agents": TableContract(
         "sales_agents", ("agent_id", "agent"),
         (("email", "string"), ("file_id", "string"), ("active", "string"),

@@ -13,7 +13,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from leadflow.plans import cleaning, daily, ingest, journeys, marts, quality, revisions
+from leadflow.plans import cleaning, daily, ingest, journeys, marts, migration, quality, revisions
 from leadflow.plans.reference_sql import REFERENCE_SQL
 
 QUERIES = {
@@ -95,11 +95,16 @@ QUERIES = {
     "agent_sync_status": revisions.agent_sync_status,
     "resolve_conflicts": revisions.resolve_conflicts,
     "apply_lead_commands": revisions.apply_lead_commands,
+    "last_touch_attribution": marts.last_touch_attribution,
+    "retention_cohorts": marts.retention_cohorts,
+    "agent_performance": marts.agent_performance,
+    "monthly_kpi_change": marts.monthly_kpi_change,
+    "migrate_legacy_leads": migration.migrate_legacy_leads,
     "export_safe_table": cleaning.export_safe_kpi,
     "daily_refresh": daily.daily_refresh,
 }
 TABLES = ["lead_rows", "invoice_lines", "drop_files", "bookings", "ad_spend_raw", "chat_contacts", "lead_submissions",
-          "lead_commands", "sales_agents", "catalog_values", "label_aliases", "dq_history"]
+          "lead_commands", "sales_agents", "catalog_values", "label_aliases", "dq_history", "legacy_leads"]
 
 
 def _norm(v):
