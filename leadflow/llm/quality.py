@@ -59,6 +59,7 @@ def _count(kind: str) -> Column:
     return (F.length("_joined") - F.length(F.regexp_replace("_joined", kind, ""))).cast("long")
 
 
+#: The first five are of general use, the rest are for the rules.
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_other", "n_marked"]
 
 
@@ -170,4 +171,5 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its counts, whether it fails outright, and whether it is kept."""
     counted = materialize(with_text_counts(read_documents(spark, data_dir, "doc_id", "text")).drop("text"), "text_counts")
-    return judge(counted, fit_rule_model(with_votes(counted), list(RULES)))
+    judged = judge(counted, fit_rule_model(with_votes(counted), list(RULES)))
+    return judged.select("doc_id", *COUNTS[:5], "base_failed", "kept", "quality", *COUNTS[5:])

@@ -70,68 +70,81 @@ def _cheapest_path(source: int, old: list[int], room: list[int], moved: dict) ->
     return path[::-1]
 
 
-def reshard(rows: DataFrame, weights: Sequence[float], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``rows`` (``doc_id``, ``size``, ``old_shard``, and what else is to stay) with ``shard`` and ``slot``, the
-    place in it from 0 on. New shards get bytes in proportion to ``weights``."""
-    shards = {r["old_shard"]: r for r in rows.groupBy("old_shard").agg(
-        F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()}
-    total, parts = sum(r["bytes"] for r in shards.values()), sum(weights)
+def _on_line(rows: DataFrame) -> DataFrame:
+    """``rows`` (with the columns of ``_marked`` and the ``_start`` of their block) with their byte ``_at`` on the line of
+    their old shard, and their number ``_n`` in the block. Rows that are equal in the order are equal in size."""
+    inside = Window.partitionBy("_old", "_block").orderBy("_tie", "_size")
+    up_to_here = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns({"_at": F.col("_start") + F.sum("_size").over(up_to_here) - F.col("_size"), "_n": F.row_number().over(inside)})
+
+
+def _marked(rows: DataFrame, size: Column, blocks: int) -> DataFrame:
+    tie = F.xxhash64(*[f"`{c}`" for c in rows.columns])
+    return rows.select("*", F.col("old_shard").alias("_old"), size.alias("_size"), tie.alias("_tie"),
+                       F.pmod(tie, F.lit(blocks)).alias("_block"))
+
+
+def plan_moves(rows: DataFrame, size: Column, weights: Sequence[float], block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, set[int]]:
+    """Works out from sizes alone where every row goes: ``rows`` with marks, among them the ``_places`` of their block, and
+    the shards that gain or lose rows. New shards get bytes in proportion to ``weights``."""
+    blocks = max(1, math.ceil(rows.count() / block_rows))
+    marked = _marked(rows, size, blocks)
+    sizes = materialize(marked.select("_old", "_size", "_tie", "_block"), "row_sizes")
+    shards = {r["_old"]: r["bytes"] for r in sizes.groupBy("_old").agg(F.sum("_size").alias("bytes")).collect()}
+    total, parts = sum(shards.values()), sum(weights)
     ends = [round(total * sum(weights[:k + 1]) / parts) for k in range(len(weights))]
-    transfers = cheapest_transfers({k: r["bytes"] for k, r in shards.items()}, [b - a for a, b in zip([0, *ends], ends)])
+    transfers = cheapest_transfers(shards, [b - a for a, b in zip([0, *ends], ends)])
     cuts, at = [], dict.fromkeys(shards, 0)
     for (i, j), n in sorted(transfers.items(), key=lambda x: (x[0][0], x[0][0] != x[0][1], x[0][1])):
         cuts.append((i, at[i], at[i] + n, j))
         at[i] += n
-    spark = rows.sparkSession
     # One row per transfer, fewer than old and new shards together.
-    cuts = F.broadcast(spark.createDataFrame(cuts, "old_shard int, first long, last long, shard int"))
-    most = max([1, *(math.ceil(r["rows"] / block_rows) for r in shards.values())])
-    order = ["doc_id", "size", F.xxhash64(*rows.columns)]
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "size"), F.lit(most)))
-    before = Window.partitionBy("old_shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.groupBy("old_shard", "block").agg(F.sum("size").alias("bytes")).select(
-        "old_shard", "block", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("start"))
-    inside = Window.partitionBy("old_shard", "block").orderBy(*order)
-    placed = blocks.join(starts, ["old_shard", "block"]).withColumn(
-        "at", F.col("start") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-    placed = placed.join(cuts, "old_shard").where("at >= first and at < last").drop("start", "first", "last")
-    placed = materialize(placed, "placed_rows")
-    groups = ["shard", "old_shard", "block"]
-    before = Window.partitionBy("shard").orderBy("old_shard", "block").rowsBetween(Window.unboundedPreceding, -1)
-    first = placed.groupBy(*groups).agg(F.count("*").alias("n")).select(
-        *groups, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_slot"))
-    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy(*groups).orderBy("at")) - 1
-    return placed.join(first, groups).withColumn("slot", slot).drop("block", "at", "first_slot")
-
-
-def rewrite_affected(docs: DataFrame, placed: DataFrame, folder: str, key: Sequence[str] = ("doc_id",)) -> list[int]:
-    """Writes the new files of those shards that gain or lose rows, as ``shard=<k>`` under the new
-    ``folder``, and returns their numbers; other shards keep their files. The columns ``key`` tell the rows of
-    both tables apart and are never null; ``placed`` adds its other columns."""
-    moves = placed.where("shard != old_shard").select(F.explode(F.array("shard", "old_shard")).alias("k")).distinct()
-    affected = sorted(r["k"] for r in moves.collect())
-    added = [c for c in ("shard", "slot") if c in placed.columns]
-    docs.join(placed.where(F.col("shard").isin(affected)).select(*key, *added), [*key]).repartition(
-        "shard", F.pmod(F.xxhash64(*key), F.lit(8))).write.partitionBy("shard").parquet(folder)
-    return affected
+    cuts = F.broadcast(rows.sparkSession.createDataFrame(cuts, "_old int, first long, last long, shard int"))
+    before = Window.partitionBy("_old").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.groupBy("_old", "_block").agg(F.sum("_size").alias("bytes")).select(
+        "_old", "_block", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("_start"))
+    placed = _on_line(sizes.join(starts, ["_old", "_block"])).join(cuts, "_old").where("_at >= first and _at < last")
+    # A transfer takes a stretch of neighbours, so one number per block and new shard leads from _n to the slot.
+    stretches = placed.groupBy("shard", "_old", "_block", "_start").agg(F.count("*").alias("n"), F.min("_n").alias("first_n"))
+    before = Window.partitionBy("shard").orderBy("_old", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = stretches.withColumn("slot", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    places = materialize(stretches.groupBy("_old", "_block", "_start").agg(F.sort_array(F.collect_list(
+        F.struct("first_n", "shard", "slot"))).alias("_places")), "block_places")
+    return marked.join(places, ["_old", "_block"]), {k for i, j in transfers if i != j for k in (i, j)}
+
+
+def placed_rows(planned: DataFrame) -> DataFrame:
+    """Rows planned by ``plan_moves`` with their new ``shard`` and ``slot``, the place in it from 0 on. Each row is shuffled
+    once, with its block."""
+    mine = F.element_at(F.filter("_places", lambda p: p["first_n"] <= F.col("_n")), -1)
+    kept = [c for c in planned.columns if not c.startswith("_") and c.lower() not in ("shard", "slot")]
+    return _on_line(planned).withColumn("_place", mine).select(
+        *[f"`{c}`" for c in kept], F.col("_place.shard").alias("shard"), (F.col("_place.slot") + F.col("_n") - F.col("_place.first_n")).alias("slot"))
+
+
+def reshard(rows: DataFrame, weights: Sequence[float], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``rows`` (``size``, ``old_shard`` and what else is to stay) with ``shard`` and ``slot``."""
+    return placed_rows(plan_moves(rows, F.col("size"), weights, block_rows)[0])
 
 
 def text_size(text: str = "text") -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
-def move_rows(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """``docs``, read from files, has ``old_shard``. Rewrites the shards that change, whole rows, under the shared
-    checkpoint folder, and returns all rows as they now lie in files, with ``shard`` and ``slot``."""
-    spark, key = docs.sparkSession, ["row_file", "row_index"]  # safe for ids that are null or repeated
-    docs = docs.select("*", F.xxhash64("_metadata.file_path").alias(key[0]), F.col("_metadata.row_index").alias(key[1]))
-    rows = materialize(docs.select(*key, "doc_id", text_size().alias("size"), "old_shard"), "document_sizes")
-    placed = materialize(reshard(rows, weights).select(*key, "old_shard", "shard", "slot"), "new_places")
-    folder = work_path(spark, "leadflow-tables", uuid.uuid4().hex, "shards")
-    affected = rewrite_affected(docs, placed, folder, key)
-    same = docs.join(placed.where(~F.col("shard").isin(affected)).drop("old_shard"), key)
-    written = spark.read.schema(same.schema).parquet(folder)
-    return (written if {*range(len(weights))} <= {*affected} else written.unionByName(same)).drop(*key)
+def move_rows(docs: DataFrame, weights: Sequence[float], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``docs`` has ``text`` and ``old_shard``. Writes the new files of those shards that gain or lose rows under the shared
+    checkpoint folder; other shards keep theirs. Returns all rows as they now lie in files, with ``shard`` and ``slot``, which
+    replace columns of that name."""
+    names = [f"c{k}" for k in range(len(docs.columns))]  # safe for any name that the work needs
+    text, old = (names[docs.columns.index(c)] for c in ("text", "old_shard"))
+    planned, affected = plan_moves(docs.toDF(*names).withColumnRenamed(old, "old_shard"), text_size(text), weights, block_rows)
+    back = [F.col("old_shard" if n == old else n).alias(c) for n, c in zip(names, docs.columns) if c.lower() not in ("shard", "slot")]
+    changed = F.col("_old").isin(*affected)
+    rows = placed_rows(planned.where(changed)).select(*back, "shard", "slot")
+    folder = work_path(docs.sparkSession, "leadflow-tables", uuid.uuid4().hex, "shards")
+    rows.write.partitionBy("shard").parquet(folder)
+    written = docs.sparkSession.read.schema(rows.schema).parquet(folder)
+    return written.unionByName(placed_rows(planned.where(~changed)).select(*back, "shard", "slot"))
 
 
 def even_out_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,5 +152,5 @@ def even_out_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).withColumn(
         "old_shard", F.coalesce(F.crc32("source") % SHARDS, F.lit(0)).cast("int"))
     return move_rows(docs, [1] * SHARDS).select(
-        "shard", "old_shard", "doc_id", text_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        "slot", F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
+        "doc_id", text_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")

@@ -48,9 +48,9 @@ BASE_RULES = (
 #: What stands between the lines of a key: white space, also escaped, and signs of quotes, comments and patches.
 GAP = r"""(?:[\s"'>,#*|+-]|\\+[nrt])"""
 #: A key goes on to its END line. Without one, it goes on through header fields and long runs of base64, and one
-#: more run right after them, which may be short.
+#: more run right after them, which may be short. Header fields can be read in one way only, so that no text takes long.
 KEY_BODY = (r"(?:(?:(?!-----BEGIN\x20)[\s\S])*?-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----"
-            rf"|(?:{GAP}+[A-Z][A-Za-z-]*:\x20?[^\s\\]+)*(?:{GAP}*[A-Za-z0-9+/]{{16,}}={{0,2}})+"
+            rf"|(?:{GAP}++[A-Z][A-Za-z-]*+:\x20?+[^\s\\]++)*+(?:{GAP}*[A-Za-z0-9+/]{{16,}}={{0,2}})+"
             r"""(?:(?:\r?\n|\\n|\x20)[\x20\t"'>,#*|+-]*[A-Za-z0-9+/]+={0,2})?)?""")
 MORE_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY),
