@@ -34,7 +34,7 @@ TYPICAL_LETTERS = 200
 def _letter_codes() -> np.ndarray:
     """For every code point its folded letter in 16 bits, or a space."""
     codes = np.full(0x110000, 32, np.uint16)
-    for c in range(0x30000):
+    for c in range(len(codes)):
         x = chr(c)
         if x.isalpha():
             low = ord(x.lower()[0])

@@ -95,12 +95,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", shingle_words
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the row with the smallest ``doc_id``. Where
     rows share that id and fingerprint, one of them stays."""
-    rows = materialize(with_simhash(docs, shingle_words), "documents_with_simhash")
-    named = _grouped_fingerprints(rows, "doc_id", max_bits)
+    names = [f"c{k}" for k in range(len(docs.columns))]  # safe for columns named like those added here
+    id_col, text_col = (names[docs.columns.index(c)] for c in ("doc_id", "text"))
+    rows = materialize(with_simhash(docs.toDF(*names), shingle_words, text_col), "documents_with_simhash")
+    named = _grouped_fingerprints(rows, id_col, max_bits)
     chosen = named.groupBy("root").agg(
         F.min(F.struct(F.col("least_id").isNull(), "least_id", F.col("simhash").alias("print"))).alias("first")).select("first.*")
-    mine = (rows["doc_id"].eqNullSafe(chosen["least_id"])) & (rows["simhash"] == chosen["print"])
-    return rows.join(chosen, mine, "left_semi").dropDuplicates(["doc_id", "simhash"]).select(*docs.columns)
+    mine = (rows[id_col].eqNullSafe(chosen["least_id"])) & (rows["simhash"] == chosen["print"])
+    return rows.join(chosen, mine, "left_semi").dropDuplicates([id_col, "simhash"]).select(*names).toDF(*docs.columns)
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
