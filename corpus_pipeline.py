@@ -26,8 +26,10 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops texts that no language's model accepts; ``lang`` becomes the language found."""
-    found = with_language(docs, fit_language_models(docs)).where("accepted")
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    names = [f"c{k}" for k in range(len(docs.columns))]  # safe for columns named like those added here
+    text = names[docs.columns.index("text")]
+    found = with_language(docs.toDF(*names), fit_language_models(docs), text).where("accepted")
+    return found.select(*[F.col("lang_pred" if c == "lang" else n).alias(c) for n, c in zip(names, docs.columns)])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

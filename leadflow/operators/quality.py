@@ -241,16 +241,18 @@ def dq_run_health(history: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFra
     """Watchdog: the last run (greatest run_at) has no readable run time, is stale, or failed."""
     last = history.agg(F.max("run_at").alias("run_at"))
     runs = history.join(last, "run_at")
-    patterns = ["yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "yyyy-MM-dd'T'HH:mmXXX",
+    patterns = ["yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mmXXX",
                 "yyyy-MM-dd HH:mm:ssXXX"]
-    parsed = F.coalesce(*[F.try_to_timestamp(F.col("value"), F.lit(p)) for p in patterns])
+    # Fractions of a second can have any number of digits.
+    precise = F.when(F.col("value").rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d\.\d+(Z|[+-]\d\d:\d\d)$"), F.col("value").try_cast("timestamp"))
+    parsed = F.coalesce(precise, *[F.try_to_timestamp(F.col("value"), F.lit(p)) for p in patterns])
     agg = runs.agg(
         F.max(F.when(F.col("check_name") == "run_time", parsed)).alias("last_run"),
         F.array_sort(F.array_distinct(F.collect_list(F.when(F.col("status") == "FAIL", F.col("check_name")))))
         .alias("failed_checks"),
     )
     now_epoch = calendar.timegm((s.now_local - dt.timedelta(hours=s.local_offset_hours)).timetuple())
-    hours = (F.lit(now_epoch) - F.unix_timestamp(F.col("last_run"))) / 3600.0
+    hours = (F.lit(now_epoch) - F.unix_micros(F.col("last_run")) / 1e6) / 3600.0
     status = (
         F.when(F.col("last_run").isNull(), F.lit("NO_RUN_TIME"))
         .when(hours > s.run_health_stale_hours, F.lit("STALE"))

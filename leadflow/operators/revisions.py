@@ -237,17 +237,31 @@ def merged_snapshot(leads: DataFrame, d: DataFrame) -> DataFrame:
     return kept.unionByName(upd_rows, allowMissingColumns=True).unionByName(app_rows, allowMissingColumns=True)
 
 
+def _with_rows(d: DataFrame) -> DataFrame:
+    """``d`` with the lead's row ``before`` and ``after`` the merge and the revision stored then (``now_revision``). For a
+    submission that changed nothing, also if a newer one of the same lead was applied, both are the row as it is afterwards."""
+    applied = d.filter(F.col("outcome").isin(*APPLIED))
+    row = lambda update: F.struct(*[c.alias(f) for f, c in _written(update).items()])
+    written = applied.select("lead_id", F.when(F.col("outcome") == "UPDATE", row(True)).otherwise(row(False)).alias("_new"),
+                             F.col("revision").alias("_new_revision"))
+    stored = F.when(F.col("s_checksum").isNotNull(), F.struct(*[F.col(f"s_{f}").alias(f) for f in LEAD_FIELDS]))
+    after = F.coalesce("_new", stored)
+    return d.join(written, "lead_id", "left").withColumns({
+        "before": F.when(F.col("outcome") == "IGNORE", after).otherwise(stored), "after": after,
+        "now_revision": F.when(F.col("_new").isNotNull(), F.col("_new_revision")).otherwise(F.col("s_revision"))})
+
+
+def _row_checksum(row: str) -> Column:
+    return F.when(F.col(row).isNotNull(), fingerprint(f"{row}."))
+
+
 def audit_log(d: DataFrame) -> DataFrame:
-    """Appends, updates and ignores. Changes and checksums compare the stored row with what was typed; the
-    images are the stored row and the row as written."""
-    logged = d.filter(F.col("outcome").isin(*LOGGED))
-    before = F.when(F.col("s_checksum").isNotNull(), F.to_json(F.struct(*[F.col(f"s_{f}").alias(f) for f in LEAD_FIELDS])))
-    images = {update: F.to_json(F.struct(*[c.alias(f) for f, c in _written(update).items()])) for update in (True, False)}
-    after = F.when(F.col("outcome") == "UPDATE", images[True]).otherwise(images[False])
-    changed = F.when(F.col("s_checksum").isNull(), F.lit("")).otherwise(F.array_join("changed", ", "))
+    """Appends, updates and ignores, each with the lead's row before and after it as images and checksums."""
+    logged = _with_rows(d).filter(F.col("outcome").isin(*LOGGED))
     return logged.select("row_id", "lead_id", F.col("revision").cast("int").alias("revision"), "agent_id",
-                         F.col("outcome").alias("action"), changed.alias("changed_fields"), "checksum_before",
-                         "checksum_after", before.alias("before_json"), after.alias("after_json"))
+                         F.col("outcome").alias("action"), F.array_join(changed_fields("before.", "after."), ", ").alias("changed_fields"),
+                         _row_checksum("before").alias("checksum_before"), _row_checksum("after").alias("checksum_after"),
+                         F.to_json("before").alias("before_json"), F.to_json("after").alias("after_json"))
 
 
 def error_ledger(d: DataFrame) -> DataFrame:
@@ -268,9 +282,6 @@ def error_ledger(d: DataFrame) -> DataFrame:
 
 def acknowledgements(d: DataFrame) -> DataFrame:
     """What each sender row becomes after the merge."""
-    # Of the row as written, which the next edit is compared with.
-    new_fp = F.when(F.col("outcome") == "UPDATE", _fingerprint_of(_written(True).values())).otherwise(
-        _fingerprint_of(_written(False).values()))
     status = (F.when(F.col("outcome").isin(*APPLIED), F.lit("IMPORTED"))
               .when(F.col("outcome") == "IGNORE", F.lit("IMPORTED"))
               .when(F.col("outcome") == "CONFLICT", F.lit("CONFLICT"))
@@ -278,11 +289,11 @@ def acknowledgements(d: DataFrame) -> DataFrame:
     codes = F.when(F.col("outcome") == "ERROR", F.array_join(F.transform("errors", lambda e: F.split(e, ":")[0]), ", ")
                    ).when(F.col("outcome") == "DUPLICATE", F.lit("DUPLICATE_REASON_REQUIRED")).when(
         F.col("outcome") == "CONFLICT", F.lit("CONFLICT"))
-    synced = F.when(F.col("outcome").isin(*APPLIED), F.col("revision")).when(
-        F.col("outcome") == "IGNORE", F.col("s_revision"))
-    return d.select("row_id", "lead_id", "agent_id", status.alias("sync_status"), synced.cast("int").alias("synced_revision"),
-                    F.when(F.col("outcome").isin(*APPLIED), new_fp).when(F.col("outcome") == "IGNORE", F.col("s_checksum"))
-                    .alias("base_checksum"), codes.alias("error"))
+    # Of the row as it is now, which the next edit is compared with.
+    settled = F.col("outcome").isin(*LOGGED)
+    return _with_rows(d).select(
+        "row_id", "lead_id", "agent_id", status.alias("sync_status"), F.when(settled, F.col("now_revision")).cast("int").alias("synced_revision"),
+        F.when(settled, _row_checksum("after")).alias("base_checksum"), codes.alias("error"))
 
 
 # ---------------------------------------------------------------- sender-side jobs
@@ -290,15 +301,15 @@ def acknowledgements(d: DataFrame) -> DataFrame:
 def submit_drafts(subs: DataFrame, staged: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
     drafts = subs.filter(status_key(F.col("sync_status")).isin("DRAFT", "ERROR"))
     v = materialize(validate(normalize_submission_labels(drafts, aliases), catalog), "validated_drafts")
-    dups = detect_duplicates(v.filter("ok"), existing_leads(staged), against_candidates=False)
+    known = v.filter("ok").withColumn("lead_id", F.coalesce("lead_id", F.lit("")))
+    dups = detect_duplicates(known, existing_leads(staged), against_candidates=False)
     v = v.join(dups, "row_id", "left").withColumn("rejected", F.coalesce("rejected", F.lit(False)))
     passing = F.col("ok") & ~F.col("rejected")
-    codes = F.transform("errors", lambda e: F.split(e, ":")[0])
-    codes = F.when(F.col("ok"), F.array(F.lit("DUPLICATE_REASON_REQUIRED"))).otherwise(codes)
+    told = F.when(F.col("ok"), F.lit("DUPLICATE_REASON_REQUIRED:duplicate_reason")).otherwise(F.array_join("errors", " | "))
     bumped = F.greatest(F.coalesce(F.col("revision"), F.lit(0)), F.coalesce(F.col("synced_revision"), F.lit(0))) + 1
     return v.select("row_id", F.when(passing, F.lit("READY")).otherwise(F.lit("ERROR")).alias("sync_status"),
                     F.when(passing, bumped).otherwise(F.col("revision")).cast("int").alias("revision"),
-                    F.when(passing, F.lit(None).cast("string")).otherwise(F.array_join(codes, ", ")).alias("error"))
+                    F.when(passing, F.lit(None).cast("string")).otherwise(F.replace(told, F.lit(":"), F.lit(": "))).alias("error"))
 
 
 def apply_lead_commands(commands: DataFrame, subs: DataFrame) -> DataFrame:
@@ -366,7 +377,8 @@ def settled_conflicts(subs: DataFrame, leads: DataFrame, commands: DataFrame) ->
     """Conflicting submissions with the agent's latest ``choice`` and the stored row (columns prefixed s_)."""
     choice = commands.filter(F.col("lead_id").isNotNull()).withColumn("cmd", status_key(F.col("command"))).filter(
         F.col("cmd").isin("USE_MINE", "KEEP_STORED")).groupBy("lead_id").agg(
-        F.max(F.struct("issued_at", "command_id", "cmd")).alias("_c")).select("lead_id", F.col("_c.cmd").alias("choice"))
+        F.max(F.struct("issued_at", "command_id", "cmd")).alias("_c")).select(
+        "lead_id", F.col("_c.cmd").alias("choice"), F.col("_c.issued_at").alias("decided_at"))
     conflicts = subs.filter(status_key(F.col("sync_status")) == "CONFLICT").join(choice, "lead_id")
     mine = F.col("choice") == "USE_MINE"
     newer = F.greatest(F.coalesce("revision", F.lit(0)), F.coalesce("s_revision", F.lit(0)) + 1)
@@ -395,6 +407,22 @@ def conflict_audit_log(settled: DataFrame) -> DataFrame:
         F.when(mine, typed).when(F.col("s_checksum").isNotNull(), stored).alias("after_json"))
 
 
+def conflict_decisions(settled: DataFrame) -> DataFrame:
+    """How each conflict over a stored lead was settled, by whose version, and which fields were in dispute."""
+    mine = F.col("choice") == "USE_MINE"
+    return settled.where("s_checksum is not null").select(
+        "row_id", "lead_id", "agent_id", F.when(mine, F.lit("RESOLVE_USE_SALES")).otherwise(F.lit("RESOLVE_KEEP_CENTRAL")).alias("action"),
+        F.array_join(changed_fields("s_", ""), ", ").alias("changed_fields"), F.col("s_checksum").alias("checksum_before"),
+        fingerprint().alias("checksum_after"), F.col("settled_revision").alias("revision"),
+        F.when(mine, F.lit("READY")).otherwise(F.lit("IMPORTED")).alias("result"), "decided_at")
+
+
+def settled_ledger_rows(settled: DataFrame) -> DataFrame:
+    """Ledger entries that close the conflicts in which the stored version was kept; the newest entry of a row counts."""
+    return settled.where("choice = 'KEEP_STORED'").select(
+        "row_id", "lead_id", F.lit("CONFLICT").alias("code"), F.lit("lead_id").alias("field"), F.lit("RESOLVED").alias("state"))
+
+
 def agent_work_queue(subs: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
     today = F.lit(s.as_of).cast("date")
     touched = ((local_date(F.col("created_at"), s.local_offset_hours) == today)

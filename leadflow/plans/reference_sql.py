@@ -755,14 +755,14 @@ REFERENCE_SQL.update({
         "SELECT row_id, phone, list_filter(", ", vr AS (SELECT row_id, phone, lead_iso, lead_id, duplicate_reason, revision, synced_revision, list_filter(")
         + f"""),
         dup AS (SELECT vr.row_id, min(coalesce(e.lead_id, '')) AS dup_of FROM vr JOIN staged e
-                ON e.phone = vr.phone AND e.lead_date = vr.lead_iso AND coalesce(e.lead_id, '') <> vr.lead_id
+                ON e.phone = vr.phone AND e.lead_date = vr.lead_iso AND coalesce(e.lead_id, '') <> coalesce(vr.lead_id, '')
                 WHERE len(vr.errors) = 0 GROUP BY vr.row_id)
         SELECT vr.row_id,
           CASE WHEN len(errors) = 0 AND (dup_of IS NULL OR NOT {_BLANK("duplicate_reason")}) THEN 'READY' ELSE 'ERROR' END AS sync_status,
           CASE WHEN len(errors) = 0 AND (dup_of IS NULL OR NOT {_BLANK("duplicate_reason")})
                THEN greatest(coalesce(revision, 0), coalesce(synced_revision, 0)) + 1 ELSE revision END AS revision,
-          CASE WHEN len(errors) > 0 THEN array_to_string(list_transform(errors, lambda e: split_part(e, ':', 1)), ', ')
-               WHEN dup_of IS NOT NULL AND {_BLANK("duplicate_reason")} THEN 'DUPLICATE_REASON_REQUIRED' END AS error
+          CASE WHEN len(errors) > 0 THEN array_to_string(list_transform(errors, lambda e: replace(e, ':', ': ')), ' | ')
+               WHEN dup_of IS NOT NULL AND {_BLANK("duplicate_reason")} THEN 'DUPLICATE_REASON_REQUIRED: duplicate_reason' END AS error
         FROM vr LEFT JOIN dup USING (row_id)""",
 })
 
@@ -870,13 +870,20 @@ REFERENCE_SQL.update({
                   UNION ALL SELECT row_id, lead_id, 'CONFLICT', 'lead_id' FROM dec WHERE outcome = 'CONFLICT')
         SELECT row_id, lead_id, code, field, CASE WHEN lead_id IN (SELECT lead_id FROM done) THEN 'RESOLVED' ELSE 'OPEN' END AS state
         FROM rows_""",
-    "revision_audit_log": MERGE_CTES + f"""
+    "revision_audit_log": MERGE_CTES + f""",
+        w AS (SELECT d.lead_id, {", ".join("d.phone AS phone_raw" if c == "phone_raw" else
+              f"CASE WHEN d.outcome = 'UPDATE' THEN t.{c} ELSE n.{c} END AS {c}" if c in _ORIGIN else f"n.{c}" for c in _LEAD_FIELDS)}
+              FROM dec d JOIN ns n USING (row_id) LEFT JOIN stored t ON t.lead_id = d.lead_id WHERE d.outcome IN ('APPEND', 'UPDATE')),
+        a AS (SELECT * FROM w UNION ALL SELECT lead_id, {", ".join(_LEAD_FIELDS)} FROM stored WHERE lead_id NOT IN (SELECT lead_id FROM w)),
+        b AS (SELECT d.row_id, x.* FROM dec d JOIN a x USING (lead_id) WHERE d.outcome = 'IGNORE'
+              UNION ALL SELECT d.row_id, t.lead_id, {", ".join(f"t.{c}" for c in _LEAD_FIELDS)} FROM dec d JOIN stored t USING (lead_id) WHERE d.outcome <> 'IGNORE')
         SELECT d.row_id, d.lead_id, d.revision, d.agent_id, d.outcome AS action,
-          CASE WHEN d.s_fp IS NULL THEN '' ELSE array_to_string(list_filter([{", ".join(
-              f"CASE WHEN coalesce(t.{c}, '') <> coalesce(u.{c}, '') THEN '{c}' END" for c in _LEAD_FIELDS)}],
-              lambda x: x IS NOT NULL), ', ') END AS changed_fields,
-          d.s_fp AS checksum_before, {_FP.format(p="u.")} AS checksum_after
-        FROM dec d JOIN lead_submissions u ON u.row_id = d.row_id LEFT JOIN stored t ON t.lead_id = d.lead_id WHERE d.outcome IN ('APPEND', 'UPDATE', 'IGNORE')""",
+          array_to_string(list_filter([{", ".join(
+              f"CASE WHEN coalesce(b.{c}, '') <> coalesce(a.{c}, '') THEN '{c}' END" for c in _LEAD_FIELDS)}],
+              lambda x: x IS NOT NULL), ', ') AS changed_fields,
+          CASE WHEN b.row_id IS NOT NULL THEN {_FP.format(p="b.")} END AS checksum_before,
+          CASE WHEN a.lead_id IS NOT NULL THEN {_FP.format(p="a.")} END AS checksum_after
+        FROM dec d LEFT JOIN b ON b.row_id = d.row_id LEFT JOIN a ON a.lead_id = d.lead_id WHERE d.outcome IN ('APPEND', 'UPDATE', 'IGNORE')""",
 })
 
 REFERENCE_SQL.update({

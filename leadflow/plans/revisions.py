@@ -118,6 +118,12 @@ def resolve_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_conflict_resolution(spark, data_dir, work_path(spark, "leadflow-lead-sync", uuid.uuid4().hex), "all")
 
 
+def conflict_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each lead conflict was settled, by whose version, and which fields differed."""
+    w = workspace_for(spark, data_dir)
+    return R.conflict_decisions(R.settled_conflicts(w.raw("lead_submissions"), w.raw("lead_rows"), w.raw("lead_commands")))
+
+
 def agent_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows needing an agent's attention today."""
     w = workspace_for(spark, data_dir)
@@ -175,11 +181,14 @@ def lead_sync_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_conflict_resolution(spark: SparkSession, data_dir: str, out_root: str, batch_id: str) -> DataFrame:
-    """Settles conflicts and adds the choices to the audit log under ``out_root``."""
+    """Settles conflicts, adds the choices to the audit log under ``out_root``, and closes ledger entries where the stored
+    version was kept."""
     w = workspace_for(spark, data_dir)
     settled = R.settled_conflicts(w.raw("lead_submissions"), w.raw("lead_rows"), w.raw("lead_commands"))
     R.conflict_audit_log(settled).write.mode("overwrite").parquet(
         f"{out_root.rstrip('/')}/audit_log/batch_id=conflicts-{batch_id}")
+    R.settled_ledger_rows(settled).write.mode("overwrite").parquet(
+        f"{out_root.rstrip('/')}/error_ledger/batch_id=conflicts-{batch_id}")
     return R.resolve_conflicts(settled)
 
 

@@ -78,7 +78,9 @@ def test_merge_actions(spark, catalog):
     audit = {r["row_id"]: r for r in R.audit_log(d).collect()}
     assert set(audit) == {10, 11, 13}
     assert audit[10]["changed_fields"] == "customer_name" and audit[10]["checksum_before"] == stored["L1"]
-    assert audit[13]["checksum_before"] is None and audit[13]["changed_fields"] == ""
+    # A new row has all its filled fields from the submission.
+    assert audit[13]["checksum_before"] is None and audit[13]["changed_fields"].startswith("lead_date_raw, customer_name, phone_raw, ")
+    assert audit[11]["checksum_before"] == audit[11]["checksum_after"] == stored["L2"]
 
 
 def test_resolve_conflicts_choices(spark):
@@ -95,6 +97,11 @@ def test_resolve_conflicts_choices(spark):
     settled = R.settled_conflicts(subs, leads, cmds)
     got = {r["row_id"]: r for r in R.resolve_conflicts(settled).collect()}
     logged = {r["row_id"]: r for r in R.conflict_audit_log(settled).collect()}
+    told = {r["row_id"]: r for r in R.conflict_decisions(settled).collect()}
+    assert (told[10]["action"], told[10]["result"], told[10]["revision"]) == ("RESOLVE_USE_SALES", "READY", 5)
+    assert (told[11]["action"], told[11]["decided_at"]) == ("RESOLVE_KEEP_CENTRAL", dt.datetime(2026, 3, 4))
+    assert "customer_name" in told[10]["changed_fields"] and told[10]["checksum_before"] == stored["L1"] != told[10]["checksum_after"]
+    assert [r["row_id"] for r in R.settled_ledger_rows(settled).collect()] == [11]
     assert {k: r["action"] for k, r in logged.items()} == {k: r["choice"] for k, r in got.items()}
     assert all((r["after_json"] == r["before_json"]) == (r["action"] == "KEEP_STORED") for r in logged.values())
     assert (got[10]["choice"], got[10]["sync_status"], got[10]["revision"]) == ("USE_MINE", "READY", 5)

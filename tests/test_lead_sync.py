@@ -13,7 +13,7 @@ from leadflow.plans.revisions import SyncLockError, lead_sync, one_writer
 
 def test_next_edit_of_an_updated_lead_is_no_conflict(spark, mid_dir):
     sync = lead_sync(spark, mid_dir)
-    updated = sync.decisions.where("outcome = 'UPDATE'").select("row_id")
+    updated = sync.decisions.where("outcome = 'UPDATE' or outcome = 'IGNORE' and s_checksum is not null").select("row_id")
     acks = R.acknowledgements(sync.decisions).join(updated, "row_id").select("lead_id", "base_checksum", "synced_revision")
     stored = R.stored_rows(sync.snapshot)
     pairs = R.with_stored(acks.withColumn("revision", F.col("synced_revision") + 1), stored)
