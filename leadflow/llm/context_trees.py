@@ -3,22 +3,23 @@
 A byte is coded as eight binary decisions. For each decision, every context of zero to DEPTH bytes has a
 Krichevsky-Trofimov estimate, and the estimates of all depths are mixed with the weights that the training
 text itself gives them. The result is a probability for each byte, so the model gives whole texts a code
-length.
+length. Where a context has not been seen, the estimate of the next shorter one takes its place.
 
-Contexts that hold less than one in MOST_CONTEXTS of the training bytes are merged into one remainder per
-parent. That bounds the model at MOST_CONTEXTS contexts per depth however large the corpus; the counts
-behind it cover all training text.
+All contexts of the training text count, so the model grows with the corpus. It is a table with a
+probability for each window of DEPTH + 1 bytes that occurs anywhere. Spark deals the windows by the last two
+bytes of their context: each such subtree is weighed on its own, and only its root (65,536 at most for each
+decision) goes to the driver, which mixes the two top levels.
 
-The word model counts all words and the ends of texts, and adds one to each count. Frequent words, at most
-MOST_WORDS, travel to the tasks; the rest of each text's words meets the vocabulary in a join. Words are
-told apart by 64-bit hashes. Texts are in lower case for A to Z; a null text is empty, and an empty text
-still has its end.
+The word model counts all words and the ends of texts, and adds one to each count. Words are told apart by
+64-bit hashes. Of both models the most frequent entries, MOST_WORDS and MOST_WINDOWS at most, travel to the
+tasks; the rest of each text's words and windows meets the models in a join. Texts are in lower case for A
+to Z; a null text is empty, and an empty text still has its end.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,12 @@ from leadflow.llm.language import is_held_out
 from leadflow.session import materialize
 
 DEPTH = 5
-MOST_CONTEXTS = 65536
+TOP = 2  # levels that the driver mixes
 MOST_WORDS = 1 << 19
+MOST_WINDOWS = 1 << 21
 WORDS, BYTES = 0, 1
+#: Windows that a task weighs at once, besides those of one subtree.
+AT_ONCE = 1 << 20
 
 
 def lowered(text: str) -> bytes:
@@ -58,17 +62,20 @@ def byte_windows(data: bytes) -> np.ndarray:
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
-    """``kind`` (WORDS or BYTES), ``key`` and ``n``: how often each word and each window of bytes occurs."""
+    """``kind`` (WORDS or BYTES), ``key`` and ``n``: how often each word and each window of bytes occurs in
+    texts not held out. Windows that only the others have are there with zero."""
     def count(batches):
         for batch in batches:
-            for texts in in_chunks([lowered(x or "") for x in batch.column(0).to_pylist()]):
-                for kind, split in ((WORDS, word_hashes), (BYTES, byte_windows)):
-                    keys, n = np.unique(np.concatenate([split(t) for t in texts]), return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(n)],
-                        names=["kind", "key", "n"])
-
-    return docs.select("text").mapInArrow(count, "kind int, key long, n long").groupBy("kind", "key").agg(
+            texts, held = (c.to_pylist() for c in batch.columns)
+            for learn in (True, False):
+                for chunk in in_chunks([lowered(t or "") for t, h in zip(texts, held) if (h is False) == learn]):
+                    for kind, split in ((WORDS, word_hashes), (BYTES, byte_windows))[not learn:]:
+                        keys, n = np.unique(np.concatenate([split(t) for t in chunk]), return_counts=True)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)),
+                             pa.array(n * learn)], names=["kind", "key", "n"])
+
+    return docs.select("text", "held_out").mapInArrow(count, "kind int, key long, n long").groupBy("kind", "key").agg(
         F.sum("n").alias("n"))
 
 
@@ -76,168 +83,223 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """For x of one half and more: Stirling's series, eight steps up."""
-    y = x + 8
-    series = (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3)
-    return series - np.log(np.prod([x + k for k in range(8)], axis=0))
+    y, product = x + 8, x.copy()
+    for k in range(1, 8):
+        product *= x + k
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(product)
 
 
-def _log_estimate(bits: np.ndarray) -> np.ndarray:
-    """Log probability of so many zeros and ones, last axis, under Krichevsky and Trofimov's estimator."""
-    out = np.zeros(bits.shape[:-1])
-    some = bits.any(-1)
-    a, b = bits[some].astype(float).T
-    out[some] = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - math.log(math.pi)
+def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log probability of so many zeros and ones under Krichevsky and Trofimov's estimator."""
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
+
+
+def _starts(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+
+
+def _climb(keys, zeros, ones, logs, levels: int):
+    """Merges sorted nodes into those whose context is a byte shorter, ``levels`` times. Returns the last
+    nodes, and for each level the number of children, the weight of a node's own estimate, and its counts."""
+    steps = []
+    for _ in range(levels):
+        keys = keys >> np.uint64(8)
+        at = _starts(keys)
+        sizes, keys = np.diff(at, append=len(keys)), keys[at]
+        zeros, ones, split = (np.add.reduceat(x, at) for x in (zeros, ones, logs))
+        alone = _log_estimate(zeros, ones)
+        logs = np.logaddexp(alone, split) - math.log(2)
+        steps.append((sizes, np.exp(alone - math.log(2) - logs), zeros, ones))
+    return (keys, zeros, ones, logs), steps
+
+
+def _chance(zeros, ones, shorter):
+    """Of a one; a node that has seen nothing takes the estimate of the shorter context."""
+    return np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), shorter)
+
+
+def _descend(done, left, shorter, steps):
+    """From the first nodes of ``steps`` to their last children: the probability mixed so far, the weight
+    left for longer contexts, and the last estimate."""
+    for sizes, own, zeros, ones in reversed(steps):
+        shorter = _chance(zeros, ones, shorter)
+        done, left = done + left * own * shorter, left * (1 - own)
+        done, left, shorter = (np.repeat(x, sizes) for x in (done, left, shorter))
+    return done, left, shorter
+
+
+def _decisions(keys: np.ndarray, n: np.ndarray) -> Iterator[tuple]:
+    """For each of a byte's eight bits: the order in which windows belong to leaves, the size of each leaf,
+    the bit by window, and the leaves with their counts and logs. A leaf's key is the byte's earlier bits behind
+    a one, then the context, the newest byte first."""
+    path = np.zeros(len(keys), np.uint64)
+    for k in range(1, DEPTH + 1):
+        path |= (keys >> np.uint64(8 * k) & np.uint64(255)) << np.uint64(8 * (DEPTH - k))
+    by_path = np.argsort(path)
+    for b in range(8):
+        byte = (keys[by_path] & np.uint64(255)).astype(np.int64)
+        earlier = (byte >> 8 - b | 1 << b).astype(np.uint8)
+        order = by_path[np.argsort(earlier, kind="stable")]
+        byte = (keys[order] & np.uint64(255)).astype(np.int64)
+        leaf = (byte >> 8 - b | 1 << b).astype(np.uint64) << np.uint64(8 * DEPTH) | path[order]
+        bit, at = byte >> 7 - b & 1, _starts(leaf)
+        zeros, ones = (np.add.reduceat(n[order] * x, at).astype(float) for x in (1 - bit, bit))
+        yield order, np.diff(at, append=len(leaf)), bit, (leaf[at], zeros, ones, _log_estimate(zeros, ones))
+
+
+def subtree_roots(keys: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    """Key, zeros, ones and log probability of all nodes with a context of TOP bytes."""
+    return [np.concatenate(x) for x in zip(*[_climb(*leaves, DEPTH - TOP)[0] for *_, leaves in _decisions(keys, n)])]
+
+
+def mix_top(keys, zeros, ones, logs) -> tuple[np.ndarray, ...]:
+    """For the subtrees' roots, sorted: their keys, and what ``_descend`` brings to them."""
+    if not len(keys):
+        return keys, zeros, zeros, zeros
+    (top, *_), steps = _climb(keys, zeros, ones, logs, TOP)
+    return keys, *_descend(np.zeros(len(top)), np.ones(len(top)), np.full(len(top), 0.5), steps)
+
+
+def window_logs(keys: np.ndarray, n: np.ndarray, top: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Log10 probability of each window's last byte after the others."""
+    out = np.zeros(len(keys))
+    for order, sizes, bit, leaves in _decisions(keys, n):
+        (roots, *_), steps = _climb(*leaves, DEPTH - TOP)
+        at = np.searchsorted(top[0], roots)
+        done, left, shorter = _descend(*[x[at] for x in top[1:]], steps)
+        one = np.repeat(done + left * _chance(leaves[1], leaves[2], shorter), sizes)
+        out[order] += np.log10(np.where(bit, one, 1 - one))
     return out
 
 
-def _decisions(counts: np.ndarray) -> np.ndarray:
-    """From byte counts [context, 256] to zeros and ones of the 255 decisions [context, 255, 2]."""
-    return np.concatenate([counts.reshape(len(counts), 1 << b, 2, 128 >> b).sum(-1) for b in range(8)], axis=1)
-
-
-def _next_one(bits: np.ndarray) -> np.ndarray:
-    return (bits[..., 1] + 0.5) / (bits.sum(-1) + 1)
-
-
-@dataclass
-class ContextTrees:
-    """By depth, the sorted contexts; ``logs`` has a row of 256 log probabilities for each, in one table."""
-
-    contexts: list[np.ndarray]
-    logs: np.ndarray
-
-    @classmethod
-    def fit(cls, contexts: list[np.ndarray], counts: list[np.ndarray]) -> ContextTrees:
-        """``contexts[d]``: sorted integers of d bytes, the newest lowest; ``counts[d]``: [context, next byte]."""
-        parents = [np.searchsorted(contexts[d - 1], c & np.uint64((1 << 8 * (d - 1)) - 1)) if d else None
-                   for d, c in enumerate(contexts)]
-        own: list[np.ndarray] = [None] * len(contexts)  # weight of a node's own estimate
-        rest: list[np.ndarray] = [None] * len(contexts)  # what no child of its own holds
-        total = None
-        for d in range(len(contexts) - 1, -1, -1):
-            alone = _log_estimate(_decisions(counts[d]))
-            if d == len(contexts) - 1:
-                own[d], rest[d], whole = np.ones(alone.shape, np.float32), np.zeros(counts[d].shape), alone
-            else:
-                rest[d], split = counts[d].copy(), np.zeros(alone.shape)
-                np.subtract.at(rest[d], parents[d + 1], counts[d + 1])
-                np.add.at(split, parents[d + 1], total)
-                split += _log_estimate(_decisions(rest[d]))
-                whole = np.logaddexp(alone, split) - math.log(2)
-                own[d] = np.exp(alone - math.log(2) - whole).astype(np.float32)
-            total = whole
-        tables, done, open_ = [], np.zeros((1, 255)), np.ones((1, 255))
-        for d in range(len(contexts)):
-            if d:
-                done, open_ = done[parents[d]], open_[parents[d]]
-            done = done + open_ * own[d] * _next_one(_decisions(counts[d]))
-            open_ = open_ * (1 - own[d])
-            tables.append(cls._byte_logs(done + open_ * _next_one(_decisions(rest[d]))))
-        return cls(contexts, np.concatenate(tables))
-
-    @staticmethod
-    def _byte_logs(ones: np.ndarray) -> np.ndarray:
-        logs = np.zeros((len(ones), 1))
-        for b in range(8):
-            p = ones[:, (1 << b) - 1:(2 << b) - 1]
-            logs = np.stack([logs + np.log1p(-p), logs + np.log(p)], axis=2).reshape(len(ones), 2 << b)
-        return logs.astype(np.float32)
-
-    def log_probability(self, data: bytes) -> float:
-        """Natural logarithm, with the end of the text; each byte after the longest context that is known."""
-        windows = byte_windows(data)
-        row, left = np.zeros(len(windows), np.int64), np.arange(len(windows))
-        start = len(self.logs)
-        for d in range(len(self.contexts) - 1, 0, -1):
-            table = self.contexts[d]
-            start -= len(table)
-            if len(table) and len(left):
-                wanted = windows[left] >> np.uint64(8) & np.uint64((1 << 8 * d) - 1)
-                at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
-                known = table[at] == wanted
-                row[left[known]] = start + at[known]
-                left = left[~known]
-        return float(self.logs[row, (windows & np.uint64(255)).astype(np.int64)].sum(dtype=float))
-
-
-def fit_context_trees(windows: DataFrame, most_contexts: int = MOST_CONTEXTS) -> ContextTrees:
-    """``windows``: ``key`` and ``n`` of byte windows. The driver gets the contexts that the bound lets through."""
-    total = windows.agg(F.sum("n")).first()[0] or 0
-    depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
-    context = F.shiftrightunsigned("key", 8).bitwiseAND(F.expr("shiftleft(1L, 8 * depth) - 1"))
-    nodes = windows.select("key", "n", depth).groupBy(
-        "depth", context.alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n"))
-    kept = nodes.groupBy("depth", "context").agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct("byte", "n")).alias("next")).where(
-        F.col("total") >= total / most_contexts).select("depth", "context", F.inline("next")).toArrow()
-    depth, context, byte, n = (kept[c].to_numpy() for c in ("depth", "context", "byte", "n"))
-    contexts, counts = [], []
-    for d in range(DEPTH + 1):
-        table, row = np.unique(context[depth == d].view(np.uint64), return_inverse=True)
-        count = np.zeros((len(table), 256))
-        count[row, byte[depth == d]] = n[depth == d]
-        contexts.append(table)
-        counts.append(count)
-    if not len(contexts[0]):  # nothing to learn from: every byte is as likely
-        contexts[0], counts[0] = np.zeros(1, np.uint64), np.zeros((1, 256))
-    return ContextTrees.fit(contexts, counts)
+def _by_subtree(windows: DataFrame, schema: str, work: Callable[[np.ndarray, np.ndarray], list]) -> DataFrame:
+    """``work`` gets ``key`` and ``n`` of whole subtrees and returns the columns of ``schema``."""
+    root = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit((1 << 8 * TOP) - 1))
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def run(batches):
+        held, size = [], 0
+
+        def weigh(rows):
+            if len(rows[0]):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in work(rows[0].view(np.uint64), rows[1])], names=names)
+
+        for batch in batches:
+            held.append([c.to_numpy() for c in batch.columns])
+            size += batch.num_rows
+            if size >= AT_ONCE:
+                rows = [np.concatenate(x) for x in zip(*held)]
+                cut = np.searchsorted(rows[2], rows[2][-1])  # the last subtree may go on
+                yield from weigh([x[:cut] for x in rows])
+                held, size = [[x[cut:] for x in rows]], 0
+        if held:
+            yield from weigh([np.concatenate(x) for x in zip(*held)])
+
+    return windows.select("key", "n", root.alias("root")).repartition("root").sortWithinPartitions("root").mapInArrow(
+        run, schema)
+
+
+def fit_context_trees(windows: DataFrame) -> DataFrame:
+    """From ``key`` and ``n`` of byte windows to ``key``, ``n`` and ``value``, the log10 probability."""
+    roots = _by_subtree(windows, "key long, zeros double, ones double, logs double", lambda keys, n: [
+        x.view(np.int64) if x.dtype == np.uint64 else x for x in subtree_roots(keys, n)]).toArrow()
+    key, *rest = (c.to_numpy() for c in roots.columns)
+    order = np.argsort(key)
+    top = windows.sparkSession.sparkContext.broadcast(mix_top(key.view(np.uint64)[order], *[x[order] for x in rest]))
+    return _by_subtree(windows, "key long, n long, value double",
+                       lambda keys, n: [keys.view(np.int64), n, window_logs(keys, n, top.value)])
 
 
 # --- both models over a table ---
 
-def _frequent_words(words: DataFrame, most: int = MOST_WORDS) -> tuple[np.ndarray, np.ndarray, int]:
-    """Sorted hashes and log10(n + 1) of the words that occur at least so often (third), ``most`` at most."""
-    sizes = words.groupBy(F.floor(F.log2("n")).alias("size")).count().collect()
+class Lookup:
+    """Values by 64-bit key. Each key has one slot; those that find it taken are in a further table."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        """Later keys are found faster."""
+        self.shift = np.uint64(62 - max(1, len(keys)).bit_length())
+        self.keys = np.full(1 << 64 - int(self.shift), ~np.uint64(0))
+        self.values = np.zeros(len(self.keys), np.float64)
+        slots = self._slots(keys)
+        self.keys[slots] = keys
+        won = self.keys[slots] == keys
+        self.values[slots[won]] = values[won]
+        self.more = None if won.all() else Lookup(keys[~won], values[~won])
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def total(self, keys: np.ndarray) -> tuple[float, np.ndarray]:
+        """The sum of the values of the keys that are here, and the other keys."""
+        slots = self._slots(keys)
+        here = self.keys[slots] == keys
+        found, others = float(self.values[slots[here]].sum()), keys[~here]
+        if self.more is None or not len(others):
+            return found, others
+        more, others = self.more.total(others)
+        return found + more, others
+
+
+#: Entries are told apart by how often they occur, in powers of two.
+SIZE = "floor(log2(n + 1))"
+
+
+def _frequent(model: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Keys and values of the entries of at least a certain SIZE (third), ``most`` at most, the rarest first."""
+    sizes = model.groupBy(F.expr(SIZE).alias("size")).count().collect()
     least, room = 64, most
     for size, count in sorted(((r["size"], r["count"]) for r in sizes), reverse=True):
         if (room := room - count) < 0:
             break
         least = size
-    found = words.where(F.floor(F.log2("n")) >= least).select("key", "n").toArrow()
-    keys = found["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], np.log10(found["n"].to_numpy()[order] + 1.0), least
+    found = model.where(F.expr(SIZE) >= least).select("key", "n", "value").toArrow()
+    order = np.argsort(found["n"].to_numpy())
+    return found["key"].to_numpy().view(np.uint64)[order], found["value"].to_numpy()[order], least
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, most_words: int = MOST_WORDS, most_windows: int = MOST_WINDOWS) -> DataFrame:
     """``docs`` has ``doc_id``, ``text`` and ``held_out``; both models learn from the rows not held out."""
-    train = docs.where("not held_out")
-    counts = materialize(corpus_counts(train), "corpus_counts")
-    words = counts.where(F.col("kind") == WORDS).select("key", "n")
-    ends = train.count()
+    counts = materialize(corpus_counts(docs), "corpus_counts")
+    words = counts.where(F.col("kind") == WORDS).select("key", "n", F.log10(F.col("n") + 1).alias("value"))
+    ends = docs.where("not held_out").count()
     n_words, n_kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, kinds = n_words + ends, n_kinds + (ends > 0)
-    trees = fit_context_trees(counts.where(F.col("kind") == BYTES).select("key", "n"))
-    keys, logs, least = _frequent_words(words)
-    shared = docs.sparkSession.sparkContext.broadcast((trees, keys, logs))
+    windows = materialize(fit_context_trees(counts.where(F.col("kind") == BYTES)), "context_trees")
+    *word_values, least_word = _frequent(words, most_words)
+    *window_values, least_window = _frequent(windows, most_windows)
+    shared = docs.sparkSession.sparkContext.broadcast((word_values, window_values))
 
     def prepare():
-        trees, keys, logs = shared.value
+        words, windows = (Lookup(*x) for x in shared.value)
 
         def compute(texts):
             rows = []
             for data in map(lowered, texts):
                 own = word_hashes(data)
-                at = np.minimum(np.searchsorted(keys, own), max(0, len(keys) - 1))
-                known = keys[at] == own if len(keys) else np.zeros(len(own), bool)
-                rows.append((len(own) + 1, int(known.sum()), float(logs[at[known]].sum()) if len(keys) else 0.0,
-                             own[~known].view(np.int64), trees.log_probability(data) / math.log(10)))
-            return list(zip(*rows)) or [[]] * 5
+                (logs, other_words), (score, other_windows) = words.total(own), windows.total(byte_windows(data))
+                rows.append((len(own) + 1, len(own) - len(other_words), logs, score, other_words.view(np.int64),
+                             other_windows.view(np.int64)))
+            return list(zip(*rows)) or [[]] * 6
         return compute
 
     scored = materialize(with_text_columns(
-        docs, "n_tokens long, n_known long, known_logs double, others array<long>, score double", prepare,
-        keep=["doc_id", "held_out"]).withColumn("row", F.monotonically_increasing_id()), "scored_texts")
-    rare = words.where(F.floor(F.log2("n")) < least)
-    others = scored.select("row", F.explode("others").alias("key")).join(rare, "key").groupBy("row").agg(
-        F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
-    none = F.lit(0)
-    return scored.join(others, "row", "left").select(
+        docs, "n_tokens long, n_known long, word_logs double, score double, words array<long>, windows array<long>",
+        prepare, keep=["doc_id", "held_out"]).withColumn("row", F.monotonically_increasing_id()), "scored_texts")
+    rare = words.where(F.expr(SIZE) < least_word).select(F.lit(WORDS).alias("kind"), "key", "value").unionAll(
+        windows.where(F.expr(SIZE) < least_window).select(F.lit(BYTES), "key", "value"))
+    is_word = F.col("kind") == WORDS
+    others = scored.select("row", F.lit(WORDS).alias("kind"), F.explode("words").alias("key")).unionAll(
+        scored.select("row", F.lit(BYTES), F.explode("windows"))).join(rare, ["kind", "key"]).groupBy("row").agg(
+        F.count_if(is_word).alias("more_known"), F.sum(F.when(is_word, F.col("value"))).alias("more_logs"),
+        F.sum(F.when(~is_word, F.col("value"))).alias("more_score"))
+    none = F.lit(0.0)
+    return scored.drop("words", "windows").join(others, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", none) + int(ends > 0)).alias("n_known"),
+        (F.col("n_known") + F.coalesce("more_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("known_logs") + F.coalesce("more_logs", F.lit(0.0)) + math.log10(ends + 1)
-         - F.col("n_tokens") * math.log10(total + kinds + 1)).alias("base_score"), "score")
+        (F.col("word_logs") + F.coalesce("more_logs", none) + math.log10(ends + 1)
+         - F.col("n_tokens") * math.log10(total + kinds + 1)).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", none)).alias("score"))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
