@@ -27,8 +27,10 @@ from leadflow.llm.columns import read_documents, with_text_columns
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Encoded words that a worker remembers; a full memory is emptied, which costs time and changes nothing.
+#: Encoded words and pairs of tokens that a worker remembers, and the longest such word in characters. Together
+#: they bound its memory. A full memory is emptied, which costs time and changes nothing.
 REMEMBERED = 400_000
+LONGEST_REMEMBERED = 64
 
 
 @dataclass
@@ -86,6 +88,8 @@ class BytePairEncoder:
     def can_follow(self, a: int, b: int) -> bool:
         """Whether the encoding of the two tokens' bytes is again these two tokens."""
         if (known := self._follows.get((a, b))) is None:
+            if len(self._follows) >= REMEMBERED:
+                self._follows.clear()
             known = self._follows[a, b] = self._stay_apart(self._spine(a, True), self._spine(b, False))
         return known
 
@@ -161,6 +165,8 @@ class TextEncoder(dict):
         self.spaces = regex.compile(r" (?:\s|$)|\0").search
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > LONGEST_REMEMBERED:
+            return self._encode(word)
         if len(self) >= self.remembered:
             self.clear()
         self[word] = out = self._encode(word)

@@ -217,7 +217,7 @@ class Lookup:
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         """Later keys are found faster."""
-        self.shift = np.uint64(62 - max(1, len(keys)).bit_length())
+        self.shift = np.uint64(63 - max(1, len(keys)).bit_length())
         self.keys = np.full(1 << 64 - int(self.shift), ~np.uint64(0))
         self.values = np.zeros(len(self.keys), np.float64)
         slots = self._slots(keys)
