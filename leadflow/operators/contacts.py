@@ -18,6 +18,8 @@ from leadflow.functions import name_key, round_half_even, with_phone
 from leadflow.functions.text import utrim
 from leadflow.operators.common import first_by
 
+STORE_SCHEMA = "phone string, row_id long, customer_name string, page string, contact_date string, loaded_on date"
+
 
 def with_contact_batches(contacts: DataFrame) -> DataFrame:
     loaded = F.try_to_date(utrim(F.col("loaded_on")), "d/M/yyyy")

@@ -1,4 +1,5 @@
-"""Customers over time: what the last lead before a purchase is credited with, who comes back, and who sold to them."""
+"""Customers over time: what the last lead before a purchase is credited with, who comes back, who sold to them,
+which ads brought them, and whose phone is missing on an invoice."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from leadflow.functions import month_text, safe_ratio, slug
 from leadflow.functions.dates import lit_date
 from leadflow.functions.rounding import round_half_even
 from leadflow.functions.rules import channel
+from leadflow.functions.text import utrim
 from leadflow.settings import CHANNEL_WALK_IN, DEFAULT_SETTINGS, Settings
 
 
@@ -82,3 +84,40 @@ def monthly_kpi_change(master: DataFrame, ad_spend: DataFrame) -> DataFrame:
     before = rows.select(after.alias("month"), *[F.col(c).alias(f"_{c}") for c in digits])
     change = lambda c, n: F.col(c) - F.col(f"_{c}") if n is None else round_half_even(F.col(c) - F.col(f"_{c}"), n)
     return rows.join(before, "month", "left").select(*rows.columns, *[change(c, n).alias(f"{c}_change") for c, n in digits.items()])
+
+
+def ad_performance(leads: DataFrame, master: DataFrame, ad_spend: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per ad, its leads, buyers, revenue and spend since the start of the window. Leads and spend without an ad share the
+    row of ''; ads with only leads or only spend stay."""
+    per_lead = master.where("lead_date is not null").groupBy("lead_row_id").agg(
+        F.sum("f1_inbox").alias("leads"), F.sum("f4_ordered").alias("buyers"), F.sum("revenue").alias("revenue"))
+    ads = leads.select(F.col("row_id").alias("lead_row_id"), utrim(F.coalesce("ad_id", F.lit(""))).alias("ad_id"))
+    won = per_lead.join(ads, "lead_row_id").groupBy("ad_id").agg(*[F.sum(c).alias(c) for c in ("leads", "buyers", "revenue")])
+    spent = ad_spend.where(F.col("month") >= month_text(lit_date(s.window_start))).groupBy(utrim(F.col("ad_id")).alias("ad_id")).agg(
+        F.sum("spend").alias("spend"))
+    rows = won.join(spent, "ad_id", "full").na.fill(0)
+    paid = F.col("spend") > 0
+    return rows.select(
+        "ad_id", "leads", "buyers", "revenue", "spend", safe_ratio(F.col("spend"), F.col("leads"), 0, paid).alias("cpl"),
+        safe_ratio(F.col("spend"), F.col("buyers"), 0, paid).alias("cac"), safe_ratio(F.col("revenue"), F.col("spend"), 2).alias("roas"))
+
+
+def backfill_invoice_phones(lines: DataFrame, staged: DataFrame) -> DataFrame:
+    """For each revenue line without a phone, the one phone that the same customer's other lines have.
+
+    The phones are reduced to one row per customer, with whether the phone is a lead's, before lines are joined. Lines
+    without a customer, which can be very many, take no part in the join."""
+    customer = utrim(F.col("customer_id"))
+    lines = lines.select("invoice_id", "item_code", "phone", "revenue", F.when(customer != "", customer).alias("customer"))
+    leads = staged.where("phone is not null").select(F.col("phone").alias("phone_backfilled")).distinct().withColumn("has_lead", F.lit(True))
+    known = lines.where("phone is not null and customer is not null").groupBy("customer").agg(
+        F.min("phone").alias("least"), F.max("phone").alias("most"))
+    known = known.select("customer", F.when(F.col("least") == F.col("most"), F.lit("filled")).otherwise(F.lit("ambiguous")).alias("outcome"),
+                         F.when(F.col("least") == F.col("most"), F.col("least")).alias("phone_backfilled"))
+    known = known.join(leads, "phone_backfilled", "left")
+    missing = lines.where("phone is null")
+    found = missing.where("customer is not null").join(known, "customer", "left")
+    nobody = missing.where("customer is null").withColumn("outcome", F.lit("no_customer"))
+    return found.unionByName(nobody, allowMissingColumns=True).select(
+        "invoice_id", "item_code", F.coalesce("outcome", F.lit("not_found")).alias("outcome"), "phone_backfilled",
+        F.coalesce("has_lead", F.lit(False)).alias("has_lead"), "revenue")

@@ -230,11 +230,11 @@ def failed_checks(report: DataFrame) -> list[str]:
     return [r["check_name"] for r in report.filter(F.col("status") == "FAIL").select("check_name").collect()]
 
 
-def gate(report: DataFrame, strict: bool) -> list[str]:
-    failed = failed_checks(report)
-    if strict and failed:
-        raise QualityGateError("data-quality checks failed: " + ", ".join(failed))
-    return failed
+def gate(report: DataFrame) -> None:
+    """Raises an error that lists the failed rows, if there are any."""
+    failed = report.where("status = 'FAIL'").orderBy("seq").collect()
+    if failed:
+        raise QualityGateError("data-quality checks failed: " + "; ".join(f"{r['check_name']} ({r['value']})" for r in failed))
 
 
 def dq_run_health(history: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:

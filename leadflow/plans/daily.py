@@ -86,8 +86,8 @@ def run_daily(spark: SparkSession, data_dir: str, publish_root: str, settings: S
     rows = [(name, int(counts[name]), bool(name in DQ_TABLES or passed)) for name in payloads]
     summary = spark.createDataFrame(rows, "table_name string, rows bigint, published boolean")
     result = DailyResult(w.run_id, summary, failed)
-    if strict and failed:
-        raise Q.QualityGateError("data-quality checks failed: " + ", ".join(failed))
+    if strict:
+        Q.gate(report)
     return result
 
 

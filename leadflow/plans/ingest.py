@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from leadflow.operators import contacts as C
 from leadflow.operators import invoices as I
 from leadflow.plans.workspace import workspace_for
-from leadflow.session import work_path
+from leadflow.session import materialize, work_path
+from leadflow.sources.commits import CommittedTables
 from leadflow.streaming.invoice_store import InvoiceStore
 
 
@@ -77,6 +78,18 @@ def append_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.append_contacts_report(w.raw("chat_contacts"), w.contact_store)
 
 
+def run_contact_ingest(spark: SparkSession, data_dir: str, root: str) -> CommittedTables:
+    """The contact job: adds the phones of ``data_dir`` that the store under ``root`` lacks; stored rows never change. Call it
+    whenever contacts have arrived, and again after a failure."""
+    store = CommittedTables(spark, root)
+    known = store.read("contacts", C.STORE_SCHEMA).select("phone")
+    new = materialize(C.contact_store(workspace_for(spark, data_dir).raw("chat_contacts")).join(known, "phone", "left_anti"), "new_contacts")
+    if not new.isEmpty():
+        store.commit({"contacts": new})
+    return store
+
+
 def contact_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact store: one row per usable phone, first row wins."""
-    return workspace_for(spark, data_dir).contact_store
+    store = run_contact_ingest(spark, data_dir, work_path(spark, "leadflow-contacts", uuid.uuid4().hex))
+    return store.read("contacts", C.STORE_SCHEMA).drop("commit")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import customers as C
+from leadflow.operators import forecast
 from leadflow.operators import marts as M
 from leadflow.plans.workspace import workspace_for
 
@@ -100,3 +103,21 @@ def monthly_kpi_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly budget figures and how they moved."""
     w = workspace_for(spark, data_dir)
     return C.monthly_kpi_change(w.master, w.ad_spend)
+
+
+def ad_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ads bring buyers and which only cost money."""
+    w = workspace_for(spark, data_dir)
+    return C.ad_performance(w.raw("lead_rows"), w.master, w.ad_spend, w.s)
+
+
+def backfill_invoice_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phones missing on invoices, recovered from the same customer's other invoices."""
+    w = workspace_for(spark, data_dir)
+    return C.backfill_invoice_phones(w.revenue_lines, w.staged_leads)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Revenue to expect on each of the next 30 days, with a range to plan by."""
+    w = workspace_for(spark, data_dir)
+    return forecast.revenue_forecast(w.revenue_lines, as_of, w.s)

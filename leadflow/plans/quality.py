@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadflow.operators import quality as Q
 from leadflow.plans.workspace import Workspace, workspace_for
+from leadflow.session import materialize, work_path
+from leadflow.settings import DEFAULT_SETTINGS, Settings
+from leadflow.sources.commits import CommittedTables
+
+HISTORY_SCHEMA = "run_at timestamp_ntz, seq int, check_name string, status string, value string, note string, metric double"
 
 
 def dq_source_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,10 +123,28 @@ def run_instant(w: Workspace) -> str:
     return s.now_local.strftime("%Y-%m-%dT%H:%M:%S") + f"+{s.local_offset_hours:02d}:00"
 
 
+def run_quality_report(spark: SparkSession, data_dir: str, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Runs all checks and adds the report to the history under ``root``, which ``quality_history`` reads. In strict mode a
+    failed check then stops the caller with an error that lists what failed."""
+    w = workspace_for(spark, data_dir, settings)
+    report = materialize(Q.dq_report(all_checks(w), run_instant(w)), "dq_report")
+    rows = report.select(F.lit(settings.now_local).cast("timestamp_ntz").alias("run_at"), "seq", "check_name", "status", "value", "note", "metric")
+    CommittedTables(spark, root).commit({"history": rows})
+    if settings.strict:
+        Q.gate(report)
+    return report
+
+
+def quality_history(spark: SparkSession, root: str) -> DataFrame:
+    """The reports of all runs under ``root``. Of runs for the same time the latest counts."""
+    rows = CommittedTables(spark, root).read("history", HISTORY_SCHEMA)
+    return rows.join(rows.groupBy("run_at").agg(F.max("commit").alias("commit")), ["run_at", "commit"], "left_semi").drop("commit")
+
+
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All checks of a run behind a run-time row, numbered in fixed order."""
-    w = workspace_for(spark, data_dir)
-    return Q.dq_report(all_checks(w), run_instant(w))
+    """All checks of a run behind a run-time row, numbered in fixed order; failures are returned, not raised."""
+    root = work_path(spark, "leadflow-quality", uuid.uuid4().hex)
+    return run_quality_report(spark, data_dir, root, replace(DEFAULT_SETTINGS, strict=False))
 
 
 def dq_run_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1047,3 +1047,20 @@ REFERENCE_SQL.update({
                nullif(concat_ws(' | ', {_LEGACY_NOTES}), '') AS notes FROM y)
         SELECT * FROM m WHERE coalesce({", ".join(_LEAD_FIELDS)}) IS NOT NULL""",
 })
+
+REFERENCE_SQL.update({
+    "ad_performance": _with(CUSTOMER_CTES, f""",
+        a AS (SELECT row_id, {_trim("coalesce(ad_id, '')")} AS ad_id FROM lead_rows),
+        x AS (SELECT a.ad_id, f1_inbox AS l, f4_ordered AS b, revenue AS r, 0 AS s FROM master JOIN a ON lead_row_id = row_id WHERE master.lead_date IS NOT NULL
+              UNION ALL SELECT {_trim("coalesce(ad_id, '')")}, 0, 0, 0, spend FROM spend WHERE month >= '2026-01')
+        SELECT ad_id, sum(l)::BIGINT AS leads, sum(b)::BIGINT AS buyers, sum(r)::BIGINT AS revenue, sum(s)::BIGINT AS spend,
+               {_ratio("sum(s)", "sum(l)", 0, "sum(s) > 0")} AS cpl, {_ratio("sum(s)", "sum(b)", 0, "sum(s) > 0")} AS cac,
+               {_ratio("sum(r)", "sum(s)", 2)} AS roas FROM x GROUP BY ad_id"""),
+    "backfill_invoice_phones": _with(REVENUE_CTES + "," + STAGED_CTES, f""",
+        c AS (SELECT invoice_id, item_code, phone, revenue, nullif({_trim("coalesce(customer_id, '')")}, '') AS c FROM lines),
+        k AS (SELECT c, count(DISTINCT phone) AS n, min(phone) AS p FROM c WHERE phone IS NOT NULL GROUP BY c)
+        SELECT invoice_id, item_code, CASE WHEN c.c IS NULL THEN 'no_customer' WHEN n IS NULL THEN 'not_found' WHEN n > 1 THEN 'ambiguous'
+                 ELSE 'filled' END AS outcome, CASE WHEN n = 1 THEN p END AS phone_backfilled,
+               coalesce(n = 1 AND p IN (SELECT phone FROM staged WHERE phone IS NOT NULL), false) AS has_lead, revenue
+        FROM c LEFT JOIN k ON c.c = k.c WHERE c.phone IS NULL"""),
+})

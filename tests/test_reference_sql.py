@@ -98,6 +98,8 @@ QUERIES = {
     "last_touch_attribution": marts.last_touch_attribution,
     "retention_cohorts": marts.retention_cohorts,
     "agent_performance": marts.agent_performance,
+    "ad_performance": marts.ad_performance,
+    "backfill_invoice_phones": marts.backfill_invoice_phones,
     "monthly_kpi_change": marts.monthly_kpi_change,
     "migrate_legacy_leads": migration.migrate_legacy_leads,
     "export_safe_table": cleaning.export_safe_kpi,
