@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadflow.operators import customers as C
 from leadflow.operators import forecast
 from leadflow.operators import marts as M
+from leadflow.operators import scoring
 from leadflow.plans.workspace import workspace_for
 
 
@@ -121,3 +122,9 @@ def revenue_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.dat
     """Revenue to expect on each of the next 30 days, with a range to plan by."""
     w = workspace_for(spark, data_dir)
     return forecast.revenue_forecast(w.revenue_lines, as_of, w.s)
+
+
+def lead_scoring(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Leads to follow up first, by their chance of buying in the next 30 days."""
+    w = workspace_for(spark, data_dir)
+    return scoring.lead_scoring(w.staged_leads, w.revenue_lines, as_of, w.s)
