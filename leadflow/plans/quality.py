@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,14 +122,15 @@ def run_instant(w: Workspace) -> str:
     return s.now_local.strftime("%Y-%m-%dT%H:%M:%S") + f"+{s.local_offset_hours:02d}:00"
 
 
-def run_quality_report(spark: SparkSession, data_dir: str, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def run_quality_report(spark: SparkSession, data_dir: str, root: str, settings: Settings = DEFAULT_SETTINGS,
+                       strict: bool | None = None) -> DataFrame:
     """Runs all checks and adds the report to the history under ``root``, which ``quality_history`` reads. In strict mode a
     failed check then stops the caller with an error that lists what failed."""
     w = workspace_for(spark, data_dir, settings)
     report = materialize(Q.dq_report(all_checks(w), run_instant(w)), "dq_report")
     rows = report.select(F.lit(settings.now_local).cast("timestamp_ntz").alias("run_at"), "seq", "check_name", "status", "value", "note", "metric")
     CommittedTables(spark, root).commit({"history": rows})
-    if settings.strict:
+    if settings.strict if strict is None else strict:
         Q.gate(report)
     return report
 
@@ -144,7 +144,7 @@ def quality_history(spark: SparkSession, root: str) -> DataFrame:
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All checks of a run behind a run-time row, numbered in fixed order; failures are returned, not raised."""
     root = work_path(spark, "leadflow-quality", uuid.uuid4().hex)
-    return run_quality_report(spark, data_dir, root, replace(DEFAULT_SETTINGS, strict=False))
+    return run_quality_report(spark, data_dir, root, strict=False)
 
 
 def dq_run_health(spark: SparkSession, data_dir: str) -> DataFrame:

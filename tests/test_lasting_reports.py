@@ -48,7 +48,7 @@ def test_strict_report_is_kept_and_raised(spark, small_dir, tmp_path):
     with pytest.raises(QualityGateError, match=r"\w+ \("):
         quality.run_quality_report(spark, small_dir, root)
     n = quality.quality_history(spark, root).count()
-    quality.run_quality_report(spark, small_dir, root, replace(DEFAULT_SETTINGS, strict=False))
+    quality.run_quality_report(spark, small_dir, root, strict=False)
     assert n > 13 and quality.quality_history(spark, root).count() == n
     later = replace(DEFAULT_SETTINGS, strict=False, now_local=dt.datetime(2026, 8, 1, 8))
     quality.run_quality_report(spark, small_dir, root, later)
