@@ -51,23 +51,33 @@ def in_window_lines(lines: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFra
     return lines.filter(F.col("invoice_date") >= lit_date(s.window_start))
 
 
+def purchase_facts(lines: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per phone with invoice lines: ``first_line``, the key of its first in-window line in funnel order (null without
+    one), and whether it ``bought_before_window``."""
+    start = lit_date(s.window_start)
+    key = F.struct("invoice_date", "invoice_id", "item_code")
+    return lines.filter(F.col("phone").isNotNull()).groupBy("phone").agg(
+        F.min(F.when(F.col("invoice_date") >= start, key)).alias("first_line"),
+        F.coalesce(F.max(F.col("invoice_date") < start), F.lit(False)).alias("bought_before_window"))
+
+
 def join_journeys(first_touch: DataFrame, appointments: DataFrame, lines: DataFrame,
                   s: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per in-window line with a phone, plus one row per phone with a lead or appointment
-    but no such line."""
+    but no such line. All that is known of a phone is gathered in one row first, so lines are joined once."""
     ft = first_touch.select("phone", *[F.col(c).alias("lead_row_id" if c == "row_id" else c) for c in LEAD_ATTRS],
                             F.lit(True).alias("has_lead"))
     ap = appointments.select("phone", "appointment_date", F.lit(True).alias("has_appointment"))
-    phones = ft.join(ap, "phone", "full")
+    phones = ft.join(ap, "phone", "full").join(purchase_facts(lines, s), "phone", "full")
     keyed_lines = in_window_lines(lines, s).filter(F.col("phone").isNotNull()).select(
         "phone", "invoice_id", "item_code", "invoice_date", "revenue", "item_name")
     with_lines = keyed_lines.join(phones, "phone", "left")
-    line_phones = keyed_lines.select("phone").distinct()
-    without_lines = phones.join(line_phones, "phone", "left_anti")
+    without_lines = phones.filter("first_line IS NULL AND (has_lead OR has_appointment)")
     out = with_lines.unionByName(without_lines, allowMissingColumns=True)
-    return out.withColumn("has_lead", F.coalesce(F.col("has_lead"), F.lit(False))).withColumn(
-        "has_appointment", F.coalesce(F.col("has_appointment"), F.lit(False))).withColumn(
-        "has_invoice", F.col("invoice_id").isNotNull())
+    no = F.lit(False)
+    return out.withColumns({
+        "has_lead": F.coalesce("has_lead", no), "has_appointment": F.coalesce("has_appointment", no),
+        "has_invoice": F.col("invoice_id").isNotNull(), "bought_before_window": F.coalesce("bought_before_window", no)})
 
 
 def days_to_order(invoice_date, lead_date):
@@ -75,12 +85,6 @@ def days_to_order(invoice_date, lead_date):
     return F.when(d < 0, F.lit(0.0)).otherwise(d)
 
 
-def prior_buyers(lines: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Phones with any stored line dated before the window."""
-    return lines.filter((F.col("invoice_date") < lit_date(s.window_start)) & F.col("phone").isNotNull()).select(
-        "phone").distinct()
-
-
 def build_master(staged: DataFrame, lines: DataFrame, journeys: DataFrame,
                  s: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The journey table: journeys, phone-less in-window leads and phone-less in-window lines, with
@@ -90,46 +94,39 @@ def build_master(staged: DataFrame, lines: DataFrame, journeys: DataFrame,
     published shape.
     """
     start = lit_date(s.window_start)
-    j = journeys.withColumn("phone_kind", kind_of_key(F.col("phone"))).withColumn("_lead_row", F.lit(False))
+    line_key = F.struct("invoice_date", "invoice_id", "item_code")
+    # A phone without in-window lines has a single row, which is therefore its first.
+    j = journeys.withColumns({
+        "phone_kind": kind_of_key(F.col("phone")), "_lead_row": F.lit(False), "_walk_in_first": F.lit(False),
+        "is_first": F.col("invoice_id").isNull() | F.coalesce(line_key == F.col("first_line"), F.lit(False))}).drop("first_line")
     no_phone_leads = staged.filter(F.col("phone").isNull() & (F.col("lead_date") >= start)).select(
-        F.lit(None).cast("string").alias("phone"), "phone_kind", F.col("row_id").alias("lead_row_id"),
+        "phone_kind", F.col("row_id").alias("lead_row_id"),
         "lead_date", "source", "chat_page", "interest", "product_group", "lead_id", "customer_name",
-        F.lit(True).alias("has_lead"), F.lit(False).alias("has_appointment"), F.lit(False).alias("has_invoice"),
-        F.lit(True).alias("_lead_row"),
+        F.lit(True).alias("has_lead"), F.lit(False).alias("has_invoice"),
+        F.lit(True).alias("_lead_row"), F.lit(False).alias("_walk_in_first"),
     )
     no_phone_lines = in_window_lines(lines, s).filter(F.col("phone").isNull()).select(
-        F.lit(None).cast("string").alias("phone"), F.lit("empty").alias("phone_kind"),
-        "invoice_id", "item_code", "invoice_date", "revenue", "item_name",
-        F.lit(False).alias("has_lead"), F.lit(False).alias("has_appointment"),
-        F.col("invoice_id").isNotNull().alias("has_invoice"), F.lit(False).alias("_lead_row"),
+        F.lit("empty").alias("phone_kind"), "invoice_id", "item_code", "invoice_date", "revenue", "item_name",
+        F.lit(False).alias("has_lead"), F.col("invoice_id").isNotNull().alias("has_invoice"), F.lit(False).alias("_lead_row"),
     )
-    m = j.unionByName(no_phone_leads, allowMissingColumns=True).unionByName(no_phone_lines, allowMissingColumns=True)
-    m = m.withColumn("revenue", F.coalesce(F.col("revenue"), F.lit(0).cast("bigint")))
-
-    # Per-phone facts, one row per phone, straight from the revenue lines so the journey join runs
-    # once: the first line's key in funnel order, and whether the phone bought before the window.
-    # A phone without in-window lines has a single row, which is therefore its first.
-    window_lines = in_window_lines(lines, s)
-    firsts = window_lines.filter(F.col("phone").isNotNull()).groupBy("phone").agg(
-        F.min(F.struct("invoice_date", "invoice_id", "item_code")).alias("_first_key"))
-    facts = firsts.join(prior_buyers(lines, s).withColumn("_prior", F.lit(True)), "phone", "full")
-    m = m.join(facts, "phone", "left")
-    row_key = F.struct("invoice_date", "invoice_id", "item_code")
-    is_first_phone_row = F.col("phone").isNotNull() & (
-        F.col("invoice_id").isNull() | F.coalesce(row_key == F.col("_first_key"), F.lit(False)))
-
-    # Phone-less lines: the walk-in order counts once per invoice, on its first line.
-    inv_first = window_lines.filter(F.col("phone").isNull() & F.col("invoice_id").isNotNull()).groupBy(
-        "invoice_id").agg(
+    # A walk-in order without a phone counts once per invoice, on its first line.
+    invoice_firsts = no_phone_lines.filter(F.col("invoice_id").isNotNull()).groupBy("invoice_id").agg(
         F.min(F.struct(empty_last(F.col("item_code")).alias("e"), F.col("item_code").alias("c"))).alias("_f")
-    ).select("invoice_id", F.col("_f.c").alias("item_code"), F.lit(True).alias("_inv_first"))
-    m = m.join(inv_first, ["invoice_id", "item_code"], "left")
-    phone_less_line_first = F.col("phone").isNull() & ~F.col("_lead_row") & F.coalesce(F.col("_inv_first"), F.lit(False))
+    ).select("invoice_id", F.col("_f.c").alias("item_code"), F.lit(True).alias("_walk_in_first"))
+    no_phone_lines = no_phone_lines.join(invoice_firsts, ["invoice_id", "item_code"], "left").withColumn(
+        "_walk_in_first", F.coalesce("_walk_in_first", F.lit(False)))
+
+    # Rows without a phone come last: no join above meets them under a null key.
+    no_phone = no_phone_leads.unionByName(no_phone_lines, allowMissingColumns=True).withColumns({
+        "phone": F.lit(None).cast("string"), "has_appointment": F.lit(False), "bought_before_window": F.lit(False),
+        "is_first": F.lit(False)})
+    m = j.unionByName(no_phone, allowMissingColumns=True)
+    m = m.withColumn("revenue", F.coalesce(F.col("revenue"), F.lit(0).cast("bigint")))
 
     has_phone = F.col("phone").isNotNull()
     lead, appt, inv = F.col("has_lead"), F.col("has_appointment"), F.col("has_invoice")
     seg = rules.segment(has_phone, lead, appt, inv, F.col("_lead_row"))
-    m = m.withColumn("segment", seg).withColumn("is_first", is_first_phone_row)
+    m = m.withColumn("segment", seg)
 
     def flag(cond):
         return F.when(cond, F.lit(1)).otherwise(F.lit(0))
@@ -141,7 +138,7 @@ def build_master(staged: DataFrame, lines: DataFrame, journeys: DataFrame,
         .withColumn("f2_phone", flag(first & lead))
         .withColumn("f3_booked", flag(first & lead & appt))
         .withColumn("f4_ordered", flag(first & lead & inv))
-        .withColumn("walkin_order", flag((first & inv & ~lead) | phone_less_line_first))
+        .withColumn("walkin_order", flag((first & inv & ~lead) | F.col("_walk_in_first")))
         .withColumn("lead_count", flag(first | lead_row))
     )
     channel = (
@@ -157,7 +154,7 @@ def build_master(staged: DataFrame, lines: DataFrame, journeys: DataFrame,
         rules.entry_offer(F.col("item_name"), s.entry_offer_pattern).alias("is_entry_offer"),
         F.when(F.col("invoice_date").isNotNull() & F.col("lead_date").isNotNull(),
                days_to_order(F.col("invoice_date"), F.col("lead_date"))).alias("days_to_order"),
-        (has_phone & F.coalesce(F.col("_prior"), F.lit(False))).alias("bought_before_window"),
+        "bought_before_window",
         "f1_inbox", "f2_phone", "f3_booked", "f4_ordered", "walkin_order", "lead_count",
         # internal columns for marts
         "is_first", "has_lead", "has_appointment", "has_invoice", "source", "item_name",

@@ -45,11 +45,7 @@ def days_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_prior_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journey rows whose phone bought before the analysis window."""
-    w = workspace_for(spark, data_dir)
-    prior = J.prior_buyers(w.revenue_lines, w.s).withColumn("_p", F.lit(True))
-    return w.journeys.join(prior, "phone", "left").select(
-        "phone", "invoice_id", "item_code",
-        (F.col("phone").isNotNull() & F.coalesce("_p", F.lit(False))).alias("bought_before_window"))
+    return workspace_for(spark, data_dir).journeys.select("phone", "invoice_id", "item_code", "bought_before_window")
 
 
 def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
