@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadflow.settings import LEAD_FIELDS, POS_HEADERS
 
@@ -111,6 +112,12 @@ def conform(df: DataFrame, contract: TableContract) -> DataFrame:
     return df
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows in these columns. Spark sees from the plan that it is empty and drops joins with it."""
+    fields = StructType.fromDDL(schema).fields
+    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).where(F.lit(False))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw Parquet table of a data folder under its header contract."""
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

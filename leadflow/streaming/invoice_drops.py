@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from leadflow.operators import invoices as I
 from leadflow.session import path_exists, work_path
 from leadflow.settings import DEFAULT_SETTINGS, Settings
-from leadflow.sources.tables import read_table
+from leadflow.sources.tables import empty_table, read_table
 
 MANIFEST_SCHEMA = "file_name string, dropped_at timestamp_ntz, mime_type string, size_bytes bigint, header_line string"
 
@@ -31,7 +31,7 @@ MANIFEST_SCHEMA = "file_name string, dropped_at timestamp_ntz, mime_type string,
 def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """What earlier micro-batches wrote. State that is there but can't be read stops the batch."""
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema + ", batch_id bigint")
+        return empty_table(spark, schema + ", batch_id bigint")
     return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
 
 
