@@ -280,6 +280,18 @@ def error_ledger(d: DataFrame) -> DataFrame:
                        F.when(F.col("_done"), F.lit("RESOLVED")).otherwise(F.lit("OPEN")).alias("state"))
 
 
+def open_errors(ledger: DataFrame) -> DataFrame:
+    """Errors that no later run has settled. ``ledger`` holds the entries of all runs with their ``commit``."""
+    newest = ledger.groupBy("row_id", "lead_id", "code", "field").agg(F.max_by("state", "commit").alias("state"))
+    return newest.where("state = 'OPEN'")
+
+
+def settled_later(earlier: DataFrame, d: DataFrame) -> DataFrame:
+    """Ledger entries that close the open errors of ``earlier`` runs whose lead came through in this one."""
+    done = d.filter(F.col("outcome").isin(*LOGGED)).select("lead_id").distinct()
+    return earlier.join(done, "lead_id", "left_semi").select("row_id", "lead_id", "code", "field", F.lit("RESOLVED").alias("state"))
+
+
 def acknowledgements(d: DataFrame) -> DataFrame:
     """What each sender row becomes after the merge."""
     status = (F.when(F.col("outcome").isin(*APPLIED), F.lit("IMPORTED"))

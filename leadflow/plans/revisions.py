@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import revisions as R
+from leadflow.operators.standardize import stage_leads
 from leadflow.plans.workspace import Workspace, workspace_for
-from leadflow.session import work_path
+from leadflow.session import materialize, work_path
 from leadflow.sources.commits import CommittedTables
 from leadflow.streaming import lead_revisions
 
@@ -21,23 +22,34 @@ SNAPSHOT_COLUMNS = ("row_id", "lead_id", "lead_date_raw", "customer_name", "phon
                     "appointment_date_raw", "appointment_time", "notes", "revision", "batch_id", "agent_id")
 
 
+LEDGER = "row_id long, lead_id string, code string, field string, state string"
+AUDIT_LOG = ("row_id long, lead_id string, revision int, agent_id string, action string, changed_fields string, "
+             "checksum_before string, checksum_after string, before_json string, after_json string")
+#: What makes a submission a new one: agents send a row again with another revision or after seeing another stored version.
+SENT = "row_id long, revision int, base_checksum string"
+
+
 class LeadSync:
-    """One merge of agents' submissions into the central lead table."""
+    """One merge of agents' submissions into the central lead table: the one of the data folder, or the ``leads`` that an
+    earlier merge left."""
 
-    def __init__(self, w: Workspace):
+    def __init__(self, w: Workspace, leads: DataFrame | None = None, submissions: DataFrame | None = None):
         self.w = w
+        self.leads = w.raw("lead_rows") if leads is None else leads
+        self.staged = w.staged_leads if leads is None else stage_leads(leads, w.raw("label_aliases"), w.s)
+        self.submissions = w.raw("lead_submissions") if submissions is None else submissions
 
     @cached_property
     def decisions(self) -> DataFrame:
         w = self.w
-        d = R.decisions(w.raw("lead_submissions"), w.raw("lead_rows"), w.staged_leads, w.raw("sales_agents"),
-                        w.raw("catalog_values"), w.raw("label_aliases"))
+        d = R.decisions(self.submissions, self.leads, self.staged, w.raw("sales_agents"), w.raw("catalog_values"),
+                        w.raw("label_aliases"))
         # Every output of a merge is a projection of the decisions: write them once.
-        return w._shared(d, "decisions")
+        return materialize(d, "decisions")
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        return R.merged_snapshot(self.w.raw("lead_rows"), self.decisions)
+        return R.merged_snapshot(self.leads, self.decisions)
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -45,7 +57,7 @@ class LeadSync:
 
     @cached_property
     def roster(self) -> DataFrame:
-        return R.agent_roster(self.w.raw("lead_rows"), self.w.raw("sales_agents"))
+        return R.agent_roster(self.leads, self.w.raw("sales_agents"))
 
 
 def lead_sync(spark: SparkSession, data_dir: str) -> LeadSync:
@@ -115,7 +127,7 @@ def apply_lead_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conflicting rows settled by the agent's latest choice; every choice is logged in the shared work folder."""
-    return run_conflict_resolution(spark, data_dir, work_path(spark, "leadflow-lead-sync", uuid.uuid4().hex), "all")
+    return run_conflict_resolution(spark, data_dir, work_path(spark, "leadflow-lead-sync", uuid.uuid4().hex))
 
 
 def conflict_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +162,7 @@ def agent_sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_revision_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the lead sync job into the shared work folder and return its new snapshot."""
     out = work_path(spark, "leadflow-lead-sync", uuid.uuid4().hex)
-    return run_lead_sync(spark, data_dir, out, "all").select(
+    return run_lead_sync(spark, data_dir, out).newest("leads").select(
         "row_id", "lead_id", "customer_name", "phone_raw", "status", "revision", "agent_id")
 
 
@@ -180,15 +192,18 @@ def lead_sync_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_revisions.lead_outcomes(_streamed_state(spark, data_dir)[1])
 
 
-def run_conflict_resolution(spark: SparkSession, data_dir: str, out_root: str, batch_id: str) -> DataFrame:
-    """Settles conflicts, adds the choices to the audit log under ``out_root``, and closes ledger entries where the stored
-    version was kept."""
+def run_conflict_resolution(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Settles conflicts with the leads stored under ``root``, adds the choices that are new to the audit log, and closes
+    ledger entries where the stored version was kept. The folder is that of ``run_lead_sync``."""
     w = workspace_for(spark, data_dir)
-    settled = R.settled_conflicts(w.raw("lead_submissions"), w.raw("lead_rows"), w.raw("lead_commands"))
-    R.conflict_audit_log(settled).write.mode("overwrite").parquet(
-        f"{out_root.rstrip('/')}/audit_log/batch_id=conflicts-{batch_id}")
-    R.settled_ledger_rows(settled).write.mode("overwrite").parquet(
-        f"{out_root.rstrip('/')}/error_ledger/batch_id=conflicts-{batch_id}")
+    with one_writer(spark, root):
+        tables = CommittedTables(spark, root)
+        leads = tables.newest("leads")
+        settled = R.settled_conflicts(w.raw("lead_submissions"), w.raw("lead_rows") if leads is None else leads, w.raw("lead_commands"))
+        chosen = materialize(R.conflict_audit_log(settled).subtract(tables.read("audit_log", AUDIT_LOG).drop("commit")), "new_choices")
+        if not chosen.isEmpty():
+            closed = R.settled_ledger_rows(settled).join(chosen.select("row_id"), "row_id", "left_semi")
+            tables.commit({"audit_log": chosen, "error_ledger": closed})
     return R.resolve_conflicts(settled)
 
 
@@ -223,25 +238,37 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def run_lead_sync(spark: SparkSession, data_dir: str, out_root: str, batch_id: str) -> DataFrame:
-    """The lead sync job: one merge written under ``out_root``, keyed by ``batch_id``.
+def run_lead_sync(spark: SparkSession, data_dir: str, root: str) -> CommittedTables:
+    """The lead sync job: merges the submissions of ``data_dir`` that it has not seen into the leads stored under ``root``,
+    which start as those of ``data_dir``. Call it whenever agents have sent rows, and again after a failure.
 
-    * ``snapshots/<batch_id>``: the new lead table, a new path, so the snapshot being read is
-      never overwritten;
-    * ``acks/batch_id=…``: what each sender row becomes (status, synced revision, checksum, error);
-    * ``audit_log/batch_id=…``, ``error_ledger/batch_id=…``, ``agent_status/batch_id=…``.
+    A run commits these tables at once, or nothing:
 
-    Every output of a batch is overwritten as a whole, so a rerun after a stop gives the same
-    tables. A lock keeps to one writer at a time.
+    * ``leads``: the new lead table, whole; the one that was read stays as it is;
+    * ``acks``: what each sender's row becomes (status, synced revision, checksum, error);
+    * ``audit_log`` and ``error_ledger``, which also closes errors of earlier runs; the newest entry of an error counts;
+    * ``agent_status``: what the run did for each agent;
+    * ``sent``: the submissions seen.
+
+    A lock keeps to one writer at a time.
     """
-    root = out_root.rstrip("/")
+    w = workspace_for(spark, data_dir)
     with one_writer(spark, root):
-        sync = lead_sync(spark, data_dir)
+        tables = CommittedTables(spark, root)
+        leads = tables.newest("leads")
+        if leads is None:
+            sync = lead_sync(spark, data_dir)
+        else:
+            subs, seen = w.raw("lead_submissions"), tables.read("sent", SENT).drop("commit").distinct()
+            same = [subs[c].eqNullSafe(seen[c]) for c in seen.columns]
+            sync = LeadSync(w, leads, subs.join(seen, same, "left_anti"))
+            if sync.decisions.isEmpty():
+                return tables
         d = sync.decisions
-        sync.snapshot.write.mode("overwrite").parquet(f"{root}/snapshots/{batch_id}")
-        R.acknowledgements(d).write.mode("overwrite").parquet(f"{root}/acks/batch_id={batch_id}")
-        R.audit_log(d).write.mode("overwrite").parquet(f"{root}/audit_log/batch_id={batch_id}")
-        sync.ledger.write.mode("overwrite").parquet(f"{root}/error_ledger/batch_id={batch_id}")
-        R.agent_sync_status(sync.roster, d, sync.ledger).write.mode("overwrite").parquet(
-            f"{root}/agent_status/batch_id={batch_id}")
-        return spark.read.parquet(f"{root}/snapshots/{batch_id}")
+        earlier = R.settled_later(R.open_errors(tables.read("error_ledger", LEDGER)), d)
+        tables.commit({
+            "leads": sync.snapshot, "acks": R.acknowledgements(d), "audit_log": R.audit_log(d),
+            "error_ledger": sync.ledger.unionByName(earlier).distinct(),
+            "agent_status": R.agent_sync_status(sync.roster, d, sync.ledger),
+            "sent": d.select("row_id", F.col("revision").cast("int").alias("revision"), "base_checksum")})
+        return tables
