@@ -13,6 +13,7 @@ by a hash of their content), whole texts each. A null text, or one without lette
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -31,24 +32,28 @@ TYPICAL_LETTERS = 200
 
 
 @lru_cache(maxsize=1)
-def _letter_codes() -> np.ndarray:
-    """For every code point its folded letter in 16 bits, or a space."""
-    codes = np.full(0x110000, 32, np.uint16)
+def _letter_codes() -> tuple[np.ndarray, np.ndarray]:
+    """For every code point its folded letter in 16 bits, or a space; and whether it is a letter. Vowel signs and accents
+    that follow a letter are part of the word, but no letters."""
+    codes, is_letter = np.full(0x110000, 32, np.uint16), np.zeros(0x110000, bool)
     for c in range(len(codes)):
         x = chr(c)
-        if x.isalpha():
+        is_letter[c] = x.isalpha()
+        if is_letter[c] or unicodedata.category(x)[0] == "M":
             low = ord(x.lower()[0])
             codes[c] = low if low < 0xD800 else 0xD800 + low % 0x2000
-    return codes
+    return codes, is_letter
 
 
 def letters(text: str) -> np.ndarray:
     """The text's letters with one space before, between and after words; empty without letters."""
-    codes = _letter_codes()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
-    codes = np.concatenate((codes, [np.uint16(32)]))
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    codes, is_letter = _letter_codes()
+    if not is_letter[points].any():
+        return np.zeros(0, np.uint16)
+    codes = np.concatenate((codes[points], [np.uint16(32)]))
     space = codes == 32
-    codes = codes[~(space & np.concatenate(([True], space[:-1])))]
-    return np.concatenate(([np.uint16(32)], codes)) if len(codes) else codes
+    return np.concatenate(([np.uint16(32)], codes[~(space & np.concatenate(([True], space[:-1])))]))
 
 
 def _sequences(codes: np.ndarray) -> np.ndarray:

@@ -165,6 +165,14 @@ def test_letter_probabilities_equal_plain_kneser_ney():
         np.testing.assert_allclose(got.sum(0), 1, rtol=1e-3)
 
 
+def test_signs_and_accents_stay_in_their_words():
+    text = lambda codes: "".join(map(chr, codes))
+    assert text(language.letters("हिन्दी में, 12 Ve\u0301lo!")) == " हिन्दी में ve\u0301lo "
+    for none in ("", " 12 !", "\u0301 \u093f", "१२"):
+        assert not len(language.letters(none))
+    assert len(language.letters(chr(0x30000))) == 3
+
+
 # --- quality rules ---
 
 def test_rule_accuracies_are_recovered_from_votes_alone(spark):
