@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from leadflow.functions.dates import parse_date
 from leadflow.functions.text import slug
 from leadflow.operators import revisions as R
-from leadflow.plans.revisions import LEDGER, SyncLockError, lead_sync, one_writer, run_lead_sync
+from leadflow.plans.revisions import AUDIT_LOG, LEDGER, SyncLockError, lead_sync, one_writer, run_conflict_resolution, run_lead_sync
+from leadflow.sources.commits import CommittedTables
 
 
 def test_next_edit_of_an_updated_lead_is_no_conflict(spark, mid_dir):
@@ -56,6 +57,22 @@ def test_later_runs_build_on_earlier_ones(spark, small_dir, tmp_path):
     assert untouched(first).exceptAll(untouched(tables.newest("leads"))).count() == 0
 
 
+def test_each_choice_is_logged_once(spark, small_dir, tmp_path):
+    """Made-up commands keep the stored version in every conflict."""
+    for table in os.listdir(small_dir):
+        if table != "lead_commands.parquet":
+            (tmp_path / table).symlink_to(os.path.join(small_dir, table))
+    conflicts = spark.read.parquet(f"{small_dir}/lead_submissions.parquet").where("upper(trim(sync_status)) = 'CONFLICT' and lead_id is not null")
+    conflicts.select(F.col("row_id").alias("command_id"), "lead_id", "agent_id", F.lit("KEEP_STORED").alias("command"),
+                     F.col("updated_at").alias("issued_at")).write.parquet(str(tmp_path / "lead_commands.parquet"))
+    root = str(tmp_path / "sync")
+    for _ in range(2):
+        settled = run_conflict_resolution(spark, str(tmp_path), root).count()
+    tables = CommittedTables(spark, root)
+    assert settled == conflicts.count() > 0 and len(tables.commits()) == 1
+    assert tables.read("audit_log", AUDIT_LOG).count() == tables.read("error_ledger", LEDGER).count() == settled
+
+
 def test_only_a_time_may_follow_a_date(spark):
     texts = ["04/01/2026", "04/01/2026 09:30", "2026-1-4 9:30:00", "04/01/2026 hôm qua", "04/01/2026x"]
     rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
