@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from leadflow.operators import revisions as R
 from leadflow.operators.standardize import stage_leads
 from leadflow.plans import revisions
 from leadflow.session import materialize
+from leadflow.settings import LEAD_FIELDS
 from leadflow.sources.tables import read_table
 from leadflow.streaming import lead_revisions as LS
 
@@ -65,3 +67,17 @@ def test_stream_over_a_data_folder(spark, small_dir):
     outcomes = revisions.lead_sync_outcomes(spark, small_dir)
     appended = outcomes.where("action = 'APPEND'").select("lead_id").distinct().count()
     assert appended and leads.count() == read_table(spark, small_dir, "lead_rows").count() + appended
+
+
+def test_groups_of_leads_are_replayed_together():
+    """Made-up submissions of two leads in groups of their own; the second group is split between record batches."""
+    def row(group, row_id, batch, revision):
+        return {"group": group, "lead_id": group, "row_id": row_id, "batch": batch, "batch_start": None, "updated_at": row_id,
+                "revision": revision, "phone": None, "day": None, "fields": [f"{group}{row_id}"] * len(LEAD_FIELDS), "ok": True,
+                "taken": False, "has_reason": False, "base_checksum": None}
+
+    rows = [row("a", 1, "=1", 1), row("b", 2, "=1", 1), row("b", 3, "=2", 2), row("b", 4, "=3", 2)]
+    batches = [pa.RecordBatch.from_pylist(part) for part in (rows[:2], rows[2:])]
+    got = [v for b in LS.L.replay_groups(iter(batches)) for v in b.to_pylist()]
+    assert [(v["row_id"], v["action"], v["last"]) for v in got] == [
+        (1, "APPEND", True), (2, "APPEND", False), (3, "UPDATE", True), (4, "IGNORE", False)]
