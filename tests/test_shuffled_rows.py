@@ -5,7 +5,10 @@ from __future__ import annotations
 from contextlib import redirect_stdout
 from io import StringIO
 
+import pytest
+
 from leadflow.operators import invoices as I
+from leadflow.operators import revisions as R
 from leadflow.plans.workspace import Workspace
 from leadflow.settings import LEAD_FIELDS
 from leadflow.sources.tables import read_table
@@ -37,3 +40,18 @@ def test_repeated_rows_count_once_in_a_file(spark, small_dir):
     twice = I.file_profiles(I.read_lines(lines.union(lines)))
     assert not once.isEmpty()
     assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_stored_leads_are_shuffled_once(spark, small_dir, no_broadcast):
+    subs, leads = read_table(spark, small_dir, "lead_submissions"), read_table(spark, small_dir, "lead_rows")
+    # The submissions, the stored rows and the newest row number of each lead.
+    assert plan(R.with_stored(subs, R.stored_rows(leads))).count("Exchange hashpartitioning") == 3
