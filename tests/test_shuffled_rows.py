@@ -10,7 +10,6 @@ import pytest
 from leadflow.operators import invoices as I
 from leadflow.operators import revisions as R
 from leadflow.plans.workspace import Workspace
-from leadflow.settings import LEAD_FIELDS
 from leadflow.sources.tables import read_table
 
 
