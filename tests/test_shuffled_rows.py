@@ -33,6 +33,18 @@ def test_revenue_lines_leave_unused_columns_in_the_files(spark, small_dir):
     assert "item_name" in text and "seller" not in text and "quantity" not in text
 
 
+def test_revenue_lines_are_shuffled_once_and_sorted_only_then(spark, small_dir):
+    w = Unwritten(spark, small_dir)
+    w.triage = Workspace(spark, small_dir).triage
+    after, *before = plan(w.revenue_lines).split("Exchange hashpartitioning")
+    assert len(before) == 1 and "Aggregate" in after and "Aggregate" not in before[0]
+
+
+def test_triage_reads_the_lines_once(spark, small_dir):
+    lines = I.read_lines(read_table(spark, small_dir, "invoice_lines"))
+    assert "line_no" not in plan(I.triage_drop_files(read_table(spark, small_dir, "drop_files"), lines))
+
+
 def test_repeated_rows_count_once_in_a_file(spark, small_dir):
     lines = read_table(spark, small_dir, "invoice_lines")
     once = I.file_profiles(I.file_contents(lines))
