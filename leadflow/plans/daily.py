@@ -39,18 +39,22 @@ class DailyResult:
 
 
 def _payloads(w: Workspace) -> dict[str, DataFrame]:
-    s = w.s
-    report = Q.dq_report(all_checks(w), run_instant(w))
+    """Every table of a run, prepared. What the workspace has written already isn't written again, and tables that build on
+    others read those as written."""
+    def prepared(name: str, df: DataFrame) -> DataFrame:
+        return materialize(df, f"payload_{name}", w.run_id)
+
+    offers, daily = prepared("entry_offer_funnel", w.offers), prepared("daily", w.daily)
     return {
         "master": J.publishable_master(w.master),
         "customers": w.customers,
-        "entry_offer_funnel": w.offers,
-        "daily": w.daily,
-        "funnel_daily": M.funnel_daily(w.daily),
-        "channel_performance": M.channel_performance(w.master, w.ad_spend, w.customers),
-        "kpi": M.kpi_scorecard(w.master, w.ad_spend, w.customers, w.offers),
-        "dq_status": report,
-        "fix_list": Q.dq_fix_list(w.dated_leads, s),
+        "entry_offer_funnel": offers,
+        "daily": daily,
+        "funnel_daily": prepared("funnel_daily", M.funnel_daily(daily)),
+        "channel_performance": prepared("channel_performance", M.channel_performance(w.master, w.ad_spend, w.customers)),
+        "kpi": prepared("kpi", M.kpi_scorecard(w.master, w.ad_spend, w.customers, offers)),
+        "dq_status": prepared("dq_status", Q.dq_report(all_checks(w), run_instant(w))),
+        "fix_list": prepared("fix_list", Q.dq_fix_list(w.dated_leads, w.s)),
     }
 
 
@@ -60,7 +64,7 @@ def run_daily(spark: SparkSession, data_dir: str, publish_root: str, settings: S
     and nothing else is published."""
     strict = settings.strict if strict is None else strict
     w = Workspace(spark, data_dir, settings)
-    payloads = {name: materialize(df, f"payload_{name}", w.run_id) for name, df in _payloads(w).items()}
+    payloads = _payloads(w)
     run_dir = f"{publish_root.rstrip('/')}/runs/{w.run_id}"
     # DQ first: the report and the fix list are always published.
     for name in DQ_TABLES:

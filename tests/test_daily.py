@@ -7,6 +7,7 @@ import os
 import pytest
 
 from leadflow.operators.quality import QualityGateError
+from leadflow.plans import daily
 from leadflow.plans.daily import DQ_TABLES, run_daily
 
 
@@ -31,3 +32,18 @@ def test_strict_gate_raises_after_writing_dq(spark, small_dir, tmp_path):
     with pytest.raises(QualityGateError):
         run_daily(spark, small_dir, root, strict=True)
     assert os.path.exists(os.path.join(root, "dq_history"))
+
+
+def test_tables_are_prepared_once_and_build_on_one_another(spark, small_dir, tmp_path, monkeypatch):
+    sources, write = {}, daily.materialize
+
+    def spy(df, name, run_id):
+        sources[name.removeprefix("payload_")] = {f.split("/")[-2] for f in df.inputFiles()}
+        return write(df, name, run_id)
+
+    monkeypatch.setattr(daily, "materialize", spy)
+    run_daily(spark, small_dir, str(tmp_path / "published"), strict=False)
+    # The master and the customers are written before, for all reports.
+    assert not {"master", "customers"} & set(sources)
+    assert sources["funnel_daily"] == {"payload_daily"}
+    assert "payload_entry_offer_funnel" in sources["kpi"] and "revenue_lines" not in sources["kpi"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions import amount, appointment_date, label_key, parse_date, parse_month, with_phone
 from leadflow.functions.rounding import round_half_even
-from leadflow.functions.text import slug
+from leadflow.functions.text import WHITE_SPACE, slug, utrim
 
 
 def _one_col(spark, values, name="v"):
@@ -82,3 +82,18 @@ def test_round_half_even(spark):
     df = spark.createDataFrame([(0.5,), (1.5,), (2.5,), (1.25,), (None,)], "x double")
     got = [r["r"] for r in df.select(round_half_even(F.col("x"), 0).alias("r")).collect()]
     assert got == [0.0, 2.0, 2.0, 1.0, None]
+
+
+def test_trimming_takes_every_white_space_and_nothing_else(spark):
+    codes = [c for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000]
+    rows = spark.createDataFrame([(chr(c),) for c in codes], "c string")
+    rows = rows.select("c", F.col("c").rlike(r"(?U)^\s$").alias("white"), utrim(F.concat("c", F.lit("a b"), "c")).alias("t"))
+    assert rows.where("white").count() == len(WHITE_SPACE)
+    assert rows.where("t != if(white, 'a b', concat(c, 'a b', c))").isEmpty()
+
+
+def test_only_real_dates_are_read(spark):
+    texts = {" 29/2/2024　": "2024-02-29", "29/02/2023": None, "2026-13-01": None, "2026-4-31 10:00": None, "2026-5": None,
+             "2026": None, "0001-1-1": "0001-01-01", "7-8-2026 09:05:01.5": "2026-08-07"}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_date(F.col("t")).cast("string").alias("d")).collect()
+    assert {r["t"]: r["d"] for r in rows} == texts
