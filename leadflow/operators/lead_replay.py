@@ -156,7 +156,9 @@ def merge_batches(cands: DataFrame, leads: DataFrame, s: Settings = DEFAULT_SETT
     # Leads that no submission can change are in the way of others for good.
     changing = stored.select(F.col("lead_id").alias("_lead"), F.col("stored_row_id").alias("_row"))
     fixed = leads.join(changing, (F.col("lead_id") == F.col("_lead")) & F.col("row_id").eqNullSafe(F.col("_row")), "left_anti")
-    fixed = R.existing_leads(with_lead_dates(with_phone(fixed), s))
+    # Written before any filter: Spark would copy the phone and date rules into each filter and work them out for each use.
+    fixed = materialize(with_lead_dates(with_phone(fixed), s).select("lead_id", "phone", "lead_date"), "fixed_leads")
+    fixed = R.existing_leads(fixed)
     least = R.existing_two_smallest(fixed, cands.where("phone is not null").select("phone", "lead_day").distinct())
     taken = (F.col("_e1") != F.col("lead_id")) | F.col("_e2").isNotNull()
     groups = materialize(_groups(cands, stored), "lead_groups")

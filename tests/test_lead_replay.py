@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
+from io import StringIO
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -81,3 +84,14 @@ def test_groups_of_leads_are_replayed_together():
     got = [v for b in LS.L.replay_groups(iter(batches)) for v in b.to_pylist()]
     assert [(v["row_id"], v["action"], v["last"]) for v in got] == [
         (1, "APPEND", True), (2, "APPEND", False), (3, "UPDATE", True), (4, "IGNORE", False)]
+
+
+def test_phones_and_dates_of_stored_leads_are_read_once(tables, monkeypatch):
+    looked_up = []
+    plain = R.existing_two_smallest
+    monkeypatch.setattr(R, "existing_two_smallest", lambda existing, keys: looked_up.append(existing) or plain(existing, keys))
+    small = [tables[n] for n in ("sales_agents", "catalog_values", "label_aliases")]
+    LS.L.merge_batches(LS.L.judged_candidates(tables["lead_submissions"], *small), tables["lead_rows"])
+    with redirect_stdout(out := StringIO()):
+        looked_up[0].explain()
+    assert "phone" in out.getvalue() and "phone_raw" not in out.getvalue() and "lead_date_raw" not in out.getvalue()
