@@ -8,6 +8,7 @@ from io import StringIO
 import pytest
 
 from leadflow.operators import invoices as I
+from leadflow.operators import marts as M
 from leadflow.operators import revisions as R
 from leadflow.plans.workspace import Workspace
 from leadflow.sources.tables import read_table
@@ -66,3 +67,16 @@ def test_stored_leads_are_shuffled_once(spark, small_dir, no_broadcast):
     subs, leads = read_table(spark, small_dir, "lead_submissions"), read_table(spark, small_dir, "lead_rows")
     # The submissions, the stored rows and the newest row number of each lead.
     assert plan(R.with_stored(subs, R.stored_rows(leads))).count("Exchange hashpartitioning") == 3
+
+
+def test_shared_tables_keep_only_what_reports_read(spark, small_dir):
+    w = Unwritten(spark, small_dir)
+    w.triage = Workspace(spark, small_dir).triage
+    assert "lead_id" in w.staged_leads.columns and "notes" not in w.staged_leads.columns
+    assert "customer_name" not in plan(w.revenue_lines)
+
+
+def test_paying_lines_are_shuffled_once_for_customers(spark, small_dir, no_broadcast):
+    w = Workspace(spark, small_dir)
+    pay = M.customer_lifetime_value(w.revenue_lines, w.master)
+    assert "distinct" not in plan(pay) and not pay.where("invoices > 1").isEmpty()
